@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Accepted time of day: H:M:S with one or two digits each, optionally a '.' and a fraction.
-TIME_OF_DAY_PATTERN = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d+)?$"
-
 EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -35,36 +32,60 @@ def seconds_between(a: Column | str, b: Column | str) -> Column:
     return F.timestamp_diff("SECOND", _col(a), _col(b))
 
 
-def time_parts(time_text: Column | str) -> tuple[Column, Column, Column, Column]:
-    """Hour, minute and second of an ``H:M:S[.f]`` text, and whether the text is a valid time.
-
-    Blanks around the text are ignored. Hour must be 0-23, minute and second 0-59.
-    """
-    t = F.trim(_col(time_text))
-    matches = F.coalesce(t.rlike(TIME_OF_DAY_PATTERN), F.lit(False))
-    h = F.when(matches, F.regexp_extract(t, TIME_OF_DAY_PATTERN, 1).cast("int"))
-    m = F.when(matches, F.regexp_extract(t, TIME_OF_DAY_PATTERN, 2).cast("int"))
-    s = F.when(matches, F.regexp_extract(t, TIME_OF_DAY_PATTERN, 3).cast("int"))
-    valid = matches & h.between(0, 23) & m.between(0, 59) & s.between(0, 59)
-    return h, m, s, F.coalesce(valid, F.lit(False))
+def _digits(text: Column, max_len: int | None) -> Column:
+    """True when ``text`` is 1..max_len ASCII digits (any length >= 1 when max_len is None)."""
+    n = F.length(text)
+    ok = (n >= 1) & (F.translate(text, "0123456789", "") == "")
+    return ok if max_len is None else ok & (n <= max_len)
 
 
-def date_and_time(date_col: Column | str, time_text: Column | str) -> tuple[Column, Column]:
-    """Event time formed from a date column and a time-of-day text, and the rejection reason.
+def with_event_time(df: DataFrame, date_col: str, time_col: str, ts_out: str, reason_out: str) -> DataFrame:
+    """Add the event time formed from a date column and an ``H:M:S[.f]`` text, and the reason
+    when it cannot be formed (``null_date``, ``null_time`` or ``bad_time``, first that applies).
 
-    Returns ``(timestamp, reason)``: the timestamp is null exactly when reason is not null;
-    reason is ``null_date``, ``null_time`` or ``bad_time``, first that applies.
+    Blanks around the text are ignored; each field has one or two digits, the optional fraction
+    one or more; hour 0-23, minute and second 0-59; the fraction is dropped. Plain string
+    functions (no regular expression) in staged projections, so every piece is computed once
+    per row and the parse stays cheap in the scan stage.
     """
-    d = _col(date_col)
-    t = _col(time_text)
-    h, m, s, valid = time_parts(t)
-    reason = (
+    t = F.trim(F.col(time_col))
+    staged = df.withColumns({
+        "_tt": t,
+        "_colons": F.length(t) - F.length(F.replace(t, F.lit(":"), F.lit(""))),
+    }).withColumns({
+        "_h_text": F.substring_index("_tt", ":", 1),
+        "_m_text": F.substring_index(F.substring_index("_tt", ":", 2), ":", -1),
+        "_sec_field": F.substring_index("_tt", ":", -1),
+    }).withColumns({
+        "_s_text": F.substring_index("_sec_field", ".", 1),
+        "_dot": F.instr(F.col("_sec_field"), "."),
+    })
+    fraction = F.substring(F.col("_sec_field"), F.col("_dot") + 1, 1 << 20)
+    shaped = (
+        (F.col("_colons") == 2)
+        & _digits(F.col("_h_text"), 2) & _digits(F.col("_m_text"), 2) & _digits(F.col("_s_text"), 2)
+        & ((F.col("_dot") == 0) | _digits(fraction, None))
+    )
+    staged = staged.withColumn("_shaped", F.coalesce(shaped, F.lit(False))).withColumns({
+        "_h": F.when(F.col("_shaped"), F.col("_h_text").cast("int")),
+        "_m": F.when(F.col("_shaped"), F.col("_m_text").cast("int")),
+        "_s": F.when(F.col("_shaped"), F.col("_s_text").cast("int")),
+    })
+    valid = F.coalesce(
+        F.col("_shaped") & F.col("_h").between(0, 23) & F.col("_m").between(0, 59) & F.col("_s").between(0, 59),
+        F.lit(False),
+    )
+    d = F.col(date_col)
+    staged = staged.withColumn(
+        reason_out,
         F.when(d.isNull(), F.lit("null_date"))
-        .when(t.isNull(), F.lit("null_time"))
-        .when(~valid, F.lit("bad_time"))
+        .when(F.col(time_col).isNull(), F.lit("null_time"))
+        .when(~valid, F.lit("bad_time")),
     )
-    seconds = h * 3600 + m * 60 + s
-    ts = F.when(
-        reason.isNull(), F.timestamp_add("SECOND", seconds, d.cast("timestamp_ntz"))
+    seconds = F.col("_h") * 3600 + F.col("_m") * 60 + F.col("_s")
+    staged = staged.withColumn(
+        ts_out,
+        F.when(F.col(reason_out).isNull(), F.timestamp_add("SECOND", seconds, d.cast("timestamp_ntz"))),
     )
-    return ts, reason
+    return staged.drop("_tt", "_colons", "_h_text", "_m_text", "_sec_field", "_s_text", "_dot", "_shaped",
+                       "_h", "_m", "_s")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclewise.functions.status import status_int
-from cyclewise.functions.timefmt import date_and_time, to_second
+from cyclewise.functions.timefmt import to_second, with_event_time
 
 
 def request_events(requests: DataFrame) -> DataFrame:
@@ -54,41 +54,52 @@ def equipment_events(equipment: DataFrame) -> DataFrame:
     Columns: seq, line_id, timestamp_equipment, status_raw, field_24, ingested_at,
     date_field, time_field, reject_reason.
     """
-    ts, reason = date_and_time("date_field", "time_field")
-    return equipment.select(
+    timed = with_event_time(equipment, "date_field", "time_field", "timestamp_equipment", "reject_reason")
+    return timed.select(
         "seq",
         "line_id",
-        ts.alias("timestamp_equipment"),
+        "timestamp_equipment",
         F.col("status_field").alias("status_raw"),
         status_int("status_field").alias("field_24"),
         "ingested_at",
         "date_field",
         "time_field",
-        reason.alias("reject_reason"),
+        "reject_reason",
     )
 
 
-def valid_equipment_events(equipment: DataFrame) -> DataFrame:
-    """Equipment rows whose event time can be formed, replays not removed."""
-    return equipment_events(equipment).where(F.col("reject_reason").isNull()).select(
+def reading_events(equipment: DataFrame) -> DataFrame:
+    """seq, line_id, timestamp_equipment, status_raw, field_24, ingested_at for every row.
+
+    Rows whose time cannot be formed keep a null ``timestamp_equipment``; they fall in no
+    cycle window, so the correlation drops them without a filter of its own. (A filter on the
+    parsed time placed here would be pushed below the parsing projections and re-evaluate the
+    whole parse inside the predicate, several times slower.)
+    """
+    return equipment_events(equipment).select(
         "seq", "line_id", "timestamp_equipment", "status_raw", "field_24", "ingested_at"
     )
 
 
 def conform_equipment(equipment: DataFrame) -> DataFrame:
     """One row per distinct seq whose event time can be formed, with its integer status."""
-    return valid_equipment_events(equipment).dropDuplicates(["seq"])
+    return (
+        equipment_events(equipment)
+        .dropDuplicates(["seq"])
+        .where(F.col("reject_reason").isNull())
+        .select("seq", "line_id", "timestamp_equipment", "status_raw", "field_24", "ingested_at")
+    )
 
 
 def quarantined_readings(equipment: DataFrame) -> DataFrame:
     """Side output of ``conform_equipment``: rows without an event time, with the reason."""
     return (
         equipment_events(equipment)
+        .dropDuplicates(["seq"])
         .where(F.col("reject_reason").isNotNull())
         .select(
             "seq", "line_id", "date_field", "time_field", F.col("reject_reason").alias("reason")
         )
-        .dropDuplicates(["seq"])
     )
 
 

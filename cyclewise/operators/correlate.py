@@ -23,7 +23,7 @@ from cyclewise.config import (
     CycleConfig,
 )
 from cyclewise.functions.status import current_state, state_history
-from cyclewise.operators.conform import request_events, scan_events, valid_equipment_events
+from cyclewise.operators.conform import request_events, scan_events, reading_events
 from cyclewise.operators.intervals import assign_to_windows, cycle_windows
 
 COMBINED_COLUMNS = [
@@ -154,4 +154,4 @@ def correlate(requests: DataFrame, scans: DataFrame, equipment: DataFrame, catal
     """Combined rows from the raw feeds (replayed rows, input order and arrival times do not matter)."""
     windows = cycle_windows(request_events(requests), config)
     scanned = scanned_windows(windows, scan_events(scans), catalog, config)
-    return combine(scanned, valid_equipment_events(equipment), config)
+    return combine(scanned, reading_events(equipment), config)

@@ -49,7 +49,7 @@ class Correlation:
 
     @cached_property
     def readings(self) -> DataFrame:
-        return conform.valid_equipment_events(self.feeds.equipment)
+        return conform.reading_events(self.feeds.equipment)
 
     @cached_property
     def windows(self) -> DataFrame:

@@ -74,7 +74,7 @@ def incremental_rows(feeds: Feeds, marks: DataFrame, config: CycleConfig = DEFAU
     """
     req = _after_marks(conform.request_events(feeds.requests), "timestamp_conveyor", marks, True)
     scans = _after_marks(conform.scan_events(feeds.scans), "code_timestamp", marks, False)
-    readings = _after_marks(conform.valid_equipment_events(feeds.equipment), "timestamp_equipment", marks, False)
+    readings = _after_marks(conform.reading_events(feeds.equipment), "timestamp_equipment", marks, False)
     windows = cycle_windows(req, config)
     if request_limit is not None:
         windows = windows.join(request_limit, "line_id", "left").where(

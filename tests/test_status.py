@@ -67,7 +67,7 @@ def test_completion_and_masks(spark):
 
 
 def test_time_of_day_parsing(spark):
-    from cyclewise.functions.timefmt import date_and_time
+    from cyclewise.functions.timefmt import with_event_time
 
     rows = [
         ("2025-09-01", "08:00:00", "2025-09-01 08:00:00", None),
@@ -83,8 +83,8 @@ def test_time_of_day_parsing(spark):
     df = spark.createDataFrame(rows, "d string, t string, want string, reason string").withColumn(
         "d", F.to_date("d")
     )
-    ts, reason = date_and_time("d", "t")
-    out = df.select(ts.cast("string").alias("got"), reason.alias("why"), "want", "reason").collect()
+    timed = with_event_time(df, "d", "t", "ts", "why")
+    out = timed.select(F.col("ts").cast("string").alias("got"), "why", "want", "reason").collect()
     for r in out:
         assert r.got == r.want
         assert r.why == r.reason
