@@ -35,15 +35,12 @@ class CycleConfig:
     interrupted_mask: bits that prove a cycle reached end of side B or end of process.
     bucket_seconds: width of the time buckets that split one line's timeline into
         independent partitions, so a single busy line never lands in one task.
-    broadcast_max_rows: largest dimension table (the catalog) joined by broadcast;
-        a bigger one is joined with a shuffle.
     """
 
     tail_minutes: int = 10
     overlong_minutes: int = 30
     interrupted_mask: int = 48
     bucket_seconds: int = 3600
-    broadcast_max_rows: int = 2_000_000
 
 
 DEFAULT = CycleConfig()

@@ -19,9 +19,13 @@ def _col(c: Column | str) -> Column:
 
 
 def floor_div(a: Column, b: Column) -> Column:
-    """Exact floor division of a non-negative integer by a positive integer, as a long."""
-    a = a.cast(_BIG)
-    b = b.cast(_BIG)
+    """Exact floor division of a non-negative long by a positive long.
+
+    ``a - pmod(a, b)`` is an exact multiple of ``b``, so the quotient is exact in double
+    arithmetic while ``a`` stays below 2**53; every sum rounded here is far below that.
+    """
+    a = a.cast("long")
+    b = b.cast("long")
     return ((a - F.pmod(a, b)) / b).cast("long")
 
 
@@ -30,9 +34,9 @@ def round_ratio(num: Column | str, den: Column | str, multiplier: int = 100) ->
 
     The sign follows ``num``; the result is null when ``den`` is null or 0.
     """
-    n = _col(num).cast(_BIG)
-    d = _col(den).cast(_BIG)
-    q = floor_div(F.lit(2 * multiplier).cast(_BIG) * F.abs(n) + d, F.lit(2).cast(_BIG) * d)
+    n = _col(num).cast("long")
+    d = _col(den).cast("long")
+    q = floor_div(F.lit(2 * multiplier) * F.abs(n) + d, F.lit(2) * d)
     return F.when(d.isNotNull() & (d != 0), F.signum(n).cast("long") * q)
 
 
@@ -51,10 +55,8 @@ def round_stddev_pop(n: Column | str, total: Column | str, total_sq: Column | st
 
 def as_decimal(hundredths: Column | str, precision: int = 10) -> Column:
     """A count of hundredths as DECIMAL(precision, 2); null stays null."""
-    h = _col(hundredths).cast("decimal(36,0)")
-    return (h * F.lit(1).cast("decimal(3,2)") / F.lit(100).cast("decimal(3,0)")).cast(
-        f"decimal({precision},2)"
-    )
+    h = _col(hundredths).cast("decimal(20,0)")
+    return (h / F.lit(100).cast("decimal(3,0)")).cast(f"decimal({precision},2)")
 
 
 def minutes_between(a: Column | str, b: Column | str) -> Column:

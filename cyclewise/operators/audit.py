@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from cyclewise.config import DEFAULT, CycleConfig
 from cyclewise.functions.status import current_state, has_mask, status_int
 from cyclewise.functions.timefmt import seconds_between
-from cyclewise.operators.correlate import fits_broadcast
 from cyclewise.operators.intervals import assign_to_windows
 
 WINDOW_KEY = ["line_id", "timestamp_conveyor"]
@@ -67,10 +66,9 @@ def unknown_product_codes(scans: DataFrame, catalog: DataFrame, config: CycleCon
         F.count(F.lit(1)).alias("scans"), F.countDistinct("line_id").alias("lines")
     )
     cat = catalog.select(F.col("product_code"))
-    hint = F.broadcast if fits_broadcast(catalog, config.broadcast_max_rows) else (lambda df: df)
-    missing = codes.join(hint(cat), "product_code", "left_anti")
-    trimmed = hint(cat.select(F.col("product_code").alias("_trim_hit")))
-    lowered = hint(cat.select(F.lower("product_code").alias("_lower_hit")).distinct())
+    missing = codes.join(cat, "product_code", "left_anti")
+    trimmed = cat.select(F.col("product_code").alias("_trim_hit"))
+    lowered = cat.select(F.lower("product_code").alias("_lower_hit")).distinct()
     with_trim = missing.join(trimmed, F.trim(missing["product_code"]) == F.col("_trim_hit"), "left")
     with_both = with_trim.join(
         lowered, F.lower(F.trim(with_trim["product_code"])) == F.col("_lower_hit"), "left"

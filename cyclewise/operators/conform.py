@@ -16,8 +16,12 @@ from cyclewise.functions.timefmt import to_second, with_event_time
 
 
 def request_events(requests: DataFrame) -> DataFrame:
-    """seq, line_id, timestamp_conveyor (request time, whole second), ingested_at."""
-    return requests.select(
+    """seq, line_id, timestamp_conveyor (request time, whole second), ingested_at.
+
+    Line and request time are never null in the feed; the explicit filter states it once at the
+    source, so every branch of a plan carries the same predicate and Spark can reuse shuffles.
+    """
+    return requests.where(F.col("line_id").isNotNull() & F.col("code_timestamp").isNotNull()).select(
         "seq",
         "line_id",
         to_second("code_timestamp").alias("timestamp_conveyor"),
@@ -32,7 +36,7 @@ def conform_requests(requests: DataFrame) -> DataFrame:
 
 def scan_events(scans: DataFrame) -> DataFrame:
     """seq, line_id, code_timestamp (scan time, whole second), exact codes, ingested_at."""
-    return scans.select(
+    return scans.where(F.col("line_id").isNotNull() & F.col("scanner_timestamp").isNotNull()).select(
         "seq",
         "line_id",
         to_second("scanner_timestamp").alias("code_timestamp"),
@@ -54,7 +58,8 @@ def equipment_events(equipment: DataFrame) -> DataFrame:
     Columns: seq, line_id, timestamp_equipment, status_raw, field_24, ingested_at,
     date_field, time_field, reject_reason.
     """
-    timed = with_event_time(equipment, "date_field", "time_field", "timestamp_equipment", "reject_reason")
+    present = equipment.where(F.col("line_id").isNotNull())
+    timed = with_event_time(present, "date_field", "time_field", "timestamp_equipment", "reject_reason")
     return timed.select(
         "seq",
         "line_id",

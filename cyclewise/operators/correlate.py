@@ -42,23 +42,18 @@ COMBINED_COLUMNS = [
 COMBINED_KEY = ["line_id", "timestamp_conveyor", "timestamp_equipment"]
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (checked, so a broadcast stays bounded)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def describe_products(df: DataFrame, catalog: DataFrame, config: CycleConfig = DEFAULT) -> DataFrame:
     """Add ``_catalog_description`` (null on a miss) by exact product_code.
 
-    The catalog is broadcast when its checked size is within ``broadcast_max_rows``; otherwise a
-    shuffled join is used (and AQE may still pick a broadcast at run time).
+    The catalog is joined to one row per cycle or per code, never to per-reading rows. No
+    broadcast is forced: the planner broadcasts it when its measured size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` (the catalog is a fixed-size dimension) and
+    falls back to a shuffled join otherwise; AQE re-checks the size at run time.
     """
     cat = catalog.select(
         F.col("product_code").alias("_cat_code"),
         F.col("code_description").alias("_catalog_description"),
     )
-    if fits_broadcast(catalog, config.broadcast_max_rows):
-        cat = F.broadcast(cat)
     joined = df.join(cat, df["product_code"] == cat["_cat_code"], "left")
     return joined.drop("_cat_code")
 

@@ -97,11 +97,16 @@ def inter_cycle_wait(facts: DataFrame, config: CycleConfig = DEFAULT) -> DataFra
 
 
 def process_statistics(facts: DataFrame, catalog: DataFrame, config: CycleConfig = DEFAULT) -> DataFrame:
-    """Thirteen phase durations, completion and discard flags and description of every cycle."""
-    waits = inter_cycle_wait(facts, config).select("line_id", "timestamp_conveyor", "wait_time_minutes")
-    described = describe_products(facts, catalog, config).join(
-        waits, ["line_id", "timestamp_conveyor"], "left"
+    """Thirteen phase durations, completion and discard flags and description of every cycle.
+
+    The preceding cycle's end of process (for the wait) comes from the same neighbour pass
+    that carries every other column, so no self-join of the cycles is needed.
+    """
+    dated = describe_products(facts, catalog, config).withColumn(
+        "process_date", F.to_date("timestamp_conveyor")
     )
+    described = with_neighbor(dated, ["line_id", "process_date"], "timestamp_conveyor", ["ts_ep"],
+                              config.bucket_seconds, "prev", "_before")
     rq, sc = F.col("timestamp_conveyor"), F.col("code_timestamp")
     f, last = F.col("first_reading"), F.col("last_reading")
     sa, ea, fl, sb, eb, ep = (F.col(m) for m in MILESTONES)
@@ -116,7 +121,7 @@ def process_statistics(facts: DataFrame, catalog: DataFrame, config: CycleConfig
         "line_id",
         "timestamp_conveyor",
         "code_timestamp",
-        F.to_date(rq).alias("process_date"),
+        "process_date",
         F.date_format(f, "HH:mm:ss").alias("start_time"),
         "product_code",
         F.coalesce("_catalog_description", F.lit(PROCESS_MISSING_DESCRIPTION)).alias("code_description"),
@@ -125,7 +130,7 @@ def process_statistics(facts: DataFrame, catalog: DataFrame, config: CycleConfig
         F.col("records").alias("equipment_records_count"),
         d(f, F.coalesce(ep, last)).alias("total_time_minutes"),
         d(sa, F.coalesce(eb, last)).alias("production_time_minutes"),
-        F.coalesce("wait_time_minutes", F.lit(0).cast("decimal(10,2)")).alias("wait_time_minutes"),
+        d(F.col("_before.ts_ep"), rq).alias("wait_time_minutes"),
         d(rq, sc).alias("conveyor_to_code_minutes"),
         d(rq, f).alias("conveyor_to_equipment_minutes"),
         d(sc, f).alias("code_to_start_minutes"),
