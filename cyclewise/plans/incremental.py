@@ -64,11 +64,14 @@ def _after_marks(df: DataFrame, ts: str, marks: DataFrame, inclusive: bool) -> D
 
 
 def incremental_rows(feeds: Feeds, marks: DataFrame, config: CycleConfig = DEFAULT,
-                     request_limit: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                     request_limit: DataFrame | None = None,
+                     closed_until: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """Combined rows of requests at or after each line's mark, and the new marks.
 
     ``request_limit`` (line_id, limit) optionally bounds the requests of a round; the window of
     the last request in the round then takes the next request after it as its end.
+    ``closed_until`` keeps only closed windows whose next request is at or before it (an
+    event-time watermark): the open window of each line is left out.
     Returns ``(rows, new_marks)`` where new_marks has line_id and the latest request with a
     scan among the processed ones (null when none).
     """
@@ -76,6 +79,9 @@ def incremental_rows(feeds: Feeds, marks: DataFrame, config: CycleConfig = DEFAU
     scans = _after_marks(conform.scan_events(feeds.scans), "code_timestamp", marks, False)
     readings = _after_marks(conform.reading_events(feeds.equipment), "timestamp_equipment", marks, False)
     windows = cycle_windows(req, config)
+    if closed_until is not None:
+        bound = F.expr(f"TIMESTAMP_NTZ '{closed_until.isoformat(sep=' ')}'")
+        windows = windows.where(~F.col("is_open") & (F.col("window_end") <= bound))
     if request_limit is not None:
         windows = windows.join(request_limit, "line_id", "left").where(
             F.col("limit").isNull() | (F.col("timestamp_conveyor") <= F.col("limit"))
