@@ -112,3 +112,131 @@ FROM win w JOIN eq e ON e.line_id = w.line_id AND e.ts > w.rq AND e.ts <= w.wend
 )
 
 COMBINED_ROWS_SQL = COMBINED_ROWS_CTE + "SELECT * FROM combined"
+
+CONFORM_REQUESTS_SQL = """
+SELECT DISTINCT seq, line_id, date_trunc('second', code_timestamp) AS timestamp_conveyor, ingested_at
+FROM conveyor_requests
+"""
+
+CONFORM_SCANS_SQL = """
+SELECT DISTINCT seq, line_id, date_trunc('second', scanner_timestamp) AS code_timestamp, product_code,
+       operator_id AS operator_code, work_order AS order_id, ingested_at
+FROM product_scans
+"""
+
+DECODE_CURRENT_STATE_SQL = (
+    "WITH e AS (SELECT DISTINCT seq, status_field AS status_raw, "
+    "CASE WHEN status_field IS NULL OR isnan(status_field) THEN NULL "
+    "ELSE CAST(trunc(status_field) AS BIGINT) END AS field_24 FROM equipment_records) "
+    "SELECT seq, status_raw, " + _DECODE_CURRENT + " AS v24_description FROM e"
+)
+
+PREVIOUS_REQUEST_SQL = """
+WITH req AS (SELECT DISTINCT line_id, date_trunc('second', code_timestamp) AS rq FROM conveyor_requests)
+SELECT line_id, rq AS timestamp_conveyor, lag(rq) OVER (PARTITION BY line_id ORDER BY rq) AS previous_request
+FROM req
+"""
+
+REQUESTS_SINCE_MARK_SQL = """
+WITH req AS (SELECT DISTINCT line_id, date_trunc('second', code_timestamp) AS rq FROM conveyor_requests)
+SELECT r.line_id, r.rq AS timestamp_conveyor, m.last_processed_time AS mark
+FROM req r LEFT JOIN processing_marks m USING (line_id)
+WHERE m.last_processed_time IS NULL OR r.rq >= m.last_processed_time
+"""
+
+LATE_REQUESTS_SQL = """
+WITH req AS (
+  SELECT DISTINCT seq, line_id, date_trunc('second', code_timestamp) AS rq, ingested_at FROM conveyor_requests
+)
+SELECT r.seq, r.line_id, r.rq AS timestamp_conveyor, r.ingested_at, m.last_processed_time AS mark,
+       date_sub('second', r.rq, m.last_processed_time) AS behind_seconds
+FROM req r JOIN processing_marks m USING (line_id)
+WHERE m.last_processed_time IS NOT NULL AND r.rq < m.last_processed_time AND r.ingested_at > m.updated_at
+"""
+
+CATALOG_LOOKUP_SQL = """
+SELECT s.product_code, c.product_code IS NOT NULL AS in_catalog,
+       coalesce(c.code_description, '') AS code_description,
+       coalesce(c.code_description, 'NO DESCRIPTION') AS process_description
+FROM (SELECT DISTINCT product_code FROM product_scans WHERE product_code IS NOT NULL) s
+LEFT JOIN product_catalog c USING (product_code)
+"""
+
+REQUESTS_WITHOUT_SCAN_SQL = (
+    "WITH " + _FEEDS + """
+SELECT w.line_id, w.rq AS timestamp_conveyor, w.wend AS window_end,
+       (SELECT count(*) FROM eq e WHERE e.line_id = w.line_id AND e.ts > w.rq AND e.ts <= w.wend) AS readings
+FROM win w
+WHERE NOT EXISTS (SELECT 1 FROM first_scan f WHERE f.line_id = w.line_id AND f.rq = w.rq)
+"""
+)
+
+COMPLETION_FLAG_SQL = COMBINED_ROWS_CTE + """
+SELECT line_id, timestamp_conveyor, timestamp_equipment, field_24,
+       CASE WHEN field_24 IN (59, 63) THEN 1 ELSE 0 END AS is_complete
+FROM combined
+"""
+
+PROCESSING_STATISTICS_SQL = COMBINED_ROWS_CTE + """
+SELECT line_id, count(*) AS total_rows, count(timestamp_conveyor) AS rows_with_request,
+       min(timestamp_conveyor) AS first_request, max(timestamp_conveyor) AS last_request,
+       count(DISTINCT timestamp_conveyor) AS distinct_requests, count(DISTINCT code_timestamp) AS distinct_scans
+FROM combined GROUP BY line_id
+"""
+
+# Per-cycle summary over the combined rows; whole minutes truncate like date_sub.
+_CYCLES = """,
+cyc AS (
+  SELECT line_id, timestamp_conveyor, min(code_timestamp) AS code_timestamp,
+         min(product_code) AS product_code, min(operator_code) AS operator_code,
+         CAST(timestamp_conveyor AS DATE) AS process_date,
+         date_sub('minute', min(timestamp_equipment), max(timestamp_equipment)) AS time_minutes,
+         date_sub('second', timestamp_conveyor,
+                  min(CASE WHEN (field_24 & 63) = 1 THEN timestamp_equipment END)) AS wait_seconds,
+         max(CASE WHEN field_24 IN (59, 63) THEN 1 ELSE 0 END) AS is_complete
+  FROM combined GROUP BY line_id, timestamp_conveyor
+)
+"""
+
+CYCLE_SUMMARY_SQL = COMBINED_ROWS_CTE + _CYCLES + "SELECT * FROM cyc"
+
+
+def _hundredths(num: str, den: str, mult: int = 100) -> str:
+    """Exact round-half-up of mult * num / den in integer arithmetic, as DECIMAL(18,2)."""
+    return (f"CAST(CAST(((2 * {mult} * CAST({num} AS BIGINT) + {den}) // (2 * {den})) AS DOUBLE) / 100 "
+            f"AS DECIMAL(18,2))")
+
+
+def _sd(n: str, s: str, q: str) -> str:
+    return (f"CAST(floor(sqrt(CAST({n} AS DOUBLE) * {q} - CAST({s} AS DOUBLE) * {s}) * 100 / {n} + 0.5) / 100 "
+            f"AS DECIMAL(18,2))")
+
+
+DAILY_STATISTICS_SQL = COMBINED_ROWS_CTE + _CYCLES + f"""
+SELECT line_id, process_date AS date, count(*) AS total_processes,
+       CAST(sum(is_complete) AS BIGINT) AS completed_processes,
+       CAST(count(*) - sum(is_complete) AS BIGINT) AS incomplete_processes,
+       CAST({_hundredths('sum(time_minutes)', 'count(*)')} AS DECIMAL(10,2)) AS average_time_minutes,
+       CAST(max(time_minutes) AS DECIMAL(10,2)) AS max_time_minutes,
+       CAST(min(time_minutes) AS DECIMAL(10,2)) AS min_time_minutes,
+       CAST({_sd('count(*)', 'sum(time_minutes)', 'sum(time_minutes * time_minutes)')} AS DECIMAL(10,2)) AS standard_deviation,
+       CAST({_hundredths('sum(is_complete)', 'count(*)', 10000)} AS DECIMAL(5,2)) AS average_efficiency,
+       CAST(coalesce(CASE WHEN count(wait_seconds) > 0 THEN {_hundredths('sum(wait_seconds)', 'count(wait_seconds)')} END, 0) AS DECIMAL(10,2)) AS average_wait_time_seconds,
+       CAST(coalesce(max(wait_seconds), 0) AS DECIMAL(10,2)) AS max_wait_time_seconds,
+       CAST(coalesce(min(wait_seconds), 0) AS DECIMAL(10,2)) AS min_wait_time_seconds
+FROM cyc GROUP BY line_id, process_date
+"""
+
+OPERATOR_STATISTICS_SQL = COMBINED_ROWS_CTE + _CYCLES + f"""
+SELECT line_id, operator_code, process_date AS start_date, process_date AS end_date,
+       count(*) AS total_processes, count(DISTINCT code_timestamp) AS different_products,
+       count(DISTINCT product_code) AS distinct_product_codes,
+       CAST({_hundredths('sum(time_minutes)', 'count(*)')} AS DECIMAL(10,2)) AS average_time_minutes,
+       CAST(max(time_minutes) AS DECIMAL(10,2)) AS max_time_minutes,
+       CAST(min(time_minutes) AS DECIMAL(10,2)) AS min_time_minutes,
+       CAST({_sd('count(*)', 'sum(time_minutes)', 'sum(time_minutes * time_minutes)')} AS DECIMAL(10,2)) AS standard_deviation,
+       CAST({_hundredths('sum(is_complete)', 'count(*)', 10000)} AS DECIMAL(5,2)) AS average_efficiency,
+       CAST(count(*) AS DECIMAL(8,2)) AS processes_per_hour
+FROM cyc WHERE operator_code IS NOT NULL
+GROUP BY line_id, operator_code, process_date
+"""
