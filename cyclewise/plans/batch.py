@@ -143,23 +143,22 @@ def status_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- sources with time ranges --------------------------------------------------------------
 
+def _ntz(value: dt.datetime):
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
+
+
 def requests_for_day(spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2025, 9, 15)) -> DataFrame:
     """Distinct requests of one calendar day (cold start), per line."""
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
     req = conform.request_events(load_feeds(spark, tables_dir).requests)
     return (
-        req.where((F.col("timestamp_conveyor") >= F.lit(start).cast("timestamp_ntz"))
-                  & (F.col("timestamp_conveyor") < F.lit(end).cast("timestamp_ntz")))
+        req.where((F.col("timestamp_conveyor") >= _ntz(start)) & (F.col("timestamp_conveyor") < _ntz(end)))
         .select("line_id", "timestamp_conveyor")
         .distinct()
     )
 
 
-def _ntz(value: dt.datetime):
-    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
-
-
 def requests_since_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct requests at or after each line's processing mark, with the mark."""
     f = load_feeds(spark, tables_dir)
