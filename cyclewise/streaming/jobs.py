@@ -191,22 +191,47 @@ RAW = {REQUESTS: "raw_requests", SCANS: "raw_scans", EQUIPMENT: "raw_equipment"}
 PROGRESS = "stream_progress"
 
 
-def _stored_feeds(store: Store, catalog: DataFrame) -> Feeds | None:
+EVENT_DATE = {
+    REQUESTS: F.to_date("code_timestamp"),
+    SCANS: F.to_date("scanner_timestamp"),
+    EQUIPMENT: F.col("date_field"),
+}
+
+
+def _stored_feeds(store: Store, catalog: DataFrame, since: dt.date | None = None) -> Feeds | None:
+    """The raw rows stored so far as feeds; with ``since``, only event dates from it on (the
+    raw tables are partitioned by event date, so the read is pruned)."""
     parts = {name: store.read(table) for name, table in RAW.items()}
     if any(p is None for p in parts.values()):
         return None
+    if since is not None:
+        parts = {name: p.where(F.col("event_date") >= F.lit(since)) for name, p in parts.items()}
     marks = store.read(MARKS)
     if marks is None:
         marks = store.spark.createDataFrame([], "line_id string, last_processed_time timestamp_ntz, updated_at timestamp_ntz")
     return Feeds(requests=parts[REQUESTS], scans=parts[SCANS], equipment=parts[EQUIPMENT], catalog=catalog, marks=marks)
 
 
+def _earliest_needed(store: Store, batch_lines: DataFrame) -> dt.date | None:
+    """First event date a micro-batch can need: the day before the earliest line mark, or None
+    (read everything) when a line of the batch has no mark yet."""
+    marks = store.read(MARKS)
+    if marks is None:
+        return None
+    unmarked = batch_lines.join(marks.where(F.col("last_processed_time").isNotNull()), "line_id", "left_anti")
+    if unmarked.limit(1).count() > 0:
+        return None
+    (earliest,) = marks.agg(F.min("last_processed_time")).first()
+    return None if earliest is None else earliest.date() - dt.timedelta(days=1)
+
+
 def emit_closed_cycles(store: Store, catalog: DataFrame, watermark: dt.datetime | None,
-                       config: CycleConfig = DEFAULT, refresh_kpis: bool = False) -> None:
+                       config: CycleConfig = DEFAULT, refresh_kpis: bool = False,
+                       since: dt.date | None = None) -> None:
     """Store the combined rows of every cycle closed by ``watermark`` (all cycles, the open
     ones with their tail, when it is None) past each line's mark, then move the marks and,
-    optionally, refresh the summaries of the touched dates."""
-    feeds = _stored_feeds(store, catalog)
+    optionally, refresh the summaries of the touched dates. ``since`` prunes the raw read."""
+    feeds = _stored_feeds(store, catalog, since)
     if feeds is None:
         return
     marks = feeds.marks
@@ -251,7 +276,8 @@ def correlate_stream(spark: SparkSession, folders: dict[str, str], catalog: Data
 
     def write(batch: DataFrame, batch_id: int) -> None:
         for table, cols in columns.items():
-            _write_batch(batch.where(F.col("feed") == names[table]).select(*cols), store.path(RAW[table]), batch_id)
+            rows = batch.where(F.col("feed") == names[table]).select(*cols, EVENT_DATE[table].alias("event_date"))
+            rows.write.mode("overwrite").partitionBy("event_date").parquet(f"{store.path(RAW[table])}/batch={batch_id}")
         seen = batch.agg(F.max("event_time").alias("t"))
         progress = store.read(PROGRESS)
         if progress is not None:
@@ -263,7 +289,8 @@ def correlate_stream(spark: SparkSession, folders: dict[str, str], catalog: Data
             store.path(PROGRESS)
         )
         watermark = latest - dt.timedelta(seconds=lateness_seconds)
-        emit_closed_cycles(store, catalog, watermark, config, refresh_kpis)
+        since = _earliest_needed(store, batch.select("line_id").distinct())
+        emit_closed_cycles(store, catalog, watermark, config, refresh_kpis, since)
 
     return (
         tagged.writeStream.foreachBatch(write)
