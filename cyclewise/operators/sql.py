@@ -240,3 +240,127 @@ SELECT line_id, operator_code, process_date AS start_date, process_date AS end_d
 FROM cyc WHERE operator_code IS NOT NULL
 GROUP BY line_id, operator_code, process_date
 """
+
+# Milestones per cycle: first time each phase bit is seen.
+_MILESTONES = """,
+mil AS (
+  SELECT line_id, timestamp_conveyor, min(code_timestamp) AS code_timestamp, min(product_code) AS product_code,
+         min(operator_code) AS operator_code, min(order_id) AS order_id,
+         min(timestamp_equipment) AS first_reading, max(timestamp_equipment) AS last_reading, count(*) AS records,
+         min(CASE WHEN (field_24 & 1) <> 0 THEN timestamp_equipment END) AS ts_sa,
+         min(CASE WHEN (field_24 & 2) <> 0 THEN timestamp_equipment END) AS ts_ea,
+         min(CASE WHEN (field_24 & 4) <> 0 THEN timestamp_equipment END) AS ts_fl,
+         min(CASE WHEN (field_24 & 8) <> 0 THEN timestamp_equipment END) AS ts_sb,
+         min(CASE WHEN (field_24 & 16) <> 0 THEN timestamp_equipment END) AS ts_eb,
+         min(CASE WHEN (field_24 & 32) <> 0 THEN timestamp_equipment END) AS ts_ep
+  FROM combined GROUP BY line_id, timestamp_conveyor
+),
+waits AS (
+  SELECT *, lag(ts_ep) OVER (PARTITION BY line_id, CAST(timestamp_conveyor AS DATE) ORDER BY timestamp_conveyor) AS previous_end
+  FROM mil
+)
+"""
+
+
+def _d(a: str, b: str) -> str:
+    """max(0, whole seconds a to b) / 60 rounded half up to 2 places; 0 when a or b is null."""
+    return (f"CAST(CASE WHEN {a} IS NULL OR {b} IS NULL THEN 0 ELSE "
+            f"CAST((200 * greatest(date_sub('second', {a}, {b}), 0) + 60) // 120 AS DOUBLE) / 100 END AS DECIMAL(10,2))")
+
+
+CYCLE_MILESTONES_SQL = COMBINED_ROWS_CTE + _MILESTONES + "SELECT * EXCLUDE (previous_end) FROM waits"
+
+INTER_CYCLE_WAIT_SQL = COMBINED_ROWS_CTE + _MILESTONES + f"""
+SELECT line_id, timestamp_conveyor, previous_end, {_d('previous_end', 'timestamp_conveyor')} AS wait_time_minutes
+FROM waits
+"""
+
+PROCESS_STATISTICS_CTE = COMBINED_ROWS_CTE + _MILESTONES + f""",
+process AS (
+  SELECT w.line_id, w.timestamp_conveyor, w.code_timestamp, CAST(w.timestamp_conveyor AS DATE) AS process_date,
+         strftime(w.first_reading, '%H:%M:%S') AS start_time, w.product_code,
+         coalesce(c.code_description, 'NO DESCRIPTION') AS code_description, w.operator_code, w.order_id,
+         w.records AS equipment_records_count,
+         {_d('w.first_reading', 'coalesce(w.ts_ep, w.last_reading)')} AS total_time_minutes,
+         {_d('w.ts_sa', 'coalesce(w.ts_eb, w.last_reading)')} AS production_time_minutes,
+         {_d('w.previous_end', 'w.timestamp_conveyor')} AS wait_time_minutes,
+         {_d('w.timestamp_conveyor', 'w.code_timestamp')} AS conveyor_to_code_minutes,
+         {_d('w.timestamp_conveyor', 'w.first_reading')} AS conveyor_to_equipment_minutes,
+         {_d('w.code_timestamp', 'w.first_reading')} AS code_to_start_minutes,
+         {_d('w.ts_sa', 'w.ts_ea')} AS time_side_a_minutes,
+         CASE WHEN w.ts_fl IS NOT NULL AND w.ts_sb IS NOT NULL
+              THEN CASE WHEN w.ts_ea IS NULL THEN NULL ELSE {_d('w.ts_ea', 'w.ts_sb')} END
+              ELSE CAST(0 AS DECIMAL(10,2)) END AS auto_flip_time_minutes,
+         CASE WHEN w.ts_fl IS NULL THEN {_d('w.ts_ea', 'w.ts_sb')} ELSE CAST(0 AS DECIMAL(10,2)) END AS manual_flip_time_minutes,
+         {_d('w.ts_sb', 'w.ts_eb')} AS time_side_b_minutes,
+         {_d('w.ts_eb', 'w.ts_ep')} AS final_time_minutes,
+         {_d('w.timestamp_conveyor', 'w.first_reading')} AS pre_production_time_minutes,
+         CASE WHEN w.ts_ep IS NOT NULL THEN {_d('w.ts_ep', 'w.last_reading')}
+              ELSE {_d('w.ts_eb', 'w.last_reading')} END AS post_production_time_minutes,
+         CASE WHEN w.ts_ep IS NULL THEN 1 ELSE 0 END AS is_incomplete,
+         CASE WHEN date_sub('second', w.first_reading, coalesce(w.ts_ep, w.last_reading)) > 1800 THEN 1 ELSE 0 END AS is_discarded
+  FROM waits w LEFT JOIN product_catalog c USING (product_code)
+)
+"""
+
+PROCESS_STATISTICS_SQL = PROCESS_STATISTICS_CTE + "SELECT * FROM process"
+
+PRODUCT_STATISTICS_SQL = PROCESS_STATISTICS_CTE + f""",
+hp AS (
+  SELECT *, CAST(total_time_minutes * 100 AS BIGINT) AS t, CAST(production_time_minutes * 100 AS BIGINT) AS p
+  FROM process
+)
+SELECT line_id, product_code, code_description, process_date AS start_date, process_date AS end_date,
+       count(*) AS total_processes,
+       CAST(CAST(((2 * CAST(sum(t) AS BIGINT) + count(*)) // (2 * count(*))) AS DOUBLE) / 100 AS DECIMAL(10,2)) AS average_total_time_minutes,
+       CAST(CAST(((2 * CAST(sum(p) AS BIGINT) + count(*)) // (2 * count(*))) AS DOUBLE) / 100 AS DECIMAL(10,2)) AS average_production_time_minutes,
+       CAST(max(t) / 100 AS DECIMAL(10,2)) AS max_total_time_minutes,
+       CAST(min(t) / 100 AS DECIMAL(10,2)) AS min_total_time_minutes,
+       CAST(floor(sqrt(CAST(count(*) AS DOUBLE) * sum(t * t) - CAST(sum(t) AS DOUBLE) * sum(t)) / count(*) + 0.5) / 100 AS DECIMAL(10,2)) AS standard_deviation,
+       CAST({_hundredths("sum(CASE WHEN time_side_a_minutes > 0 AND time_side_b_minutes > 0 THEN 1 ELSE 0 END)", "count(*)", 10000)} AS DECIMAL(5,2)) AS average_efficiency,
+       CAST(CASE WHEN sum(t) = 0 THEN 0 ELSE
+            CAST(((2 * 100 * 6000 * count(*) + CAST(sum(t) AS BIGINT)) // (2 * CAST(sum(t) AS BIGINT))) AS DOUBLE) / 100 END
+            AS DECIMAL(8,2)) AS products_per_hour
+FROM hp GROUP BY line_id, product_code, code_description, process_date
+"""
+
+INTERRUPTED_CYCLES_SQL = COMBINED_ROWS_CTE + """
+SELECT w.line_id, w.rq AS timestamp_conveyor, w.wend AS next_request,
+       (SELECT count(*) FROM combined c WHERE c.line_id = w.line_id AND c.timestamp_conveyor = w.rq) AS rows
+FROM win w
+WHERE NOT w.is_open AND NOT EXISTS (
+  SELECT 1 FROM combined c WHERE c.line_id = w.line_id AND c.timestamp_conveyor = w.rq AND (c.field_24 & 48) <> 0)
+"""
+
+HOURLY_THROUGHPUT_SQL = COMBINED_ROWS_CTE + _CYCLES + f"""
+SELECT line_id, date_trunc('hour', timestamp_conveyor) AS hour_start, count(*) AS cycles,
+       CAST(sum(is_complete) AS BIGINT) AS completed,
+       CAST({_hundredths('sum(time_minutes)', 'count(*)')} AS DECIMAL(10,2)) AS avg_time_minutes
+FROM cyc GROUP BY line_id, date_trunc('hour', timestamp_conveyor)
+"""
+
+FLIP_MODE_SHARE_SQL = COMBINED_ROWS_CTE + _MILESTONES + f"""
+SELECT line_id, CAST(timestamp_conveyor AS DATE) AS process_date,
+       CAST(sum(CASE WHEN ts_fl IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS auto_cycles,
+       CAST(sum(CASE WHEN ts_fl IS NULL AND ts_ea IS NOT NULL AND ts_sb IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS manual_cycles,
+       CAST(sum(CASE WHEN ts_fl IS NULL AND (ts_ea IS NULL OR ts_sb IS NULL) THEN 1 ELSE 0 END) AS BIGINT) AS none_cycles,
+       CAST(CASE WHEN sum(CASE WHEN ts_fl IS NOT NULL OR (ts_ea IS NOT NULL AND ts_sb IS NOT NULL) THEN 1 ELSE 0 END) = 0 THEN NULL
+            ELSE {_hundredths("sum(CASE WHEN ts_fl IS NOT NULL THEN 1 ELSE 0 END)",
+                              "sum(CASE WHEN ts_fl IS NOT NULL OR (ts_ea IS NOT NULL AND ts_sb IS NOT NULL) THEN 1 ELSE 0 END)", 10000)} END
+            AS DECIMAL(5,2)) AS auto_share
+FROM mil GROUP BY line_id, CAST(timestamp_conveyor AS DATE)
+"""
+
+LINE_UTILISATION_SQL = COMBINED_ROWS_CTE + _MILESTONES + f"""
+SELECT line_id, CAST(timestamp_conveyor AS DATE) AS process_date, count(*) AS cycles,
+       CAST(sum(date_sub('second', first_reading, last_reading)) AS BIGINT) AS busy_seconds,
+       CAST({_hundredths("sum(date_sub('second', first_reading, last_reading))", "86400", 10000)} AS DECIMAL(6,2)) AS utilisation
+FROM mil GROUP BY line_id, CAST(timestamp_conveyor AS DATE)
+"""
+
+ACTIVE_OPERATORS_SQL = COMBINED_ROWS_CTE + """
+SELECT line_id, CAST(timestamp_conveyor AS DATE) AS process_date, operator_code,
+       count(DISTINCT timestamp_conveyor) AS cycles
+FROM combined WHERE operator_code IS NOT NULL
+GROUP BY line_id, CAST(timestamp_conveyor AS DATE), operator_code
+"""

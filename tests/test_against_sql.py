@@ -35,6 +35,15 @@ CASES = [
     (batch.cycle_summary, sql.CYCLE_SUMMARY_SQL),
     (batch.daily_statistics, sql.DAILY_STATISTICS_SQL),
     (batch.operator_statistics, sql.OPERATOR_STATISTICS_SQL),
+    (batch.cycle_milestones, sql.CYCLE_MILESTONES_SQL),
+    (batch.inter_cycle_wait, sql.INTER_CYCLE_WAIT_SQL),
+    (batch.process_statistics, sql.PROCESS_STATISTICS_SQL),
+    (batch.product_statistics, sql.PRODUCT_STATISTICS_SQL),
+    (batch.interrupted_cycles, sql.INTERRUPTED_CYCLES_SQL),
+    (batch.hourly_throughput, sql.HOURLY_THROUGHPUT_SQL),
+    (batch.flip_mode_share, sql.FLIP_MODE_SHARE_SQL),
+    (batch.line_utilisation, sql.LINE_UTILISATION_SQL),
+    (batch.active_operators, sql.ACTIVE_OPERATORS_SQL),
 ]
 
 
