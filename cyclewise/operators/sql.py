@@ -364,3 +364,161 @@ SELECT line_id, CAST(timestamp_conveyor AS DATE) AS process_date, operator_code,
 FROM combined WHERE operator_code IS NOT NULL
 GROUP BY line_id, CAST(timestamp_conveyor AS DATE), operator_code
 """
+
+_EQ_ALL = r"""
+eq_all AS (
+  SELECT seq, line_id, date_field, time_field, status_field,
+         CASE WHEN date_field IS NULL THEN 'null_date'
+              WHEN time_field IS NULL THEN 'null_time'
+              WHEN NOT coalesce(regexp_matches(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d+)?$'), false)
+                OR CAST(regexp_extract(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})', 1) AS INTEGER) > 23
+                OR CAST(regexp_extract(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})', 2) AS INTEGER) > 59
+                OR CAST(regexp_extract(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})', 3) AS INTEGER) > 59
+              THEN 'bad_time' END AS reason
+  FROM (SELECT DISTINCT * FROM equipment_records)
+)
+"""
+
+QUARANTINED_READINGS_SQL = "WITH " + _EQ_ALL + """
+SELECT seq, line_id, date_field, time_field, reason FROM eq_all WHERE reason IS NOT NULL
+"""
+
+CONFORM_EQUIPMENT_SQL = "WITH " + _FEEDS + """
+SELECT e.seq, e.line_id, e.ts AS timestamp_equipment, e.status_raw, e.field_24, r.ingested_at
+FROM eq e JOIN (SELECT DISTINCT seq, ingested_at FROM equipment_records) r USING (seq)
+"""
+
+DECODE_STATE_HISTORY_SQL = (
+    "WITH e AS (SELECT DISTINCT seq, status_field AS status_raw, "
+    "CASE WHEN status_field IS NULL OR isnan(status_field) THEN NULL "
+    "ELSE CAST(trunc(status_field) AS BIGINT) END AS field_24 FROM equipment_records) "
+    "SELECT seq, status_raw, " + _DECODE_HISTORY + " AS is_completed, "
+    "CAST(CASE WHEN status_raw IS NULL OR isnan(status_raw) THEN 0 ELSE bit_count(field_24 & 63) END AS INTEGER) "
+    "AS state_count FROM e"
+)
+
+REQUESTS_FOR_DAY_SQL = """
+SELECT DISTINCT line_id, date_trunc('second', code_timestamp) AS timestamp_conveyor FROM conveyor_requests
+WHERE date_trunc('second', code_timestamp) >= TIMESTAMP '2025-09-15 00:00:00'
+  AND date_trunc('second', code_timestamp) < TIMESTAMP '2025-09-16 00:00:00'
+"""
+
+SCANS_IN_RANGE_SQL = """
+SELECT DISTINCT seq, date_trunc('second', scanner_timestamp) AS code_timestamp, product_code,
+       operator_id AS operator_code, work_order AS order_id
+FROM product_scans
+WHERE line_id = 'L0000001'
+  AND date_trunc('second', scanner_timestamp) > TIMESTAMP '2025-09-10 06:00:00'
+  AND date_trunc('second', scanner_timestamp) <= TIMESTAMP '2025-09-10 14:00:00'
+"""
+
+EQUIPMENT_IN_RANGE_SQL = "WITH " + _FEEDS + """
+SELECT seq, ts AS timestamp_equipment, field_24 FROM eq
+WHERE line_id = 'L0000001' AND ts > TIMESTAMP '2025-09-10 06:00:00' AND ts <= TIMESTAMP '2025-09-10 14:00:00'
+"""
+
+COMBINED_FOR_PERIOD_SQL = COMBINED_ROWS_CTE + """
+SELECT * FROM combined
+WHERE CAST(timestamp_conveyor AS DATE) BETWEEN DATE '2025-09-08' AND DATE '2025-09-14'
+"""
+
+PHASE_FLAGS_SQL = COMBINED_ROWS_CTE + """
+SELECT line_id, timestamp_conveyor, timestamp_equipment, field_24,
+       coalesce((field_24 & 1) <> 0, false) AS sa, coalesce((field_24 & 2) <> 0, false) AS ea,
+       coalesce((field_24 & 4) <> 0, false) AS fl, coalesce((field_24 & 8) <> 0, false) AS sb,
+       coalesce((field_24 & 16) <> 0, false) AS eb, coalesce((field_24 & 32) <> 0, false) AS ep
+FROM combined
+"""
+
+INCOMPLETE_PROCESSES_SQL = COMBINED_ROWS_CTE + _MILESTONES + """
+SELECT line_id, timestamp_conveyor, code_timestamp, product_code, operator_code,
+       CAST(CASE WHEN ts_ep IS NOT NULL THEN 6 WHEN ts_eb IS NOT NULL THEN 5 WHEN ts_sb IS NOT NULL THEN 4
+                 WHEN ts_fl IS NOT NULL THEN 3 WHEN ts_ea IS NOT NULL THEN 2 WHEN ts_sa IS NOT NULL THEN 1
+                 ELSE 0 END AS INTEGER) AS last_phase,
+       last_reading
+FROM mil WHERE ts_ep IS NULL
+"""
+
+CYCLES_ACROSS_MIDNIGHT_SQL = COMBINED_ROWS_CTE + _MILESTONES + """
+SELECT line_id, timestamp_conveyor, CAST(timestamp_conveyor AS DATE) AS process_date, last_reading,
+       CAST(date_diff('day', CAST(timestamp_conveyor AS DATE), CAST(last_reading AS DATE)) AS INTEGER) AS days_spanned,
+       CAST(first_reading AS DATE) > CAST(timestamp_conveyor AS DATE) AS first_after_midnight
+FROM mil WHERE CAST(last_reading AS DATE) > CAST(timestamp_conveyor AS DATE)
+"""
+
+DISCARDED_PROCESSES_SQL = PROCESS_STATISTICS_CTE + """
+SELECT line_id, product_code, process_date, count(*) AS overlong_cycles, max(total_time_minutes) AS longest_minutes
+FROM process WHERE is_discarded = 1 GROUP BY line_id, product_code, process_date
+"""
+
+ACTIVE_PRODUCTS_SQL = PROCESS_STATISTICS_CTE + """
+SELECT line_id, process_date, product_code, min(code_description) AS code_description, count(*) AS cycles
+FROM process GROUP BY line_id, process_date, product_code
+"""
+
+WORK_ORDER_PROGRESS_SQL = PROCESS_STATISTICS_CTE + """
+SELECT line_id, order_id, count(*) AS cycles, min(timestamp_conveyor) AS first_request,
+       max(timestamp_conveyor) AS last_request, count(DISTINCT product_code) AS products,
+       CAST(sum(CASE WHEN is_incomplete = 0 THEN 1 ELSE 0 END) AS BIGINT) AS finished,
+       CAST(sum(total_time_minutes) AS DECIMAL(10,2)) AS total_minutes
+FROM process WHERE order_id IS NOT NULL GROUP BY line_id, order_id
+"""
+
+OPERATOR_PRODUCT_MATRIX_SQL = PROCESS_STATISTICS_CTE + f"""
+SELECT operator_code, product_code, count(*) AS cycles, count(DISTINCT line_id) AS lines,
+       CAST(CAST(((2 * CAST(sum(total_time_minutes * 100) AS BIGINT) + count(*)) // (2 * count(*))) AS DOUBLE) / 100
+            AS DECIMAL(10,2)) AS avg_total_minutes,
+       CAST(sum(is_discarded) AS BIGINT) AS discarded
+FROM process GROUP BY operator_code, product_code
+"""
+
+PLANT_DAILY_STATISTICS_SQL = COMBINED_ROWS_CTE + _CYCLES + f"""
+SELECT process_date AS date, count(*) AS total_processes,
+       CAST(sum(is_complete) AS BIGINT) AS completed_processes,
+       CAST(count(*) - sum(is_complete) AS BIGINT) AS incomplete_processes,
+       CAST({_hundredths('sum(time_minutes)', 'count(*)')} AS DECIMAL(10,2)) AS average_time_minutes,
+       CAST(max(time_minutes) AS DECIMAL(10,2)) AS max_time_minutes,
+       CAST(min(time_minutes) AS DECIMAL(10,2)) AS min_time_minutes,
+       CAST({_sd('count(*)', 'sum(time_minutes)', 'sum(time_minutes * time_minutes)')} AS DECIMAL(10,2)) AS standard_deviation,
+       CAST({_hundredths('sum(is_complete)', 'count(*)', 10000)} AS DECIMAL(5,2)) AS average_efficiency,
+       CAST(coalesce(CASE WHEN count(wait_seconds) > 0 THEN {_hundredths('sum(wait_seconds)', 'count(wait_seconds)')} END, 0) AS DECIMAL(10,2)) AS average_wait_time_seconds,
+       CAST(coalesce(max(wait_seconds), 0) AS DECIMAL(10,2)) AS max_wait_time_seconds,
+       CAST(coalesce(min(wait_seconds), 0) AS DECIMAL(10,2)) AS min_wait_time_seconds,
+       count(DISTINCT line_id) AS lines
+FROM cyc GROUP BY process_date
+"""
+
+UNKNOWN_PRODUCT_CODES_SQL = """
+WITH s AS (SELECT DISTINCT seq, line_id, product_code FROM product_scans WHERE product_code IS NOT NULL),
+codes AS (SELECT product_code, count(*) AS scans, count(DISTINCT line_id) AS lines FROM s GROUP BY product_code)
+SELECT c.product_code, c.scans, c.lines,
+       CASE WHEN EXISTS (SELECT 1 FROM product_catalog k WHERE k.product_code = trim(c.product_code)) THEN 'padded'
+            WHEN EXISTS (SELECT 1 FROM product_catalog k WHERE lower(k.product_code) = lower(trim(c.product_code))) THEN 'case'
+            WHEN length(c.product_code) > 20 THEN 'garbled'
+            ELSE 'unknown' END AS cause
+FROM codes c
+WHERE NOT EXISTS (SELECT 1 FROM product_catalog k WHERE k.product_code = c.product_code)
+"""
+
+ORPHAN_SCANS_SQL = "WITH " + _FEEDS + """,
+placed AS (
+  SELECT s.seq, s.line_id, s.ts, w.rq,
+         row_number() OVER (PARTITION BY w.line_id, w.rq ORDER BY s.ts, s.seq) AS rn
+  FROM sc s LEFT JOIN win w ON s.line_id = w.line_id AND s.ts > w.rq AND s.ts <= w.wend
+)
+SELECT seq, line_id, ts AS code_timestamp,
+       CASE WHEN rq IS NULL THEN 'outside_windows' ELSE 'not_first' END AS reason
+FROM placed WHERE rq IS NULL OR rn > 1
+"""
+
+TOUCHED_DATES_SQL = COMBINED_ROWS_CTE + """
+SELECT c.line_id, CAST(c.timestamp_conveyor AS DATE) AS process_date, count(DISTINCT c.timestamp_conveyor) AS cycles
+FROM combined c LEFT JOIN processing_marks m USING (line_id)
+WHERE m.last_processed_time IS NULL OR c.timestamp_conveyor >= m.last_processed_time
+GROUP BY c.line_id, CAST(c.timestamp_conveyor AS DATE)
+"""
+
+INCREMENTAL_ROWS_SQL = COMBINED_ROWS_CTE + """
+SELECT c.* FROM combined c LEFT JOIN processing_marks m USING (line_id)
+WHERE m.last_processed_time IS NULL OR c.timestamp_conveyor >= m.last_processed_time
+"""

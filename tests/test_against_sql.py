@@ -44,6 +44,27 @@ CASES = [
     (batch.flip_mode_share, sql.FLIP_MODE_SHARE_SQL),
     (batch.line_utilisation, sql.LINE_UTILISATION_SQL),
     (batch.active_operators, sql.ACTIVE_OPERATORS_SQL),
+    (batch.quarantined_readings, sql.QUARANTINED_READINGS_SQL),
+    (batch.conform_equipment, sql.CONFORM_EQUIPMENT_SQL),
+    (batch.decode_state_history, sql.DECODE_STATE_HISTORY_SQL),
+    (batch.requests_for_day, sql.REQUESTS_FOR_DAY_SQL),
+    (batch.scans_in_range, sql.SCANS_IN_RANGE_SQL),
+    (batch.equipment_in_range, sql.EQUIPMENT_IN_RANGE_SQL),
+    (batch.combined_for_period, sql.COMBINED_FOR_PERIOD_SQL),
+    (batch.phase_flags, sql.PHASE_FLAGS_SQL),
+    (batch.incomplete_processes, sql.INCOMPLETE_PROCESSES_SQL),
+    (batch.cycles_across_midnight, sql.CYCLES_ACROSS_MIDNIGHT_SQL),
+    (batch.discarded_processes, sql.DISCARDED_PROCESSES_SQL),
+    (batch.active_products, sql.ACTIVE_PRODUCTS_SQL),
+    (batch.work_order_progress, sql.WORK_ORDER_PROGRESS_SQL),
+    (batch.operator_product_matrix, sql.OPERATOR_PRODUCT_MATRIX_SQL),
+    (batch.plant_daily_statistics, sql.PLANT_DAILY_STATISTICS_SQL),
+    (batch.unknown_product_codes, sql.UNKNOWN_PRODUCT_CODES_SQL),
+    (batch.orphan_scans, sql.ORPHAN_SCANS_SQL),
+    (stored.touched_dates_job, sql.TOUCHED_DATES_SQL),
+    (stored.correlate_cycles_incremental, sql.INCREMENTAL_ROWS_SQL),
+    (stored.refresh_daily_statistics, sql.DAILY_STATISTICS_SQL),
+    (stored.refresh_product_statistics, sql.PRODUCT_STATISTICS_SQL),
 ]
 
 
