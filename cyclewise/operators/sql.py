@@ -31,9 +31,9 @@ first_scan AS (
 eq_parts AS (
   SELECT seq, line_id, date_field, time_field, status_field,
          regexp_matches(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d+)?$') AS shaped,
-         CAST(regexp_extract(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})', 1) AS INTEGER) AS hh,
-         CAST(regexp_extract(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})', 2) AS INTEGER) AS mi,
-         CAST(regexp_extract(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})', 3) AS INTEGER) AS ss
+         TRY_CAST(regexp_extract(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})', 1) AS INTEGER) AS hh,
+         TRY_CAST(regexp_extract(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})', 2) AS INTEGER) AS mi,
+         TRY_CAST(regexp_extract(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})', 3) AS INTEGER) AS ss
   FROM (SELECT DISTINCT * FROM equipment_records)
 ),
 eq AS (
@@ -371,9 +371,9 @@ eq_all AS (
          CASE WHEN date_field IS NULL THEN 'null_date'
               WHEN time_field IS NULL THEN 'null_time'
               WHEN NOT coalesce(regexp_matches(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d+)?$'), false)
-                OR CAST(regexp_extract(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})', 1) AS INTEGER) > 23
-                OR CAST(regexp_extract(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})', 2) AS INTEGER) > 59
-                OR CAST(regexp_extract(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})', 3) AS INTEGER) > 59
+                OR TRY_CAST(regexp_extract(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})', 1) AS INTEGER) > 23
+                OR TRY_CAST(regexp_extract(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})', 2) AS INTEGER) > 59
+                OR TRY_CAST(regexp_extract(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})', 3) AS INTEGER) > 59
               THEN 'bad_time' END AS reason
   FROM (SELECT DISTINCT * FROM equipment_records)
 )
@@ -522,3 +522,148 @@ INCREMENTAL_ROWS_SQL = COMBINED_ROWS_CTE + """
 SELECT c.* FROM combined c LEFT JOIN processing_marks m USING (line_id)
 WHERE m.last_processed_time IS NULL OR c.timestamp_conveyor >= m.last_processed_time
 """
+
+_NORMALIZED = "WITH " + _EQ_ALL + r""",
+eq_time AS (
+  SELECT seq, line_id,
+         CASE WHEN reason IS NULL THEN CAST(date_field AS TIMESTAMP) + to_seconds(
+              TRY_CAST(regexp_extract(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})', 1) AS INTEGER) * 3600
+            + TRY_CAST(regexp_extract(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})', 2) AS INTEGER) * 60
+            + TRY_CAST(regexp_extract(trim(time_field), '^(\d{1,2}):(\d{1,2}):(\d{1,2})', 3) AS INTEGER)) END AS event_time
+  FROM eq_all
+),
+normalized AS (
+  SELECT DISTINCT 'requests' AS feed, seq, line_id, date_trunc('second', code_timestamp) AS event_time, ingested_at
+  FROM conveyor_requests
+  UNION ALL
+  SELECT DISTINCT 'scans', seq, line_id, date_trunc('second', scanner_timestamp), ingested_at FROM product_scans
+  UNION ALL
+  SELECT DISTINCT 'equipment', e.seq, e.line_id, e.event_time, r.ingested_at
+  FROM eq_time e JOIN (SELECT DISTINCT seq, ingested_at FROM equipment_records) r USING (seq)
+)
+"""
+
+NORMALIZE_TIMESTAMPS_SQL = _NORMALIZED + """
+SELECT feed, seq, line_id, event_time, event_time IS NOT NULL AS is_valid FROM normalized
+"""
+
+INGESTION_LAG_BY_FEED_SQL = _NORMALIZED + """
+SELECT feed, line_id, CAST(event_time AS DATE) AS event_date, count(*) AS rows,
+       CAST(sum(CASE WHEN date_sub('second', event_time, ingested_at) > 3600 THEN 1 ELSE 0 END) AS BIGINT) AS late_rows,
+       max(date_sub('second', event_time, ingested_at)) AS max_lag_seconds
+FROM normalized WHERE event_time IS NOT NULL
+GROUP BY feed, line_id, CAST(event_time AS DATE)
+"""
+
+DUPLICATE_FEED_ROWS_SQL = _NORMALIZED + """,
+raw AS (
+  SELECT 'requests' AS feed, seq FROM conveyor_requests
+  UNION ALL SELECT 'scans', seq FROM product_scans
+  UNION ALL SELECT 'equipment', seq FROM equipment_records
+),
+totals AS (SELECT feed, count(*) AS total_rows, count(DISTINCT seq) AS distinct_seq FROM raw GROUP BY feed),
+shared AS (
+  SELECT feed, sum(n) AS shared_second_rows FROM (
+    SELECT feed, line_id, event_time, count(*) AS n FROM normalized WHERE event_time IS NOT NULL
+    GROUP BY feed, line_id, event_time HAVING count(*) > 1) GROUP BY feed
+)
+SELECT t.feed, t.total_rows, t.distinct_seq, t.total_rows - t.distinct_seq AS replayed_rows,
+       CAST(coalesce(s.shared_second_rows, 0) AS BIGINT) AS shared_second_rows
+FROM totals t LEFT JOIN shared s USING (feed)
+"""
+
+STATUS_VALUE_PROFILE_SQL = (
+    "WITH e AS (SELECT DISTINCT seq, line_id, status_field FROM equipment_records), "
+    "g AS (SELECT status_field AS status_raw, coalesce(isnan(status_field), false) AS is_nan, "
+    "count(*) AS readings, count(DISTINCT line_id) AS lines FROM e "
+    "GROUP BY status_field, coalesce(isnan(status_field), false)), "
+    "d AS (SELECT *, CASE WHEN status_raw IS NULL OR isnan(status_raw) THEN NULL "
+    "ELSE CAST(trunc(status_raw) AS BIGINT) END AS field_24 FROM g) "
+    "SELECT status_raw, is_nan, field_24, " + _DECODE_CURRENT + " AS v24_description, readings, lines FROM d"
+)
+
+TOP_LINES_BY_READINGS_SQL = COMBINED_ROWS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY readings DESC, line_id) AS INTEGER) AS rank, line_id, readings, cycles
+FROM (SELECT line_id, count(*) AS readings, count(DISTINCT timestamp_conveyor) AS cycles FROM combined GROUP BY line_id)
+QUALIFY rank <= 10
+"""
+
+OPEN_CYCLES_SQL = "WITH " + _FEEDS + """
+SELECT w.line_id, w.rq AS timestamp_conveyor, w.wend AS window_end,
+       EXISTS (SELECT 1 FROM first_scan f WHERE f.line_id = w.line_id AND f.rq = w.rq) AS has_scan,
+       (SELECT count(*) FROM eq e WHERE e.line_id = w.line_id AND e.ts > w.rq AND e.ts <= w.wend) AS readings,
+       (SELECT count(*) FROM eq e WHERE e.line_id = w.line_id AND e.ts > w.wend) AS readings_after_tail
+FROM win w WHERE w.is_open
+"""
+
+ORPHAN_READINGS_SQL = "WITH " + _FEEDS + "," + _EQ_ALL + """,
+placed AS (
+  SELECT e.seq, e.line_id, w.rq,
+         EXISTS (SELECT 1 FROM first_scan f WHERE f.line_id = w.line_id AND f.rq = w.rq) AS has_scan,
+         row_number() OVER (PARTITION BY e.line_id, w.rq, e.ts ORDER BY e.seq) AS rn
+  FROM eq e LEFT JOIN win w ON e.line_id = w.line_id AND e.ts > w.rq AND e.ts <= w.wend
+)
+SELECT seq, line_id, 'bad_time' AS reason FROM eq_all WHERE reason IS NOT NULL
+UNION ALL
+SELECT seq, line_id, CASE WHEN rq IS NULL THEN 'outside_windows' WHEN NOT has_scan THEN 'no_scan' ELSE 'same_second' END
+FROM placed WHERE rq IS NULL OR NOT has_scan OR rn > 1
+"""
+
+OPERATOR_STATISTICS_RANGE_SQL = COMBINED_ROWS_CTE + _CYCLES + f"""
+SELECT line_id, operator_code, DATE '2025-09-08' AS start_date, DATE '2025-09-14' AS end_date,
+       count(*) AS total_processes, count(DISTINCT code_timestamp) AS different_products,
+       count(DISTINCT product_code) AS distinct_product_codes,
+       CAST({_hundredths('sum(time_minutes)', 'count(*)')} AS DECIMAL(10,2)) AS average_time_minutes,
+       CAST(max(time_minutes) AS DECIMAL(10,2)) AS max_time_minutes,
+       CAST(min(time_minutes) AS DECIMAL(10,2)) AS min_time_minutes,
+       CAST({_sd('count(*)', 'sum(time_minutes)', 'sum(time_minutes * time_minutes)')} AS DECIMAL(10,2)) AS standard_deviation,
+       CAST({_hundredths('sum(is_complete)', 'count(*)', 10000)} AS DECIMAL(5,2)) AS average_efficiency,
+       CAST({_hundredths('count(*)', '145')} AS DECIMAL(8,2)) AS processes_per_hour
+FROM cyc WHERE operator_code IS NOT NULL AND process_date BETWEEN DATE '2025-09-08' AND DATE '2025-09-14'
+GROUP BY line_id, operator_code
+"""
+
+PHASE_DURATION_PROFILE_SQL = PROCESS_STATISTICS_CTE + "".join([
+    "SELECT line_id, product_code, count(*) AS cycles",
+    *[f", CAST(CASE WHEN count({src}) = 0 THEN NULL ELSE CAST(((2 * CAST(sum({src} * 100) AS BIGINT) + count({src})) "
+      f"// (2 * count({src}))) AS DOUBLE) / 100 END AS DECIMAL(10,2)) AS {out}"
+      for src, out in [
+          ("conveyor_to_code_minutes", "avg_conveyor_to_code"), ("code_to_start_minutes", "avg_code_to_start"),
+          ("time_side_a_minutes", "avg_side_a"), ("auto_flip_time_minutes", "avg_auto_flip"),
+          ("manual_flip_time_minutes", "avg_manual_flip"), ("time_side_b_minutes", "avg_side_b"),
+          ("final_time_minutes", "avg_final"), ("post_production_time_minutes", "avg_post_production")]],
+    " FROM process GROUP BY line_id, product_code",
+])
+
+RECOVER_PROCESSING_MARKS_SQL = COMBINED_ROWS_CTE + """,
+data AS (SELECT line_id, max(timestamp_conveyor) AS data_mark FROM combined GROUP BY line_id)
+SELECT coalesce(m.line_id, d.line_id) AS line_id, m.last_processed_time AS stored_mark, d.data_mark,
+       coalesce(d.data_mark, m.last_processed_time) AS recovered_mark,
+       CASE WHEN d.data_mark IS NOT NULL THEN 'data' ELSE 'stored' END AS source,
+       coalesce(m.last_processed_time IS NOT NULL AND d.data_mark IS NOT NULL AND m.last_processed_time > d.data_mark, false) AS was_ahead
+FROM processing_marks m FULL OUTER JOIN data d USING (line_id)
+"""
+
+STREAM_DEDUP_FEEDS_SQL = _NORMALIZED + "SELECT feed, seq, line_id, event_time, ingested_at FROM normalized"
+
+STREAM_LATE_REQUEST_QUARANTINE_SQL = """
+WITH req AS (
+  SELECT DISTINCT seq, line_id, date_trunc('second', code_timestamp) AS rq, ingested_at FROM conveyor_requests
+)
+SELECT r.seq, r.line_id, r.rq AS timestamp_conveyor, r.ingested_at,
+       coalesce(m.last_processed_time IS NOT NULL AND r.rq < m.last_processed_time AND r.ingested_at > m.updated_at, false) AS is_late
+FROM req r LEFT JOIN processing_marks m USING (line_id)
+"""
+
+STREAM_REQUEST_RATE_SQL = """
+WITH req AS (SELECT DISTINCT seq, line_id, date_trunc('second', code_timestamp) AS rq FROM conveyor_requests)
+SELECT line_id, date_trunc('hour', rq) AS hour_start, count(DISTINCT rq) AS requests, count(*) AS rows
+FROM req GROUP BY line_id, date_trunc('hour', rq)
+"""
+
+STREAM_DECODE_READINGS_SQL = "WITH " + _FEEDS + """
+SELECT seq, line_id, ts AS timestamp_equipment, field_24,
+       """ + _DECODE_CURRENT + """ AS v24_description,
+       """ + _DECODE_HISTORY + """ AS is_completed
+FROM eq
+"""

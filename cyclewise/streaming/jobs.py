@@ -168,8 +168,9 @@ def request_rate(spark: SparkSession, folder: str, sink: str, checkpoint: str,
 
 
 def drain_request_rate(spark: SparkSession, folder: str, sink: str) -> None:
-    """On shutdown, append the windows the watermark has not closed yet (the last ``lateness``
-    of data), computed in batch from the landing folder, so the table covers all input."""
+    """On shutdown, store the windows the watermark has not closed yet (the last ``lateness``
+    of data), computed in batch from the landing folder, beside the stream's sink. The
+    stream's sink only lists files committed by the stream, so they go to their own table."""
     from cyclewise.operators.conform import conform_requests
     from cyclewise.sources.feeds import REQUESTS_SCHEMA
 
@@ -182,7 +183,17 @@ def drain_request_rate(spark: SparkSession, folder: str, sink: str) -> None:
         missing = hourly.join(emitted, ["line_id", "hour_start"], "left_anti")
     except Exception:
         missing = hourly
-    missing.write.mode("append").parquet(sink)
+    missing.write.mode("overwrite").parquet(f"{sink}_drained")
+
+
+def read_request_rate(spark: SparkSession, sink: str) -> DataFrame:
+    """Windows emitted by the stream plus those drained at shutdown."""
+    emitted = spark.read.parquet(sink).select("line_id", "hour_start", "requests", "rows")
+    try:
+        drained = spark.read.parquet(f"{sink}_drained").select("line_id", "hour_start", "requests", "rows")
+    except Exception:
+        return emitted
+    return emitted.unionByName(drained)
 
 
 # --- correlation --------------------------------------------------------------------------

@@ -65,6 +65,17 @@ CASES = [
     (stored.correlate_cycles_incremental, sql.INCREMENTAL_ROWS_SQL),
     (stored.refresh_daily_statistics, sql.DAILY_STATISTICS_SQL),
     (stored.refresh_product_statistics, sql.PRODUCT_STATISTICS_SQL),
+    (stored.refresh_operator_statistics, sql.OPERATOR_STATISTICS_SQL),
+    (stored.recover_processing_marks, sql.RECOVER_PROCESSING_MARKS_SQL),
+    (batch.normalize_timestamps, sql.NORMALIZE_TIMESTAMPS_SQL),
+    (batch.ingestion_lag_by_feed, sql.INGESTION_LAG_BY_FEED_SQL),
+    (batch.duplicate_feed_rows, sql.DUPLICATE_FEED_ROWS_SQL),
+    (batch.status_value_profile, sql.STATUS_VALUE_PROFILE_SQL),
+    (batch.top_lines_by_readings, sql.TOP_LINES_BY_READINGS_SQL),
+    (batch.open_cycles, sql.OPEN_CYCLES_SQL),
+    (batch.orphan_readings, sql.ORPHAN_READINGS_SQL),
+    (batch.operator_statistics_range, sql.OPERATOR_STATISTICS_RANGE_SQL),
+    (batch.phase_duration_profile, sql.PHASE_DURATION_PROFILE_SQL),
 ]
 
 
