@@ -667,3 +667,71 @@ SELECT seq, line_id, ts AS timestamp_equipment, field_24,
        """ + _DECODE_HISTORY + """ AS is_completed
 FROM eq
 """
+
+PRODUCT_STATISTICS_RANGE_SQL = PROCESS_STATISTICS_CTE + f""",
+hp AS (
+  SELECT *, CAST(total_time_minutes * 100 AS BIGINT) AS t, CAST(production_time_minutes * 100 AS BIGINT) AS p
+  FROM process WHERE process_date BETWEEN DATE '2025-09-08' AND DATE '2025-09-14'
+)
+SELECT line_id, product_code, code_description, DATE '2025-09-08' AS start_date, DATE '2025-09-14' AS end_date,
+       count(*) AS total_processes,
+       CAST(CAST(((2 * CAST(sum(t) AS BIGINT) + count(*)) // (2 * count(*))) AS DOUBLE) / 100 AS DECIMAL(10,2)) AS average_total_time_minutes,
+       CAST(CAST(((2 * CAST(sum(p) AS BIGINT) + count(*)) // (2 * count(*))) AS DOUBLE) / 100 AS DECIMAL(10,2)) AS average_production_time_minutes,
+       CAST(max(t) / 100 AS DECIMAL(10,2)) AS max_total_time_minutes,
+       CAST(min(t) / 100 AS DECIMAL(10,2)) AS min_total_time_minutes,
+       CAST(floor(sqrt(CAST(count(*) AS DOUBLE) * sum(t * t) - CAST(sum(t) AS DOUBLE) * sum(t)) / count(*) + 0.5) / 100 AS DECIMAL(10,2)) AS standard_deviation,
+       CAST({_hundredths("sum(CASE WHEN time_side_a_minutes > 0 AND time_side_b_minutes > 0 THEN 1 ELSE 0 END)", "count(*)", 10000)} AS DECIMAL(5,2)) AS average_efficiency,
+       CAST(CASE WHEN sum(t) = 0 THEN 0 ELSE
+            CAST(((2 * 100 * 6000 * count(*) + CAST(sum(t) AS BIGINT)) // (2 * CAST(sum(t) AS BIGINT))) AS DOUBLE) / 100 END
+            AS DECIMAL(8,2)) AS products_per_hour
+FROM hp GROUP BY line_id, product_code, code_description
+"""
+
+DAILY_STATISTICS_WITH_EMPTY_DAYS_SQL = (
+    "WITH daily AS (" + DAILY_STATISTICS_SQL + """),
+spine AS (
+  SELECT l.line_id, CAST(d AS DATE) AS date
+  FROM (SELECT DISTINCT line_id FROM conveyor_requests) l,
+       range(DATE '2025-09-01', DATE '2025-10-03', INTERVAL 1 DAY) AS r(d)
+)
+SELECT s.line_id, s.date,
+       coalesce(total_processes, 0) AS total_processes, coalesce(completed_processes, 0) AS completed_processes,
+       coalesce(incomplete_processes, 0) AS incomplete_processes,
+       coalesce(average_time_minutes, 0) AS average_time_minutes, coalesce(max_time_minutes, 0) AS max_time_minutes,
+       coalesce(min_time_minutes, 0) AS min_time_minutes, coalesce(standard_deviation, 0) AS standard_deviation,
+       coalesce(average_efficiency, 0) AS average_efficiency,
+       coalesce(average_wait_time_seconds, 0) AS average_wait_time_seconds,
+       coalesce(max_wait_time_seconds, 0) AS max_wait_time_seconds,
+       coalesce(min_wait_time_seconds, 0) AS min_wait_time_seconds
+FROM spine s LEFT JOIN daily USING (line_id, date)
+"""
+)
+
+CATCH_UP_FROM_MARKS_SQL = COMBINED_ROWS_CTE + """,
+lines AS (SELECT line_id FROM conveyor_requests UNION SELECT line_id FROM processing_marks)
+SELECT l.line_id, m.last_processed_time AS start_mark,
+       coalesce((SELECT max(f.rq) FROM first_scan f WHERE f.line_id = l.line_id
+                 AND (m.last_processed_time IS NULL OR f.rq >= m.last_processed_time)), m.last_processed_time) AS final_mark,
+       (SELECT count(*) FROM combined c WHERE c.line_id = l.line_id
+          AND (m.last_processed_time IS NULL OR c.timestamp_conveyor >= m.last_processed_time)) AS combined_rows
+FROM lines l LEFT JOIN processing_marks m USING (line_id)
+"""
+
+REFRESH_PROCESS_STATISTICS_SQL = PROCESS_STATISTICS_CTE + """,
+keyed AS (
+  SELECT *, CASE WHEN product_code IS NULL THEN timestamp_conveyor END AS cycle_key FROM process
+),
+ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY line_id, product_code, process_date, start_time, cycle_key ORDER BY timestamp_conveyor) AS first_rank,
+         row_number() OVER (PARTITION BY line_id, product_code, process_date, start_time, cycle_key ORDER BY timestamp_conveyor DESC) AS last_rank
+  FROM keyed
+)
+SELECT l.line_id, l.product_code, l.process_date, l.start_time, l.timestamp_conveyor, f.code_timestamp,
+       l.code_description, f.operator_code, f.order_id, l.equipment_records_count, l.total_time_minutes,
+       l.production_time_minutes, l.wait_time_minutes, l.is_incomplete, l.is_discarded
+FROM ranked l JOIN ranked f
+  ON l.line_id = f.line_id AND l.product_code IS NOT DISTINCT FROM f.product_code AND l.process_date = f.process_date
+ AND l.start_time = f.start_time AND l.cycle_key IS NOT DISTINCT FROM f.cycle_key
+WHERE l.last_rank = 1 AND f.first_rank = 1
+"""

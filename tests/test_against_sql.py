@@ -76,6 +76,10 @@ CASES = [
     (batch.orphan_readings, sql.ORPHAN_READINGS_SQL),
     (batch.operator_statistics_range, sql.OPERATOR_STATISTICS_RANGE_SQL),
     (batch.phase_duration_profile, sql.PHASE_DURATION_PROFILE_SQL),
+    (batch.product_statistics_range, sql.PRODUCT_STATISTICS_RANGE_SQL),
+    (batch.daily_statistics_with_empty_days, sql.DAILY_STATISTICS_WITH_EMPTY_DAYS_SQL),
+    (stored.refresh_process_statistics, sql.REFRESH_PROCESS_STATISTICS_SQL),
+    (stored.catch_up_from_marks, sql.CATCH_UP_FROM_MARKS_SQL),
 ]
 
 
