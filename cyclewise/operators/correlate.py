@@ -8,7 +8,7 @@ Plan, per line and time bucket (see ``intervals``):
 4. readings assigned to those windows in one sorted pass that also keeps, per line and second,
    the reading with the smallest seq.
 
-Readings are shuffled once, by (line_id, bucket). Nothing is collected to the driver.
+Readings are shuffled once, by (line_id, bucket). Nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations

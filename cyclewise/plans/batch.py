@@ -2,7 +2,7 @@
 
 ``tables_dir`` holds the raw feeds, the catalog and the processing marks as
 ``<name>.parquet`` (see ``sources.feeds``). Each job builds one lazy plan from the shared
-building blocks in ``Correlation``; nothing is collected to the driver.
+building blocks in ``Correlation``; nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations
