@@ -37,7 +37,7 @@ def correlate_batch(store: Store, feeds: Feeds, config: CycleConfig = DEFAULT) -
         F.max("timestamp_conveyor").alias("last_processed_time"),
         F.localtimestamp().alias("updated_at"),
     )
-    store.write_marks(marks)
+    store.write_marks(marks, reads_marks=False)
 
 
 def _stored_rows(store: Store, table: str, columns: list[str]) -> DataFrame:

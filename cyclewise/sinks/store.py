@@ -160,6 +160,11 @@ class Store:
 
     # --- marks ------------------------------------------------------------------------
 
-    def write_marks(self, marks: DataFrame) -> None:
-        """Replace the mark table (line_id, last_processed_time, updated_at)."""
-        self._materialize(marks).write.mode("overwrite").parquet(self.path(MARKS))
+    def write_marks(self, marks: DataFrame, reads_marks: bool = True) -> None:
+        """Replace the mark table (line_id, last_processed_time, updated_at).
+
+        When the new marks are computed from the stored marks (``reads_marks``), the lineage is
+        cut first so the overwrite does not replace files the plan still reads.
+        """
+        out = self._materialize(marks) if reads_marks else marks
+        out.write.mode("overwrite").parquet(self.path(MARKS))
