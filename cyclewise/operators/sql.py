@@ -735,3 +735,22 @@ FROM ranked l JOIN ranked f
  AND l.start_time = f.start_time AND l.cycle_key IS NOT DISTINCT FROM f.cycle_key
 WHERE l.last_rank = 1 AND f.first_rank = 1
 """
+
+REFRESH_ANALYTICS_FOR_DATES_SQL = (
+    "WITH touched AS (" + TOUCHED_DATES_SQL + "), "
+    "daily AS (" + DAILY_STATISTICS_SQL + "), "
+    "operator AS (" + OPERATOR_STATISTICS_SQL + "), "
+    "process AS (" + REFRESH_PROCESS_STATISTICS_SQL + "), "
+    "product AS (" + PRODUCT_STATISTICS_SQL + "), "
+    """counts AS (
+  SELECT 'daily' AS table_name, line_id, date AS process_date, count(*) AS rows FROM daily GROUP BY ALL
+  UNION ALL SELECT 'operator', line_id, start_date, count(*) FROM operator GROUP BY ALL
+  UNION ALL SELECT 'process', line_id, process_date, count(*) FROM process GROUP BY ALL
+  UNION ALL SELECT 'product', line_id, start_date, count(*) FROM product GROUP BY ALL
+)
+SELECT n.table_name, t.line_id, t.process_date, coalesce(c.rows, 0) AS rows
+FROM touched t
+CROSS JOIN (VALUES ('daily'), ('operator'), ('process'), ('product')) AS n(table_name)
+LEFT JOIN counts c ON c.table_name = n.table_name AND c.line_id = t.line_id AND c.process_date = t.process_date
+"""
+)

@@ -80,6 +80,7 @@ CASES = [
     (batch.daily_statistics_with_empty_days, sql.DAILY_STATISTICS_WITH_EMPTY_DAYS_SQL),
     (stored.refresh_process_statistics, sql.REFRESH_PROCESS_STATISTICS_SQL),
     (stored.catch_up_from_marks, sql.CATCH_UP_FROM_MARKS_SQL),
+    (stored.refresh_analytics_for_dates, sql.REFRESH_ANALYTICS_FOR_DATES_SQL),
 ]
 
 
