@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewise.config import DEFAULT, CycleConfig
@@ -174,6 +174,3 @@ def assign_to_windows(
         "_first_copy",
     )
 
-
-def window_end_col(config: CycleConfig = DEFAULT) -> Column:
-    return F.col("timestamp_conveyor") + F.make_dt_interval(mins=F.lit(config.tail_minutes))

@@ -42,7 +42,7 @@ def _time_columns() -> list[Column]:
     ]
 
 
-def _daily_block(summary: DataFrame, keys: list[str], extra: list[Column] = ()) -> DataFrame:
+def _daily_block(summary: DataFrame, keys: list[str], extra: list[Column] = ()) -> tuple[DataFrame, list[Column]]:
     w = F.col("wait_seconds")
     agg = summary.groupBy(*keys).agg(
         *_time_aggs(),

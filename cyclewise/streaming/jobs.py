@@ -202,10 +202,11 @@ RAW = {REQUESTS: "raw_requests", SCANS: "raw_scans", EQUIPMENT: "raw_equipment"}
 PROGRESS = "stream_progress"
 
 
+# Event-date column of each raw feed (built when used: columns need an active session).
 EVENT_DATE = {
-    REQUESTS: F.to_date("code_timestamp"),
-    SCANS: F.to_date("scanner_timestamp"),
-    EQUIPMENT: F.col("date_field"),
+    REQUESTS: lambda: F.to_date("code_timestamp"),
+    SCANS: lambda: F.to_date("scanner_timestamp"),
+    EQUIPMENT: lambda: F.col("date_field"),
 }
 
 
@@ -287,7 +288,7 @@ def correlate_stream(spark: SparkSession, folders: dict[str, str], catalog: Data
 
     def write(batch: DataFrame, batch_id: int) -> None:
         for table, cols in columns.items():
-            rows = batch.where(F.col("feed") == names[table]).select(*cols, EVENT_DATE[table].alias("event_date"))
+            rows = batch.where(F.col("feed") == names[table]).select(*cols, EVENT_DATE[table]().alias("event_date"))
             rows.write.mode("overwrite").partitionBy("event_date").parquet(f"{store.path(RAW[table])}/batch={batch_id}")
         seen = batch.agg(F.max("event_time").alias("t"))
         progress = store.read(PROGRESS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cyclewise.operators.correlate import COMBINED_COLUMNS
 from cyclewise.plans import incremental, stored
 from cyclewise.plans.batch import Correlation
-from cyclewise.sinks.store import COMBINED, DAILY, MARKS, PROCESS, new_store
+from cyclewise.sinks.store import COMBINED, DAILY, PROCESS, new_store
 from cyclewise.sources.feeds import MARKS_SCHEMA, Feeds, load_feeds
 
 from conftest import sf_dir

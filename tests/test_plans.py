@@ -3,7 +3,6 @@
 import inspect
 
 import pytest
-from pyspark.sql import functions as F
 
 from cyclewise.config import CycleConfig
 from cyclewise.operators.correlate import COMBINED_COLUMNS
