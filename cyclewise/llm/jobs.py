@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cyclewise.llm.packing import document_pieces, pack_pieces
 from cyclewise.llm.pieces import decode_pieces, encode_pieces
 from cyclewise.llm.planes import read_token_ids, write_token_ids
+from cyclewise.llm.repeats import remove_repeats
 from cyclewise.llm.simhash import simhash_groups
 from cyclewise.llm.tokens import default_tokenizer
 from cyclewise.sinks.store import checkpoint_root
@@ -51,3 +52,9 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document once passages of 200 bytes that recur anywhere are removed."""
+    rest = remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"), length=200)
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
