@@ -9,7 +9,8 @@ A suffix needs no row of its own. Positions in a row whose ``length`` bytes cont
 representative piece (the least of all pieces inside, by identifier) form one range, and a passage
 that occurs twice has the same representatives in both places. So ranges are bucketed first by
 representative: a single member settles all its positions as unique. Ranges that agree in full are
-settled as repeated. Only where a bucket holds ranges that differ are single positions compared.
+settled as repeated. Where a bucket holds ranges that differ, they are cut into smaller ranges with
+longer pieces in common, and in the end into single positions.
 """
 
 from __future__ import annotations
@@ -28,17 +29,19 @@ from cyclewise.llm.scratch import materialise
 from cyclewise.llm.words import gather
 
 PIECE = 32  # bytes that form the first buckets
-# Bytes handled at once. Positions need 20 bits beside the identifiers they are ranked by.
-BUFFER = 2**20
+BLOCK = 8  # positions of the smaller ranges
+BUFFER = 2**16  # bytes handled at once, so that all arrays stay in the processor's cache
 ODD = np.uint64(0x9E3779B97F4A7C15)
-RANGE_BITS = 12  # a range's position and size share one number
+# A range's first position, its distance to the common piece, and its size share one number.
+BITS = 12
+LOW = 2**BITS - 1
 
 
 @cache
 def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Powers of an odd base, those of its inverse, and a random value for each byte."""
     base = 0xD1342543DE82EF95
-    up, down = (np.multiply.accumulate(np.full(BUFFER, b, np.uint64)) for b in (base, pow(base, -1, 2**64)))
+    up, down = (np.multiply.accumulate(np.full(2 * BUFFER, b, np.uint64)) for b in (base, pow(base, -1, 2**64)))
     values = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64)
     return up, down, values
 
@@ -111,37 +114,78 @@ def _ranges(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
             begin = np.flatnonzero(new)
             sizes = np.diff(np.append(begin, len(inside)))
             begin, piece = inside[begin], at[begin]
-            # The first and the last passage of a range overlap, so together they are its text.
-            whole = _mix(ids[begin] * ODD + ids[begin + sizes - 1])
-            whole = _mix(whole + ((piece - begin) << RANGE_BITS | sizes).astype(np.uint64))
             part = np.searchsorted(parts[:, 2], begin, "right") - 1
-            place = (begin - parts[part, 2] + parts[part, 1]) << RANGE_BITS | sizes
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(parts[part, 0]), pa.array(place), pa.array(first[piece].view(np.int64)), pa.array(whole.view(np.int64))],
-                ["key", "place", "bucket", "whole"],
+            start = begin - parts[part, 2] + parts[part, 1]
+            yield _rows(
+                key=parts[part, 0], place=_place(start, piece - begin, sizes), bucket=first[piece],
+                whole=_whole(ids, begin, piece - begin, sizes),
             )
 
 
-def _positions(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Identifiers of single passages in the listed ranges of each text."""
+def _place(start: np.ndarray, distance: np.ndarray, size: np.ndarray) -> np.ndarray:
+    return (start << BITS | distance) << BITS | size
+
+
+def _whole(ids: np.ndarray, begin: np.ndarray, distance: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Identifiers of all a range covers: its first and its last passage overlap."""
+    ends = _mix(ids[begin] * ODD + ids[begin + size - 1])
+    return _mix(ends + (distance << BITS | size).astype(np.uint64))
+
+
+def _rows(**columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict(
+        {k: pa.array(v.view(np.int64) if v.dtype == np.uint64 else v) for k, v in columns.items()}
+    )
+
+
+def _cut_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The text of each listed range."""
     for batch in batches:
-        texts, lists = batch["text"].to_pylist(), batch["ranges"].to_pylist()
-        for n, key in enumerate(batch["key"].to_pylist()):
-            places = np.array([r["place"] for r in lists[n]], np.int64)
-            shared = np.array([r["shared"] for r in lists[n]], bool)
-            starts, sizes = places >> RANGE_BITS, places & (2**RANGE_BITS - 1)
-            # Ranges that follow each other are read as one stretch of text.
-            order = np.argsort(starts)
-            starts, sizes, shared = starts[order], sizes[order], shared[order]
-            cut = np.flatnonzero((starts[1:] > starts[:-1] + sizes[:-1] + length) | (np.diff(starts // (BUFFER // 2)) > 0)) + 1
-            for s, z, f in zip(np.split(starts, cut), np.split(sizes, cut), np.split(shared, cut)):
-                data = np.frombuffer(texts[n], np.uint8)[s[0] : s[-1] + z[-1] + length - 1]
-                ids = bucket_ids(data, length)[1]
-                at = gather(s, z)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), key, np.int64)), pa.array(at), pa.array(ids[at - s[0]].view(np.int64)), pa.array(np.repeat(f, z))],
-                    ["key", "at", "passage", "shared"],
-                )
+        for key, text, ranges in zip(*(batch[c].to_pylist() for c in ("key", "text", "ranges"))):
+            parts = [text[(p := r["place"]) >> 2 * BITS :][: (p & LOW) + length - 1] for r in ranges]
+            yield pa.RecordBatch.from_pydict({
+                "key": pa.array([key] * len(ranges), pa.int64()), "place": pa.array([r["place"] for r in ranges], pa.int64()),
+                "shared": pa.array([r["shared"] for r in ranges], pa.bool_()), "text": pa.array(parts, pa.binary()),
+            })
+
+
+def _smaller(batches: Iterator[pa.RecordBatch], length: int, block: int) -> Iterator[pa.RecordBatch]:
+    """Cut ranges into blocks of positions, counted from the common piece, with the identifier of
+    the longest text that all positions of a full block have in common."""
+    for batch in batches:
+        places = batch["place"].to_numpy()
+        starts, distances, sizes = places >> 2 * BITS, places >> BITS & LOW, places & LOW
+        texts = batch["text"].to_pylist()
+        room = sizes + length - 1
+        for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(np.cumsum(room) // BUFFER)) + 1):
+            if not len(rows):
+                continue
+            data = np.frombuffer(b"".join([texts[k] for k in rows]), np.uint8)
+            common, ids = bucket_ids(data, length - block + 1)[1], bucket_ids(data, length)[1]
+            origin = np.cumsum(room[rows]) - room[rows]
+            at = gather(origin, sizes[rows])
+            owner = np.repeat(np.arange(len(rows)), sizes[rows])
+            distance = distances[rows][owner] - (at - origin[owner])
+            number = distance // block
+            begin = np.flatnonzero(np.concatenate([[True], (np.diff(owner) > 0) | (np.diff(number) != 0)]))
+            size = np.diff(np.append(begin, len(at)))
+            at, owner, distance, number = at[begin], owner[begin], distance[begin], number[begin]
+            last = at + distance - number * block  # where the last position of a full block would lie
+            row = rows[owner]
+            yield _rows(
+                key=batch["key"].to_numpy()[row], part=places[row],
+                place=_place(starts[row] + at - origin[owner], distance, size),
+                bucket=_mix(common[last] + number.astype(np.uint64)), whole=_whole(ids, at, distance, size),
+                shared=batch["shared"].to_numpy(zero_copy_only=False)[row],
+            )
+
+
+def _crowded(ranges: DataFrame) -> DataFrame:
+    """Ranges whose bucket has other members; ``mixed`` tells whether their texts differ."""
+    buckets = ranges.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")
+    )
+    return ranges.join(buckets.where("n > 1").drop("n"), "bucket")
 
 
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
@@ -151,40 +195,42 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     and ``place``, which holds the first position and the number of positions.
     """
     ranges = texts.mapInArrow(lambda b: _ranges(b, length), "key long, place long, bucket long, whole long")
-    crowded = (
-        ranges.groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
-        .where("n > 1")
-        .drop("n")
-    )
-    open_ranges = materialise(ranges.join(crowded, "bucket"), "ranges")
-    settled = open_ranges.where("not mixed").select("key", "place")
+    crowded = materialise(_crowded(ranges), "ranges")
+    settled = crowded.where("not mixed").select("key", "place")
 
-    mixed = open_ranges.where("mixed")
+    mixed = crowded.where("mixed")
     variants = mixed.groupBy("bucket", "whole").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "place")).alias("one")
+        F.count(F.lit(1)).alias("n"), F.first("key").alias("key"), F.first("place").alias("place")
     )
     shared = mixed.join(variants.where("n > 1").select("bucket", "whole"), ["bucket", "whole"]).select("key", "place")
 
-    # One member stands for all ranges with the same text.
-    members = variants.select("one.key", F.struct("one.place", (F.col("n") > 1).alias("shared")).alias("range"))
-    compared = members.groupBy("key").agg(F.collect_list("range").alias("ranges")).join(texts, "key")
-    passages = materialise(
-        compared.select("key", "text", "ranges").mapInArrow(
-            lambda b: _positions(b, length), "key long, at long, passage long, shared boolean"
+    # One member stands for all ranges with the same text; shared ones are there to be compared with.
+    members = variants.groupBy("key").agg(F.collect_list(F.struct("place", (F.col("n") > 1).alias("shared"))).alias("ranges"))
+    snippets = materialise(
+        members.join(texts, "key").select("key", "text", "ranges").mapInArrow(
+            lambda b: _cut_out(b, length), "key long, place long, shared boolean, text binary"
         ),
-        "passages",
-    )
-    place = F.struct("key", "at")
-    repeated = (
-        passages.groupBy("passage")
-        .agg((F.max("shared") | (F.min(place) != F.max(place))).alias("twice"))
-        .where("twice")
+        "snippets",
     )
-    single = passages.where("not shared").join(repeated, "passage").select(
-        "key", F.shiftleft("at", RANGE_BITS).bitwiseOR(1).alias("place")
+    schema = "key long, part long, place long, bucket long, whole long, shared boolean"
+    blocks = materialise(_crowded(snippets.mapInArrow(lambda b: _smaller(b, length, BLOCK), schema)), "blocks")
+    alike = blocks.where("not mixed and not shared").select("key", "place")
+
+    parts = blocks.where("mixed").select("key", F.col("part").alias("place"), F.col("place").alias("block"))
+    pieces = parts.join(snippets, ["key", "place"]).select(
+        "key", F.col("block").alias("place"), "shared",
+        F.substring(
+            "text", (F.shiftright("block", 2 * BITS) - F.shiftright("place", 2 * BITS) + 1).cast("int"),
+            (F.col("block").bitwiseAND(LOW) + length - 1).cast("int"),
+        ).alias("text"),
     )
-    return settled.unionByName(shared).unionByName(single)
+    single = materialise(pieces.mapInArrow(lambda b: _smaller(b, length, 1), schema), "positions")
+    where = F.xxhash64("key", F.shiftright("place", 2 * BITS))
+    twice = single.groupBy("whole").agg(
+        F.min(where).alias("a"), F.max(where).alias("b"), F.max("shared").alias("s")
+    ).where("s or a != b")
+    found = single.where("not shared").join(twice.select("whole"), "whole").select("key", "place")
+    return settled.unionByName(shared).unionByName(alike).unionByName(found)
 
 
 def _cut(text: bytes, places: list[int] | None, length: int) -> tuple[int, bytes]:
@@ -192,8 +238,8 @@ def _cut(text: bytes, places: list[int] | None, length: int) -> tuple[int, bytes
     if not places:
         return 0, text
     places = np.sort(np.array(places, np.int64))
-    starts = places >> RANGE_BITS
-    ends = np.maximum.accumulate(starts + (places & (2**RANGE_BITS - 1)) + length - 1)
+    starts = places >> 2 * BITS
+    ends = np.maximum.accumulate(starts + (places & LOW) + length - 1)
     first = np.flatnonzero(np.concatenate([[True], starts[1:] > ends[:-1]]))
     starts, ends = starts[first], ends[np.append(first[1:] - 1, len(ends) - 1)]
     edges = zip([0, *ends.tolist()], [*starts.tolist(), len(text)])
@@ -209,8 +255,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, text_col: str = "text") -
     already called so are replaced. A null text counts as empty, texts shorter than ``length``
     stay whole, and of equal longer texts nothing is left.
     """
-    if not PIECE < length < PIECE + 2**RANGE_BITS:
-        raise ValueError(f"length must lie between {PIECE} and {PIECE + 2**RANGE_BITS}")
+    if not PIECE + BLOCK <= length <= LOW:
+        raise ValueError(f"length must lie between {PIECE + BLOCK} and {LOW}")
     others = docs.drop(text_col, "n_bytes", "n_removed", "n_spans", "kept")
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     keyed = docs.select(
