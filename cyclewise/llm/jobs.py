@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cyclewise.llm.credentials import KINDS, find_credentials, written_spans
 from cyclewise.llm.packing import document_pieces, pack_pieces
 from cyclewise.llm.pieces import decode_pieces, encode_pieces
 from cyclewise.llm.planes import read_token_ids, write_token_ids
+from cyclewise.llm.pseudonyms import pseudonymise
 from cyclewise.llm.repeats import remove_repeats
 from cyclewise.llm.simhash import simhash_groups
 from cyclewise.llm.tokens import default_tokenizer
@@ -58,3 +60,28 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of each document once passages of 200 bytes that recur anywhere are removed."""
     rest = remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"), length=200)
     return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms.
+
+    The key is read from ``spark.cyclewise.pseudonym.key``; keep it secret and unchanged for as
+    long as pseudonyms must stay linked.
+    """
+    key = spark.conf.get("spark.cyclewise.pseudonym.key", "cyclewise")
+    return pseudonymise(_table(spark, tables_dir, "documents"), key)
+
+
+def document_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts by known form, and where all of them lie."""
+    found = find_credentials(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    known = F.filter("spans", lambda s: s["kind"] != KINDS.index("random"))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    counts = [number(kind) for kind in KINDS]
+    return found.select(
+        "doc_id", *counts[:3], F.sha2(written_spans(known), 256).alias("base_sha256"),
+        written_spans(F.col("spans")).alias("spans"), counts[3],
+    )
