@@ -15,6 +15,7 @@ from cyclewise.llm.pseudonyms import pseudonymise
 from cyclewise.llm.repeats import remove_repeats
 from cyclewise.llm.simhash import simhash_groups
 from cyclewise.llm.tokens import default_tokenizer
+from cyclewise.llm.vectors import near_duplicate_vectors, top_products, usable
 from cyclewise.sinks.store import checkpoint_root
 
 
@@ -85,3 +86,18 @@ def document_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *counts[:3], F.sha2(written_spans(known), 256).alias("base_sha256"),
         written_spans(F.col("spans")).alias("spans"), counts[3],
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of the same label with a cosine of 0.98 or more."""
+    return near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), min_cosine=0.98)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest integer inner products of every hundredth embedding with all others."""
+    rows = _table(spark, tables_dir, "embeddings").where(usable(F.col("embedding")))
+    whole = rows.select(
+        F.col("vec_id").cast("long").alias("id"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"),
+    )
+    return top_products(whole.where("id % 100 = 0"), whole, k=10).withColumnRenamed("id", "vec_id")
