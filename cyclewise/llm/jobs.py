@@ -12,12 +12,17 @@ from cyclewise.llm.packing import document_pieces, pack_pieces
 from cyclewise.llm.pieces import decode_pieces, encode_pieces
 from cyclewise.llm.planes import read_token_ids, write_token_ids
 from cyclewise.llm.pseudonyms import pseudonymise
+from cyclewise.llm.quality import is_good, score_quality, train_quality
 from cyclewise.llm.repeats import remove_repeats
 from cyclewise.llm.simhash import simhash_groups
 from cyclewise.llm.tokens import default_tokenizer
 from cyclewise.llm.vectors import near_duplicate_vectors, top_products, usable
 from cyclewise.sinks.store import checkpoint_root
 
+METADATA_COLUMNS = ["lang", "source", "n_chars"]
+# The setting that holds the key of pseudonyms.
+PSEUDONYM_KEY = "spark.cyclewise.pseudonym.key"
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -69,7 +74,7 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     The key is read from ``spark.cyclewise.pseudonym.key``; keep it secret and unchanged for as
     long as pseudonyms must stay linked.
     """
-    key = spark.conf.get("spark.cyclewise.pseudonym.key", "cyclewise")
+    key = spark.conf.get(PSEUDONYM_KEY, "cyclewise")
     return pseudonymise(_table(spark, tables_dir, "documents"), key)
 
 
@@ -101,3 +106,11 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"),
     )
     return top_products(whole.where("id % 100 = 0"), whole, k=10).withColumnRenamed("id", "vec_id")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of being good, and whether to keep it."""
+    docs, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    model = train_quality(docs, labels, METADATA_COLUMNS)
+    scored = score_quality(docs, model, METADATA_COLUMNS)
+    return scored.select("doc_id", "quality", is_good(F.col("quality")).alias("kept"))
