@@ -27,7 +27,7 @@ class WordCodec:
         self,
         split: Callable[[str], list[str]],
         encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-        keep: int = 600_000,
+        keep: int = 200_000,
     ):
         self._split, self._encode, self._keep = split, encode, keep
         self._forget()
@@ -62,7 +62,7 @@ class WordCodec:
         return self._ids[gather(self._starts[at], lengths)], counts
 
 
-def slices(texts: list[str], characters: int = 2_000_000) -> Iterator[tuple[int, int]]:
+def slices(texts: list[str], characters: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Cut a list into runs of about so many characters; a longer text is a run of its own."""
     start = size = 0
     for k, text in enumerate(texts):
