@@ -120,7 +120,7 @@ def _levels(tested: DataFrame, false_share: float) -> dict[int, float]:
     """For each group the least p-value at which its strings count as random.
 
     Random strings are as frequent in any stretch of p-values as in the upper half; what exceeds
-    that is ordinary. Groups are encodings times length classes, so the table has a fixed size.
+    that is ordinary. Nothing below the first level counts. Groups are encodings times length classes, so the table has a fixed size.
     """
     level = F.least(F.floor(F.col("p") * LEVELS), F.lit(LEVELS - 1)).alias("level")
     counts = tested.select("group", level).groupBy("group", "level").agg(F.count(F.lit(1)).alias("n"))
@@ -129,7 +129,7 @@ def _levels(tested: DataFrame, false_share: float) -> dict[int, float]:
     above = F.sum("n").over(group.orderBy(F.desc("level")))
     random = 2 * (upper + 1) * (1 - F.col("level") / LEVELS)
     found = counts.select("group", "level", ((above - random) <= false_share * above).alias("fine"))
-    rows = found.where("fine").groupBy("group").agg(F.min("level").alias("level")).collect()
+    rows = found.where("fine and level > 0").groupBy("group").agg(F.min("level").alias("level")).collect()
     return {r["group"]: r["level"] / LEVELS for r in rows}
 
 
