@@ -14,7 +14,8 @@ def _col(c: Column | str) -> Column:
 
 def to_second(ts: Column | str) -> Column:
     """Truncate a timestamp to the whole second (the fraction is dropped, never rounded)."""
-    return F.date_trunc("second", _col(ts)).cast("timestamp_ntz")
+    zoneless = _col(ts).cast("timestamp_ntz")
+    return zoneless - F.make_dt_interval(secs=F.date_part(F.lit("SECOND"), zoneless) % 1)
 
 
 def epoch_seconds(ts: Column | str) -> Column:
@@ -60,7 +61,7 @@ def with_event_time(df: DataFrame, date_col: str, time_col: str, ts_out: str, re
         "_s_text": F.substring_index("_sec_field", ".", 1),
         "_dot": F.instr(F.col("_sec_field"), "."),
     })
-    fraction = F.substring(F.col("_sec_field"), F.col("_dot") + 1, 1 << 20)
+    fraction = F.substring(F.col("_sec_field"), F.col("_dot") + 1, F.length("_sec_field"))
     shaped = (
         (F.col("_colons") == 2)
         & _digits(F.col("_h_text"), 2) & _digits(F.col("_m_text"), 2) & _digits(F.col("_s_text"), 2)

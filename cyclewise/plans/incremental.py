@@ -22,6 +22,9 @@ from cyclewise.operators.intervals import cycle_windows
 from cyclewise.sinks.store import COMBINED, MARKS, Store
 from cyclewise.sources.feeds import Feeds
 
+# Start point of a line without any backlog: later than all data.
+DONE = "TIMESTAMP_NTZ '9999-12-31 00:00:00'"
+
 
 def line_marks(marks: DataFrame) -> DataFrame:
     """line_id, mark: the stored mark per line (null when the stored value is null)."""
@@ -164,7 +167,7 @@ def touched_dates(rows: DataFrame) -> DataFrame:
 
 
 def round_limits(feeds: Feeds, marks: DataFrame, per_round: int, config: CycleConfig = DEFAULT) -> DataFrame:
-    """line_id, limit: the ``per_round``-th distinct request at or after each line's mark.
+    """line_id, limit: the ``per_round``-th distinct request after each line's mark.
 
     Lines with fewer pending requests get no limit (their whole backlog fits the round).
     The rank is found without one window over a whole line: requests are counted per time
@@ -175,7 +178,9 @@ def round_limits(feeds: Feeds, marks: DataFrame, per_round: int, config: CycleCo
 
     from cyclewise.functions.timefmt import time_bucket
 
-    pending = requests_since(conform.request_events(feeds.requests), marks).withColumn(
+    pending = requests_since(conform.request_events(feeds.requests), marks).where(
+        F.col("mark").isNull() | (F.col("timestamp_conveyor") > F.col("mark"))
+    ).withColumn(
         "_b", time_bucket("timestamp_conveyor", config.bucket_seconds)
     )
     counts = pending.groupBy("line_id", "_b").agg(F.count(F.lit(1)).alias("_n"))
@@ -193,29 +198,28 @@ def round_limits(feeds: Feeds, marks: DataFrame, per_round: int, config: CycleCo
     )
 
 
-def catch_up(store: Store, feeds: Feeds, per_round: int = 500, config: CycleConfig = DEFAULT,
-             max_rounds: int = 100_000) -> int:
-    """Process each line's backlog from its mark in rounds of at most ``per_round`` requests.
+def catch_up(store: Store, feeds: Feeds, per_round: int = 500, config: CycleConfig = DEFAULT) -> int:
+    """Process each line's backlog from its mark in rounds of ``per_round`` new requests.
 
     Each round stores its rows before it moves the marks, so a stop between rounds resumes
     from the stored marks. A round's last window still ends at the true next request, so no
-    round leaves a cycle cut short. Rounds stop when no line has requests beyond the round.
-    Returns the number of rounds run.
+    round leaves a cycle cut short. Every round goes past the one before, and a line whose
+    backlog is done takes no part in later rounds. Returns the number of rounds run.
     """
+    if per_round < 1:
+        raise ValueError("per_round must be at least 1")
     marks = store.read(MARKS)
     cursor = line_marks(feeds.marks if marks is None else marks)
+    lines = conform.request_events(feeds.requests).select("line_id").distinct()
     rounds = 0
-    while rounds < max_rounds:
+    while True:
         rounds += 1
         limits = store._materialize(round_limits(feeds, cursor.withColumnRenamed("mark", "last_processed_time"),
                                                  per_round, config))
         run_incremental(store, feeds, config, start=cursor, request_limit=limits)
-        if limits.limit(1).count() == 0:
-            break
+        if limits.isEmpty():
+            return rounds
         # The next round starts at this round's last request, whose window is rebuilt.
         cursor = store._materialize(
-            cursor.join(limits, "line_id", "full_outer").select(
-                "line_id", F.coalesce("limit", "mark").alias("mark")
-            )
+            lines.join(limits, "line_id", "left").select("line_id", F.coalesce("limit", F.expr(DONE)).alias("mark"))
         )
-    return rounds

@@ -10,6 +10,7 @@ the data they describe.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -17,6 +18,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 COMBINED = "combined"
 MARKS = "marks"
@@ -25,6 +27,9 @@ DAILY = "daily"
 OPERATOR = "operator"
 PRODUCT = "product"
 
+VERSION = "version"  # partition column of the mark table
+SCHEMA_TABLE = "schema string"  # one row beside each table: its columns as JSON
+
 # Partition column of each table.
 PARTITIONS = {
     COMBINED: "process_date",
@@ -62,14 +67,38 @@ class Store:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def read(self, table: str) -> DataFrame | None:
-        """The stored table, or None when it does not exist yet."""
+    def _schema_path(self, table: str) -> str:
+        return f"{self.root}/schemas/{table}"
+
+    def _read(self, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """A folder of Parquet files, or None when it is missing or holds no file."""
         try:
-            df = self.spark.read.parquet(self.path(table))
-            df.schema  # resolves the file listing
-            return df
-        except AnalysisException:
-            return None
+            return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+
+    def read(self, table: str) -> DataFrame | None:
+        """The stored table, or None when it does not exist yet. A table that was written without
+        rows is empty, not missing."""
+        declared = self._read(self._schema_path(table), SCHEMA_TABLE)
+        if declared is None:
+            return self._read(self.path(table))
+        schema = T.StructType.fromJson(json.loads(declared.first()["schema"]))
+        rows = self._read(self.path(table), schema)
+        if rows is None:
+            return self.spark.createDataFrame([], schema)
+        if table != MARKS:
+            return rows
+        (latest,) = rows.agg(F.max(VERSION)).first()
+        return rows.where(F.col(VERSION) == F.lit(latest)).drop(VERSION)
+
+    def _create(self, table: str, rows: DataFrame, partition: str) -> None:
+        """Declare the table's columns, then append its first rows."""
+        schema = self.spark.createDataFrame([(rows.schema.json(),)], SCHEMA_TABLE)
+        schema.coalesce(1).write.mode("overwrite").parquet(self._schema_path(table))
+        rows.write.mode("append").partitionBy(partition).parquet(self.path(table))
 
     def _materialize(self, df: DataFrame) -> DataFrame:
         # Reliable checkpoint in spark.checkpoint.dir: cuts the lineage to the table files
@@ -92,12 +121,11 @@ class Store:
         part = PARTITIONS[table]
         stored = self.read(table)
         if stored is None:
-            new = rows
-        else:
-            touched = rows.select(part).distinct()
-            existing = stored.join(touched, part, "left_semi").select(*key)
-            new = rows.join(existing, list(key), "left_anti")
-            new = self._materialize(new)
+            self._create(table, rows, part)
+            return
+        touched = rows.select(part).distinct()
+        existing = stored.join(touched, part, "left_semi").select(*key)
+        new = self._materialize(rows.join(existing, list(key), "left_anti"))
         new.write.mode("append").partitionBy(part).parquet(self.path(table))
 
     def replace_from(self, table: str, rows: DataFrame, cut: DataFrame, time_col: str) -> None:
@@ -110,7 +138,7 @@ class Store:
         part = PARTITIONS[table]
         stored = self.read(table)
         if stored is None:
-            rows.write.mode("append").partitionBy(part).parquet(self.path(table))
+            self._create(table, rows, part)
             return
         cuts = cut.select("line_id", "cut", F.lit(True).alias("_has_cut"))
         marked = stored.join(cuts, "line_id", "left")
@@ -137,7 +165,7 @@ class Store:
         business = [c for c in rows.columns]
         if stored is None:
             out = rows.select(*business, now.alias("created_at"), now.alias("updated_at"))
-            out.write.mode("append").partitionBy(part).parquet(self.path(table))
+            self._create(table, out, part)
             return
         touched = rows.select(part).distinct()
         old = stored.join(touched, part, "left_semi").alias("o")
@@ -160,11 +188,16 @@ class Store:
 
     # --- marks ------------------------------------------------------------------------
 
-    def write_marks(self, marks: DataFrame, reads_marks: bool = True) -> None:
+    def write_marks(self, marks: DataFrame) -> None:
         """Replace the mark table (line_id, last_processed_time, updated_at).
 
-        When the new marks are computed from the stored marks (``reads_marks``), the lineage is
-        cut first so the overwrite does not replace files the plan still reads.
+        The new marks are written as the next version beside the old ones, which stay valid until
+        the write has succeeded.
         """
-        out = self._materialize(marks) if reads_marks else marks
-        out.write.mode("overwrite").parquet(self.path(MARKS))
+        stored = self._read(self.path(MARKS))
+        latest = 0 if stored is None else stored.agg(F.max(VERSION)).first()[0]
+        rows = marks.withColumn(VERSION, F.lit(latest + 1))
+        if stored is None:
+            self._create(MARKS, rows, VERSION)
+        else:
+            rows.write.mode("append").partitionBy(VERSION).parquet(self.path(MARKS))

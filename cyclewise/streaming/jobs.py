@@ -224,25 +224,27 @@ def _stored_feeds(store: Store, catalog: DataFrame, since: dt.date | None = None
     return Feeds(requests=parts[REQUESTS], scans=parts[SCANS], equipment=parts[EQUIPMENT], catalog=catalog, marks=marks)
 
 
-def _earliest_needed(store: Store, batch_lines: DataFrame) -> dt.date | None:
-    """First event date a micro-batch can need: the day before the earliest line mark, or None
-    (read everything) when a line of the batch has no mark yet."""
-    marks = store.read(MARKS)
-    if marks is None:
+def _earliest_needed(store: Store) -> dt.date | None:
+    """First event date that any line still needs: the day before its mark or, without a mark,
+    before its first request. None when no request is stored yet."""
+    requests, marks = store.read(RAW[REQUESTS]), store.read(MARKS)
+    if requests is None:
         return None
-    unmarked = batch_lines.join(marks.where(F.col("last_processed_time").isNotNull()), "line_id", "left_anti")
-    if unmarked.limit(1).count() > 0:
-        return None
-    (earliest,) = marks.agg(F.min("last_processed_time")).first()
-    return None if earliest is None else earliest.date() - dt.timedelta(days=1)
+    first = requests.groupBy("line_id").agg(F.min("event_date").alias("needed"))
+    if marks is not None:
+        first = first.join(marks, "line_id", "left").select(
+            F.coalesce(F.to_date("last_processed_time"), "needed").alias("needed")
+        )
+    (earliest,) = first.agg(F.min("needed")).first()
+    return None if earliest is None else earliest - dt.timedelta(days=1)
 
 
 def emit_closed_cycles(store: Store, catalog: DataFrame, watermark: dt.datetime | None,
                        config: CycleConfig = DEFAULT, refresh_kpis: bool = False,
                        since: dt.date | None = None) -> None:
     """Store the combined rows of every cycle closed by ``watermark`` (all cycles, the open
-    ones with their tail, when it is None) past each line's mark, then move the marks and,
-    optionally, refresh the summaries of the touched dates. ``since`` prunes the raw read."""
+    ones with their tail, when it is None) past each line's mark, optionally refresh the
+    summaries of the touched dates, then move the marks. ``since`` prunes the raw read."""
     feeds = _stored_feeds(store, catalog, since)
     if feeds is None:
         return
@@ -253,6 +255,12 @@ def emit_closed_cycles(store: Store, catalog: DataFrame, watermark: dt.datetime
     ).drop("mark")
     fresh = store._materialize(incremental.with_process_date(fresh))
     store.insert_ignore(COMBINED, fresh, ["line_id", "timestamp_conveyor", "timestamp_equipment"])
+    if refresh_kpis:
+        from cyclewise.plans.stored import refresh_all
+
+        touched = store._materialize(fresh.select("line_id", "process_date").distinct())
+        refresh_all(store, catalog, touched, config)
+    # Last, so that a repeated batch finds the same rows again and refreshes their dates.
     old = incremental.line_marks(marks)
     store.write_marks(
         old.join(new_marks, "line_id", "full_outer").select(
@@ -261,11 +269,6 @@ def emit_closed_cycles(store: Store, catalog: DataFrame, watermark: dt.datetime
             F.localtimestamp().alias("updated_at"),
         )
     )
-    if refresh_kpis:
-        from cyclewise.plans.stored import refresh_all
-
-        touched = store._materialize(fresh.select("line_id", "process_date").distinct())
-        refresh_all(store, catalog, touched, config)
 
 
 def correlate_stream(spark: SparkSession, folders: dict[str, str], catalog: DataFrame, store: Store,
@@ -301,7 +304,7 @@ def correlate_stream(spark: SparkSession, folders: dict[str, str], catalog: Data
             store.path(PROGRESS)
         )
         watermark = latest - dt.timedelta(seconds=lateness_seconds)
-        since = _earliest_needed(store, batch.select("line_id").distinct())
+        since = _earliest_needed(store)
         emit_closed_cycles(store, catalog, watermark, config, refresh_kpis, since)
 
     return (
