@@ -1,7 +1,6 @@
 import corpus_pipeline
 
 
-
 def test_stages_pass_on_documents(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
