@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cyclewise.functions.timefmt import seconds_between
+
 _BIG = "decimal(38,0)"
 
 
@@ -61,7 +63,7 @@ def as_decimal(hundredths: Column | str, precision: int = 10) -> Column:
 
 def minutes_between(a: Column | str, b: Column | str) -> Column:
     """max(0, whole seconds from a to b) / 60 as DECIMAL(10,2), rounded half up; 0 if a or b is null."""
-    seconds = F.greatest(F.timestamp_diff("SECOND", _col(a), _col(b)), F.lit(0))
+    seconds = F.greatest(seconds_between(a, b), F.lit(0))
     h = round_ratio(seconds, F.lit(60))
     return F.coalesce(as_decimal(h), F.lit(0).cast("decimal(10,2)"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +14,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def zoneless(value: dt.datetime) -> Column:
+    """A literal for a plant-local time."""
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
+
+
 def to_second(ts: Column | str) -> Column:
     """Truncate a timestamp to the whole second (the fraction is dropped, never rounded)."""
-    zoneless = _col(ts).cast("timestamp_ntz")
-    return zoneless - F.make_dt_interval(secs=F.date_part(F.lit("SECOND"), zoneless) % 1)
+    local = _col(ts).cast("timestamp_ntz")
+    return local - F.make_dt_interval(secs=F.date_part(F.lit("SECOND"), local) % 1)
 
 
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds since 1970-01-01 of a zoneless timestamp, independent of the session zone."""
-    return F.timestamp_diff("SECOND", F.expr(EPOCH_NTZ), _col(ts))
+    return seconds_between(F.expr(EPOCH_NTZ), ts)
 
 
 def time_bucket(ts: Column | str, bucket_seconds: int) -> Column:
@@ -29,8 +36,18 @@ def time_bucket(ts: Column | str, bucket_seconds: int) -> Column:
 
 
 def seconds_between(a: Column | str, b: Column | str) -> Column:
-    """Whole seconds from ``a`` to ``b`` (negative when b is earlier), null if either is null."""
-    return F.timestamp_diff("SECOND", _col(a), _col(b))
+    """Whole seconds from ``a`` to ``b`` (negative when b is earlier), null if either is null.
+
+    The difference of two zoneless times does not pass through the session's time zone.
+    """
+    passed = _col(b).cast("timestamp_ntz") - _col(a).cast("timestamp_ntz")
+    return passed.cast("interval second").cast("long")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The clock hour that holds a zoneless whole-second time."""
+    into = F.pmod(epoch_seconds(ts), F.lit(3600))
+    return _col(ts) - F.make_dt_interval(secs=into)
 
 
 def _digits(text: Column, max_len: int | None) -> Column:

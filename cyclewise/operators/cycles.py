@@ -71,7 +71,7 @@ def cycle_summary(facts: DataFrame) -> DataFrame:
         "product_code",
         "operator_code",
         F.to_date("timestamp_conveyor").alias("process_date"),
-        F.timestamp_diff("MINUTE", F.col("first_reading"), F.col("last_reading")).alias("time_minutes"),
+        F.floor(seconds_between("first_reading", "last_reading") / 60).alias("time_minutes"),
         seconds_between("timestamp_conveyor", "_side_a_start").alias("wait_seconds"),
         F.col("is_complete").cast("int").alias("is_complete"),
     )

@@ -31,6 +31,7 @@ from cyclewise.config import DEFAULT, CycleConfig
 from cyclewise.functions.timefmt import time_bucket
 
 BUCKET = "_bucket"
+TIMELESS_BUCKETS = 4096
 
 
 def with_neighbor(
@@ -144,9 +145,11 @@ def assign_to_windows(
             F.struct(*[F.col(c) for c in w_payload]).alias("_win"),
         )
     )
+    # Events without a time belong to no window; they are spread over buckets that hold none.
+    timeless = F.lit(-1) - F.pmod(F.xxhash64(order_col), F.lit(TIMELESS_BUCKETS))
     ev_rows = events.select(
         "*",
-        time_bucket(event_ts, config.bucket_seconds).alias(BUCKET),
+        F.coalesce(time_bucket(event_ts, config.bucket_seconds), timeless).alias(BUCKET),
         F.col(event_ts).alias("_sort_ts"),
         F.lit(1).alias("_kind"),
     )

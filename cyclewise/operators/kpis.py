@@ -8,12 +8,19 @@ formed once at the end, exactly and rounded half up (see ``functions.rounding``)
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cyclewise.config import DEFAULT, CycleConfig
 from cyclewise.functions.rounding import as_decimal, round_ratio, round_stddev_pop
+from cyclewise.functions.timefmt import epoch_seconds, hour_start, seconds_between
+from cyclewise.operators.cycles import cycle_summary
 
+# Compares text regardless of case, accents and trailing blanks.
+LOOSE = "UNICODE_CI_AI_RTRIM"
+SHIFT_STARTS = (dt.time(0), dt.time(8), dt.time(16))
 
 
 def _dec(c: Column, precision: int = 10) -> Column:
@@ -85,6 +92,64 @@ def plant_daily_statistics(summary: DataFrame) -> DataFrame:
     return agg.select("date", *cols, F.col("_lines").alias("lines"))
 
 
+def shift_statistics(summary: DataFrame, starts: Sequence[dt.time] = SHIFT_STARTS) -> DataFrame:
+    """Daily KPIs per line and shift. A shift lasts until the next start, so the last one of a day
+    runs on past midnight when no shift starts there; a cycle counts where its request falls."""
+    offsets = sorted(t.hour * 3600 + t.minute * 60 + t.second for t in starts)
+    clock = F.pmod(epoch_seconds("timestamp_conveyor"), F.lit(86_400))
+    begun = F.lit(offsets[-1] - 86_400)
+    for offset in offsets:
+        begun = F.when(clock >= offset, F.lit(offset)).otherwise(begun)
+    start = F.col("timestamp_conveyor") - F.make_dt_interval(secs=clock - begun)
+    agg, cols = _daily_block(summary.withColumn("shift_start", start), ["line_id", "shift_start"],
+                             [F.countDistinct("operator_code").alias("operators")])
+    return agg.select("line_id", "shift_start", *cols[:3], "operators", *cols[3:])
+
+
+def operator_statistics_by_product(summary: DataFrame) -> DataFrame:
+    """Operator KPIs per line and product, beside the mean over all cycles of that product."""
+    agg = summary.where(F.col("operator_code").isNotNull()).groupBy("line_id", "product_code", "operator_code").agg(
+        *_time_aggs()
+    )
+    product = Window.partitionBy("line_id", "product_code")  # one row per operator
+    both = agg.withColumns({"_pn": F.sum("_n").over(product), "_ps": F.sum("_s").over(product)})
+    return both.select(
+        "line_id", "product_code", "operator_code", F.col("_n").alias("total_processes"), *_time_columns(),
+        _dec(round_ratio("_ps", "_pn")).alias("product_average_time_minutes"),
+    )
+
+
+def _same_code(column: str, code: str, loosely: bool) -> Column:
+    c = F.col(column)
+    return F.collate(c, LOOSE) == F.collate(F.lit(code), LOOSE) if loosely else c == code
+
+
+def production_report(facts: DataFrame, operator_code: str | None = None, product_code: str | None = None,
+                      without_overlong: bool = False, loosely: bool = False,
+                      config: CycleConfig = DEFAULT) -> DataFrame:
+    """KPIs of the plant and of each line, operator and product, with all lines pooled.
+
+    ``operator_code`` and ``product_code`` narrow the report to one of them. ``without_overlong``
+    leaves out cycles longer than ``config.overlong_minutes``. With ``loosely``, the two codes also
+    match spellings that differ in case, accents or trailing blanks; each keeps its own row.
+    """
+    if without_overlong:
+        total = seconds_between("first_reading", F.coalesce("ts_ep", "last_reading"))
+        facts = facts.where(total <= config.overlong_minutes * 60)
+    for column, code in (("operator_code", operator_code), ("product_code", product_code)):
+        if code is not None:
+            facts = facts.where(_same_code(column, code, loosely))
+    levels = {"plant": F.lit(""), "line": F.col("line_id"), "operator": F.col("operator_code"), "product": F.col("product_code")}
+    members = cycle_summary(facts).withColumn(
+        "_m", F.explode(F.array(*[F.struct(F.lit(k).alias("level"), v.alias("member")) for k, v in levels.items()]))
+    ).select("*", "_m.level", "_m.member").where(F.col("member").isNotNull())
+    agg, cols = _daily_block(members, ["level", "member"], [F.countDistinct("process_date").alias("active_days")])
+    return agg.select("level", "member", "active_days", *cols).select(
+        "level", "member", "total_processes", "active_days", "average_time_minutes", "standard_deviation",
+        "average_efficiency", "average_wait_time_seconds",
+    )
+
+
 def date_spine(lines: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """line_id x every date from first to last inclusive, generated per line (no join)."""
     return lines.select(
@@ -204,8 +269,7 @@ def active_products(process: DataFrame) -> DataFrame:
 
 def hourly_throughput(summary: DataFrame) -> DataFrame:
     """Cycles started per line and clock hour (tumbling one-hour window on request time)."""
-    hour = F.date_trunc("hour", "timestamp_conveyor").cast("timestamp_ntz")
-    agg = summary.groupBy("line_id", hour.alias("hour_start")).agg(
+    agg = summary.groupBy("line_id", hour_start("timestamp_conveyor").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("cycles"),
         F.sum("is_complete").cast("long").alias("completed"),
         F.sum("time_minutes").alias("_s"),

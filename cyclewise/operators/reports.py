@@ -7,11 +7,14 @@ run as partial aggregates and stay cheap over the whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cyclewise.config import DEFAULT, CycleConfig
 from cyclewise.functions.rounding import as_decimal, round_ratio
-from cyclewise.functions.timefmt import seconds_between
+from cyclewise.functions.status import current_state, low_bits
+from cyclewise.functions.timefmt import seconds_between, time_bucket
+from cyclewise.operators.intervals import BUCKET, assign_to_windows, with_neighbor
 
 # Accuracy of percentile_approx: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
@@ -133,14 +136,87 @@ def top_lines_by_readings(combined: DataFrame, k: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("readings"), F.countDistinct("timestamp_conveyor").alias("cycles")
     )
     top = per_line.orderBy(F.col("readings").desc(), F.col("line_id").asc()).limit(k)
-    from pyspark.sql import Window
-
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("readings").desc(), F.col("line_id").asc()))
     )
     return ranked.select(F.col("rank").cast("int").alias("rank"), "line_id", "readings", "cycles")
 
 
+def cycle_time_trend(process: DataFrame) -> DataFrame:
+    """Per line, product and week (its Monday): mean total time and the change from the mean of the
+    calendar week just before, which is null when that week has no cycle."""
+    week = F.trunc("process_date", "week")
+    agg = process.groupBy("line_id", "product_code", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("cycles"), F.sum(_hundredths("total_time_minutes")).alias("_t")
+    ).withColumn("_mean", round_ratio("_t", "cycles", 1))
+    weeks = Window.partitionBy("line_id", "product_code").orderBy("week_start")  # one row per week
+    before = F.lag(F.struct("week_start", "_mean")).over(weeks)
+    compared = agg.withColumn("_before", before).withColumn(
+        "_previous", F.when(F.col("_before.week_start") == F.date_sub("week_start", 7), F.col("_before._mean"))
+    ).withColumn("_change", F.col("_mean") - F.col("_previous"))
+    return compared.select(
+        "line_id", "product_code", "week_start", "cycles",
+        as_decimal("_mean").alias("average_total_time_minutes"),
+        as_decimal("_previous").alias("previous_average_minutes"),
+        as_decimal("_change").alias("change_minutes"),
+        as_decimal(round_ratio("_change", "_previous", 10_000), 12).alias("change_percent"),
+    )
+
+
+LOWER, UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def product_changeovers(facts: DataFrame, catalog: DataFrame, config: CycleConfig = DEFAULT) -> DataFrame:
+    """Cycles that start another product than the line's latest known one, and the standstill before.
+
+    Codes compare without regard to case or trailing blanks. Cycles whose code is missing from the
+    catalog change nothing, but the standstill is counted from the cycle just before, known or not.
+    """
+    def plain(code: str) -> Column:
+        return F.translate(F.rtrim(code), LOWER, UPPER)
+
+    known_codes = catalog.select(plain("product_code").alias("to_product")).distinct()
+    cycles = facts.select(
+        "line_id", "timestamp_conveyor", "first_reading", "last_reading", plain("product_code").alias("to_product"),
+        time_bucket("timestamp_conveyor", config.bucket_seconds).alias(BUCKET),
+    )
+    near = with_neighbor(cycles, ["line_id"], "timestamp_conveyor", ["last_reading"], config.bucket_seconds, "prev", "_cycle")
+    known = near.join(known_codes, "to_product", "left_semi")
+    pairs = with_neighbor(known, ["line_id"], "timestamp_conveyor", ["to_product"], config.bucket_seconds, "prev", "_known")
+    return pairs.where(F.col("_known.to_product") != F.col("to_product")).select(
+        "line_id", "timestamp_conveyor", F.col("_known.to_product").alias("from_product"), "to_product",
+        as_decimal(round_ratio(seconds_between("_cycle.last_reading", "first_reading"), F.lit(60))).alias("gap_minutes"),
+    )
+
+
+def line_stoppages(readings: DataFrame, requests: DataFrame, threshold_minutes: int = 10,
+                   config: CycleConfig = DEFAULT) -> DataFrame:
+    """Times in which a line stood still: two successive readings that show work lie more than
+    ``threshold_minutes`` apart. With the phase it stopped in and the requests that came meanwhile.
+    """
+    working = readings.where(low_bits("field_24") != 0).groupBy(
+        "line_id", "timestamp_equipment", time_bucket("timestamp_equipment", config.bucket_seconds).alias(BUCKET)
+    ).agg(F.min(F.struct("seq", "status_raw")).alias("_first"))
+    pairs = with_neighbor(working, ["line_id"], "timestamp_equipment", [], config.bucket_seconds, "next", "_after")
+    resumed = F.col("_after.timestamp_equipment")
+    stops = pairs.where(seconds_between("timestamp_equipment", resumed) > threshold_minutes * 60).select(
+        "line_id", F.col("timestamp_equipment").alias("stopped_at"), resumed.alias("resumed_at"),
+        seconds_between("timestamp_equipment", resumed).alias("stopped_seconds"),
+        current_state("_first.status_raw").alias("last_phase"),
+    )
+    # Windows take in their end but not their start; a second later, requests fall the other way.
+    windows = stops.select("line_id", F.col("stopped_at").alias("timestamp_conveyor"), F.col("resumed_at").alias("window_end"))
+    times = requests.select(
+        "line_id", (F.col("timestamp_conveyor") + F.make_dt_interval(secs=F.lit(1))).alias("_later")
+    ).distinct()
+    counts = assign_to_windows(windows, times, "_later", config, order_col="_later").groupBy(
+        "line_id", F.col("timestamp_conveyor").alias("stopped_at")
+    ).agg(F.count(F.lit(1)).alias("requests"))
+    return stops.join(counts, ["line_id", "stopped_at"], "left").select(
+        *stops.columns, F.coalesce("requests", F.lit(0).cast("long")).alias("requests")
+    )
+
+
 def approx_cycle_time_quantiles(process: DataFrame) -> DataFrame:
     """Per line and product: exact cycle count and approximate p50, p90, p99 of total time."""
     t = F.col("total_time_minutes").cast("double")
@@ -174,7 +250,7 @@ DECILES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
 
 def approx_wait_seconds_histogram(summary: DataFrame) -> DataFrame:
     """Per line and ISO week (its Monday): cycles with a start wait and deciles of that wait."""
-    week = F.date_trunc("week", F.col("process_date")).cast("date")
+    week = F.trunc("process_date", "week")
     agg = summary.where(F.col("wait_seconds").isNotNull()).groupBy("line_id", week.alias("week_start")).agg(
         F.count(F.lit(1)).alias("cycles"),
         F.percentile_approx("wait_seconds", DECILES, QUANTILE_ACCURACY).alias("_d"),

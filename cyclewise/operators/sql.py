@@ -754,3 +754,92 @@ CROSS JOIN (VALUES ('daily'), ('operator'), ('process'), ('product')) AS n(table
 LEFT JOIN counts c ON c.table_name = n.table_name AND c.line_id = t.line_id AND c.process_date = t.process_date
 """
 )
+
+SHIFT_STATISTICS_SQL = COMBINED_ROWS_CTE + _CYCLES + f"""
+SELECT line_id, time_bucket(INTERVAL 8 HOUR, timestamp_conveyor, TIMESTAMP '2000-01-01') AS shift_start,
+       count(*) AS total_processes, CAST(sum(is_complete) AS BIGINT) AS completed_processes,
+       CAST(count(*) - sum(is_complete) AS BIGINT) AS incomplete_processes,
+       count(DISTINCT operator_code) AS operators,
+       CAST({_hundredths('sum(time_minutes)', 'count(*)')} AS DECIMAL(10,2)) AS average_time_minutes,
+       CAST(max(time_minutes) AS DECIMAL(10,2)) AS max_time_minutes,
+       CAST(min(time_minutes) AS DECIMAL(10,2)) AS min_time_minutes,
+       CAST({_sd('count(*)', 'sum(time_minutes)', 'sum(time_minutes * time_minutes)')} AS DECIMAL(10,2)) AS standard_deviation,
+       CAST({_hundredths('sum(is_complete)', 'count(*)', 10000)} AS DECIMAL(5,2)) AS average_efficiency,
+       CAST(coalesce(CASE WHEN count(wait_seconds) > 0 THEN {_hundredths('sum(wait_seconds)', 'count(wait_seconds)')} END, 0) AS DECIMAL(10,2)) AS average_wait_time_seconds,
+       CAST(coalesce(max(wait_seconds), 0) AS DECIMAL(10,2)) AS max_wait_time_seconds,
+       CAST(coalesce(min(wait_seconds), 0) AS DECIMAL(10,2)) AS min_wait_time_seconds
+FROM cyc GROUP BY 1, 2
+"""
+
+OPERATOR_STATISTICS_BY_PRODUCT_SQL = COMBINED_ROWS_CTE + _CYCLES + f""",
+staffed AS (SELECT * FROM cyc WHERE operator_code IS NOT NULL),
+products AS (
+  SELECT line_id, product_code, {_hundredths('sum(time_minutes)', 'count(*)')} AS mean
+  FROM staffed GROUP BY line_id, product_code
+)
+SELECT s.line_id, s.product_code, operator_code, count(*) AS total_processes,
+       CAST({_hundredths('sum(time_minutes)', 'count(*)')} AS DECIMAL(10,2)) AS average_time_minutes,
+       CAST(max(time_minutes) AS DECIMAL(10,2)) AS max_time_minutes,
+       CAST(min(time_minutes) AS DECIMAL(10,2)) AS min_time_minutes,
+       CAST({_sd('count(*)', 'sum(time_minutes)', 'sum(time_minutes * time_minutes)')} AS DECIMAL(10,2)) AS standard_deviation,
+       CAST({_hundredths('sum(is_complete)', 'count(*)', 10000)} AS DECIMAL(5,2)) AS average_efficiency,
+       CAST(max(mean) AS DECIMAL(10,2)) AS product_average_time_minutes
+FROM staffed s JOIN products p ON p.line_id = s.line_id AND p.product_code IS NOT DISTINCT FROM s.product_code
+GROUP BY s.line_id, s.product_code, operator_code
+"""
+
+CYCLE_TIME_TREND_SQL = PROCESS_STATISTICS_CTE + f""",
+weeks AS (
+  SELECT line_id, product_code, CAST(date_trunc('week', process_date) AS DATE) AS week_start, count(*) AS cycles,
+         {_hundredths('sum(CAST(total_time_minutes * 100 AS BIGINT))', 'count(*)', 1)} AS mean
+  FROM process GROUP BY 1, 2, 3
+)
+SELECT w.line_id, w.product_code, w.week_start, w.cycles, CAST(w.mean AS DECIMAL(10,2)) AS average_total_time_minutes,
+       CAST(b.mean AS DECIMAL(10,2)) AS previous_average_minutes,
+       CAST(w.mean - b.mean AS DECIMAL(10,2)) AS change_minutes,
+       CAST(CASE WHEN b.mean > 0 THEN sign(w.mean - b.mean)
+            * {_hundredths('(abs(w.mean - b.mean) * 100)', 'CAST(b.mean * 100 AS BIGINT)', 10000)} END AS DECIMAL(12,2)) AS change_percent
+FROM weeks w LEFT JOIN weeks b ON b.line_id = w.line_id AND b.product_code IS NOT DISTINCT FROM w.product_code
+  AND b.week_start = w.week_start - 7
+"""
+
+PRODUCT_CHANGEOVERS_SQL = COMBINED_ROWS_CTE + _MILESTONES + f""",
+codes AS (
+  SELECT line_id, timestamp_conveyor, first_reading, upper(rtrim(product_code, ' ')) AS code,
+         lag(last_reading) OVER (PARTITION BY line_id ORDER BY timestamp_conveyor) AS idle_since
+  FROM mil
+),
+known AS (
+  SELECT *, lag(code) OVER (PARTITION BY line_id ORDER BY timestamp_conveyor) AS before
+  FROM codes WHERE code IN (SELECT upper(rtrim(product_code, ' ')) FROM product_catalog)
+)
+SELECT line_id, timestamp_conveyor, before AS from_product, code AS to_product,
+       CAST({_hundredths("date_sub('second', idle_since, first_reading)", '60')} AS DECIMAL(10,2)) AS gap_minutes
+FROM known WHERE before <> code
+"""
+
+LINE_STOPPAGES_SQL = "WITH " + _FEEDS + """,
+working AS (
+  SELECT line_id, ts, arg_min(""" + _DECODE_CURRENT + """, seq) AS last_phase
+  FROM eq WHERE (field_24 & 63) <> 0 GROUP BY line_id, ts
+),
+pairs AS (SELECT *, lead(ts) OVER (PARTITION BY line_id ORDER BY ts) AS resumed FROM working)
+SELECT line_id, ts AS stopped_at, resumed AS resumed_at, date_sub('second', ts, resumed) AS stopped_seconds, last_phase,
+       (SELECT count(*) FROM req r WHERE r.line_id = p.line_id AND r.rq >= p.ts AND r.rq < p.resumed) AS requests
+FROM pairs p WHERE resumed > ts + INTERVAL 10 MINUTE
+"""
+
+PRODUCTION_REPORT_SQL = COMBINED_ROWS_CTE + _CYCLES + """,
+members AS (
+  SELECT 'plant' AS level, '' AS member, * FROM cyc UNION ALL SELECT 'line', line_id, * FROM cyc
+  UNION ALL SELECT 'operator', operator_code, * FROM cyc UNION ALL SELECT 'product', product_code, * FROM cyc
+)
+""" + f"""
+SELECT level, member, count(*) AS total_processes, count(DISTINCT process_date) AS active_days,
+       CAST({_hundredths('sum(time_minutes)', 'count(*)')} AS DECIMAL(10,2)) AS average_time_minutes,
+       CAST({_sd('count(*)', 'sum(time_minutes)', 'sum(time_minutes * time_minutes)')} AS DECIMAL(10,2)) AS standard_deviation,
+       CAST({_hundredths('sum(is_complete)', 'count(*)', 10000)} AS DECIMAL(5,2)) AS average_efficiency,
+       CAST(coalesce(CASE WHEN count(wait_seconds) > 0 THEN {_hundredths('sum(wait_seconds)', 'count(wait_seconds)')} END, 0) AS DECIMAL(10,2)) AS average_wait_time_seconds
+FROM members WHERE member IS NOT NULL AND process_date BETWEEN DATE '2025-09-01' AND DATE '2025-09-30'
+GROUP BY level, member
+"""

@@ -8,6 +8,7 @@ building blocks in ``Correlation``; nothing is collected to the Spark driver.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cyclewise.config import DEFAULT, CycleConfig
 from cyclewise.functions.status import current_state, has_mask, is_complete_status, state_count, state_history
+from cyclewise.functions.timefmt import zoneless
 from cyclewise.operators import audit, conform, cycles, kpis, reports
 from cyclewise.operators.correlate import (
     catalog_lookup as _catalog_lookup,
@@ -143,20 +145,14 @@ def status_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- sources with time ranges --------------------------------------------------------------
 
-def _ntz(value: dt.datetime):
-    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
-
-
 def requests_for_day(spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2025, 9, 15)) -> DataFrame:
     """Distinct requests of one calendar day (cold start), per line."""
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
-    req = conform.request_events(load_feeds(spark, tables_dir).requests)
-    return (
-        req.where((F.col("timestamp_conveyor") >= _ntz(start)) & (F.col("timestamp_conveyor") < _ntz(end)))
-        .select("line_id", "timestamp_conveyor")
-        .distinct()
+    requests = load_feeds(spark, tables_dir).requests.where(
+        (F.col("code_timestamp") >= zoneless(start)) & (F.col("code_timestamp") < zoneless(end))
     )
+    return conform.request_events(requests).select("line_id", "timestamp_conveyor").distinct()
 
 
 def requests_since_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,11 +165,13 @@ def requests_since_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scans_in_range(spark: SparkSession, tables_dir: str, line: str = "L0000001",
                    start: dt.datetime = dt.datetime(2025, 9, 10, 6), end: dt.datetime = dt.datetime(2025, 9, 10, 14)) -> DataFrame:
-    """Scans of one line with start < scan time <= end."""
-    s = conform.conform_scans(
-        load_feeds(spark, tables_dir).scans.where(F.col("line_id") == line)
+    """Scans of one line with start < scan time <= end, in whole seconds."""
+    first, after = (t.replace(microsecond=0) + dt.timedelta(seconds=1) for t in (start, end))
+    time = F.col("scanner_timestamp")
+    scans = load_feeds(spark, tables_dir).scans.where(
+        (F.col("line_id") == line) & (time >= zoneless(first)) & (time < zoneless(after))
     )
-    return s.where((F.col("code_timestamp") > _ntz(start)) & (F.col("code_timestamp") <= _ntz(end))).select(
+    return conform.conform_scans(scans).select(
         "seq", "code_timestamp", "product_code", "operator_code", "order_id"
     )
 
@@ -187,7 +185,7 @@ def equipment_in_range(spark: SparkSession, tables_dir: str, line: str = "L00000
         & F.col("date_field").between(F.lit(start.date()), F.lit(end.date()))
     )
     r = conform.conform_equipment(eq)
-    return r.where((F.col("timestamp_equipment") > _ntz(start)) & (F.col("timestamp_equipment") <= _ntz(end))).select(
+    return r.where((F.col("timestamp_equipment") > zoneless(start)) & (F.col("timestamp_equipment") <= zoneless(end))).select(
         "seq", "timestamp_equipment", "field_24"
     )
 
@@ -232,9 +230,10 @@ def requests_without_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.requests_without_scan(c.windows, c.first_scans, c.range_joined)
 
 
-def interrupted_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Closed windows that never reached end of side B or end of process."""
-    c = _c(spark, tables_dir)
+def interrupted_cycles(spark: SparkSession, tables_dir: str, mask: int = DEFAULT.interrupted_mask) -> DataFrame:
+    """Closed windows in which no reading has a bit of ``mask``: by default, that never reached end
+    of side B or end of process."""
+    c = Correlation.from_dir(spark, tables_dir, replace(DEFAULT, interrupted_mask=mask))
     return audit.interrupted_cycles(c.windows, c.combined, c.config)
 
 
@@ -291,9 +290,11 @@ def process_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _c(spark, tables_dir).process
 
 
-def discarded_processes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Overlong cycles once per line, product and day."""
-    return reports.discarded_processes(_c(spark, tables_dir).process)
+def discarded_processes(spark: SparkSession, tables_dir: str,
+                        threshold_minutes: int = DEFAULT.overlong_minutes) -> DataFrame:
+    """Cycles longer than the threshold, once per line, product and day."""
+    config = replace(DEFAULT, overlong_minutes=threshold_minutes)
+    return reports.discarded_processes(Correlation.from_dir(spark, tables_dir, config).process)
 
 
 def incomplete_processes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,6 +375,16 @@ def hourly_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.hourly_throughput(_c(spark, tables_dir).summary)
 
 
+def shift_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily KPIs per line and shift."""
+    return kpis.shift_statistics(_c(spark, tables_dir).summary)
+
+
+def operator_statistics_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operators compared on the same product."""
+    return kpis.operator_statistics_by_product(_c(spark, tables_dir).summary)
+
+
 # --- audits and reports --------------------------------------------------------------------
 
 def processing_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -442,6 +453,23 @@ def line_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.line_utilisation(_c(spark, tables_dir).facts)
 
 
+def cycle_time_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly mean total time per line and product, and its change."""
+    return reports.cycle_time_trend(_c(spark, tables_dir).process)
+
+
+def product_changeovers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each line switches products, and how long it stands in between."""
+    c = _c(spark, tables_dir)
+    return reports.product_changeovers(c.facts, c.feeds.catalog, c.config)
+
+
+def line_stoppages(spark: SparkSession, tables_dir: str, threshold_minutes: int = 10) -> DataFrame:
+    """When each line stood still, in which phase, and the requests that came meanwhile."""
+    c = _c(spark, tables_dir)
+    return reports.line_stoppages(conform.conform_equipment(c.feeds.equipment), c.request_events, threshold_minutes, c.config)
+
+
 def top_lines_by_readings(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k lines with the most combined readings."""
     return reports.top_lines_by_readings(_c(spark, tables_dir).combined, k)

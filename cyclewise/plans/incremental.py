@@ -10,12 +10,13 @@ mark advances; the mark is written only after the data, so a failed write leaves
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclewise.config import DEFAULT, CycleConfig
-from cyclewise.functions.timefmt import seconds_between
+from cyclewise.functions.timefmt import seconds_between, zoneless
 from cyclewise.operators import conform
 from cyclewise.operators.correlate import COMBINED_COLUMNS, combine, scanned_windows
 from cyclewise.operators.intervals import cycle_windows
@@ -66,6 +67,27 @@ def _after_marks(df: DataFrame, ts: str, marks: DataFrame, inclusive: bool) -> D
     return joined.where(F.col("mark").isNull() | keep).drop("mark")
 
 
+def earliest_mark(feeds: Feeds, marks: DataFrame) -> dt.datetime | None:
+    """The earliest mark of all lines with requests; None when one of them starts from scratch."""
+    lines = feeds.requests.where(F.col("line_id").isNotNull()).select("line_id").distinct()
+    first, whole = lines.join(line_marks(marks), "line_id", "left").agg(
+        F.min("mark"), F.bool_or(F.col("mark").isNull())
+    ).first()
+    return None if whole else first
+
+
+def feeds_since(feeds: Feeds, mark: dt.datetime | None) -> Feeds:
+    """The feed rows that can matter from ``mark`` on, by filters that the Parquet scan can use."""
+    if mark is None:
+        return feeds
+    return replace(
+        feeds,
+        requests=feeds.requests.where(F.col("code_timestamp") >= zoneless(mark)),
+        scans=feeds.scans.where(F.col("scanner_timestamp") >= zoneless(mark)),
+        equipment=feeds.equipment.where(F.col("date_field") >= F.lit(mark.date())),
+    )
+
+
 def incremental_rows(feeds: Feeds, marks: DataFrame, config: CycleConfig = DEFAULT,
                      request_limit: DataFrame | None = None,
                      closed_until: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
@@ -83,8 +105,7 @@ def incremental_rows(feeds: Feeds, marks: DataFrame, config: CycleConfig = DEFAU
     readings = _after_marks(conform.reading_events(feeds.equipment), "timestamp_equipment", marks, False)
     windows = cycle_windows(req, config)
     if closed_until is not None:
-        bound = F.expr(f"TIMESTAMP_NTZ '{closed_until.isoformat(sep=' ')}'")
-        windows = windows.where(~F.col("is_open") & (F.col("window_end") <= bound))
+        windows = windows.where(~F.col("is_open") & (F.col("window_end") <= zoneless(closed_until)))
     if request_limit is not None:
         windows = windows.join(request_limit, "line_id", "left").where(
             F.col("limit").isNull() | (F.col("timestamp_conveyor") <= F.col("limit"))
@@ -113,11 +134,13 @@ def run_incremental(store: Store, feeds: Feeds, config: CycleConfig = DEFAULT,
         marks = feeds.marks
     stored = line_marks(marks)
     begin = stored if start is None else start
-    rows, new_marks = incremental_rows(feeds, begin.withColumnRenamed("mark", "last_processed_time"),
-                                       config, request_limit)
+    begin_marks = begin.withColumnRenamed("mark", "last_processed_time")
+    earliest = earliest_mark(feeds, begin_marks)
+    rows, new_marks = incremental_rows(feeds_since(feeds, earliest), begin_marks, config, request_limit)
     lines = conform.request_events(feeds.requests).select("line_id").distinct()
     cut = lines.join(begin, "line_id", "left").select("line_id", F.col("mark").alias("cut"))
-    store.replace_from(COMBINED, with_process_date(rows), cut, "timestamp_conveyor")
+    store.replace_from(COMBINED, with_process_date(rows), cut, "timestamp_conveyor",
+                       None if earliest is None else earliest.date())
     advanced = stored.join(new_marks, "line_id", "full_outer").select(
         "line_id",
         F.greatest("new_mark", "mark").alias("last_processed_time"),

@@ -8,17 +8,19 @@ what was stored, for checks and for one-off runs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cyclewise.config import DEFAULT, CycleConfig
-from cyclewise.operators import audit, cycles, kpis
+from cyclewise.operators import audit, conform, cycles, kpis, reports
 from cyclewise.operators.correlate import COMBINED_COLUMNS, COMBINED_KEY
 from cyclewise.plans import incremental
 from cyclewise.plans.batch import Correlation
 from cyclewise.sinks.store import (
-    COMBINED, DAILY, MARKS, OPERATOR, PROCESS, PRODUCT, Store, new_store,
+    COMBINED, DAILY, MARKS, OPERATOR, OVERLONG, PROCESS, PRODUCT, REJECTED, Store, new_store,
 )
 from cyclewise.sources.feeds import Feeds, load_feeds
 
@@ -30,8 +32,9 @@ PROCESS_FIRST = ["operator_code", "order_id", "code_timestamp"]
 
 def correlate_batch(store: Store, feeds: Feeds, config: CycleConfig = DEFAULT) -> None:
     """Correlate all feeds into the combined table (existing keys win), then write the marks:
-    per line, the latest request that got a scan."""
+    per line, the latest request that got a scan. Readings without a usable time are kept apart."""
     c = Correlation(feeds, config)
+    store.replace_table(REJECTED, conform.quarantined_readings(feeds.equipment))
     store.insert_ignore(COMBINED, incremental.with_process_date(c.combined), COMBINED_KEY)
     marks = c.first_scans.groupBy("line_id").agg(
         F.max("timestamp_conveyor").alias("last_processed_time"),
@@ -125,13 +128,22 @@ def collapse_process_rows(process: DataFrame) -> DataFrame:
     )
 
 
+def _stored_processes(store: Store, dates: DataFrame | None) -> DataFrame:
+    process = store.read(PROCESS)
+    if dates is None:
+        return process
+    return process.join(dates.select("line_id", "process_date"), ["line_id", "process_date"], "left_semi")
+
+
 def refresh_processes(store: Store, catalog: DataFrame, dates: DataFrame | None = None,
                       config: CycleConfig = DEFAULT) -> None:
     """Recompute process rows of the given (line_id, process_date) pairs and upsert them.
-    Overlong cycles stay in the table; they are reported by ``discarded_processes``."""
+    Overlong cycles stay in the table; they are also reported once per line, product and date."""
     facts = cycles.cycle_facts(_combined_for(store, dates))
     rows = collapse_process_rows(cycles.process_statistics(facts, catalog, config))
     store.upsert(PROCESS, rows, PROCESS_KEY, PROCESS_FIRST)
+    store.upsert(OVERLONG, reports.discarded_processes(_stored_processes(store, dates)),
+                 ["line_id", "product_code", "process_date"])
 
 
 def refresh_daily(store: Store, dates: DataFrame | None = None) -> None:
@@ -147,10 +159,7 @@ def refresh_operators(store: Store, dates: DataFrame | None = None) -> None:
 
 def refresh_products(store: Store, dates: DataFrame | None = None) -> None:
     """Product KPIs from the stored process table (not a fresh computation)."""
-    process = store.read(PROCESS)
-    if dates is not None:
-        process = process.join(dates.select("line_id", "process_date"), ["line_id", "process_date"], "left_semi")
-    store.upsert(PRODUCT, kpis.product_statistics(process),
+    store.upsert(PRODUCT, kpis.product_statistics(_stored_processes(store, dates)),
                  ["line_id", "product_code", "start_date", "end_date"])
 
 
@@ -245,6 +254,20 @@ def refresh_analytics_for_dates(spark: SparkSession, tables_dir: str) -> DataFra
     return out
 
 
+def report_period(store: Store, start: dt.date, end: dt.date, **options) -> DataFrame:
+    """KPIs of the request dates from ``start`` to ``end`` from the stored combined rows; only those
+    dates are read. ``options`` are those of ``kpis.production_report``."""
+    combined = store.read(COMBINED).where(F.col("process_date").between(F.lit(start), F.lit(end)))
+    return kpis.production_report(cycles.cycle_facts(combined.select(*COMBINED_COLUMNS)), **options)
+
+
+def production_report(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2025, 9, 1),
+                      end: dt.date = dt.date(2025, 9, 30), **options) -> DataFrame:
+    """Correlate all feeds into a fresh store and report a period from it."""
+    store, _ = _prepared_store(spark, tables_dir)
+    return report_period(store, start, end, **options)
+
+
 def touched_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request dates an incremental run from the processing marks touches, with cycle counts."""
     feeds = load_feeds(spark, tables_dir)

@@ -10,6 +10,7 @@ the data they describe.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 from collections.abc import Sequence
@@ -26,6 +27,8 @@ PROCESS = "process"
 DAILY = "daily"
 OPERATOR = "operator"
 PRODUCT = "product"
+REJECTED = "rejected_readings"
+OVERLONG = "overlong_cycles"
 
 VERSION = "version"  # partition column of the mark table
 SCHEMA_TABLE = "schema string"  # one row beside each table: its columns as JSON
@@ -37,6 +40,7 @@ PARTITIONS = {
     DAILY: "date",
     OPERATOR: "start_date",
     PRODUCT: "start_date",
+    OVERLONG: "process_date",
 }
 
 
@@ -57,6 +61,12 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Col
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+def _clustered(rows: DataFrame, partition: str) -> DataFrame:
+    """Bring each partition's rows together, so that the number of files follows the amount of data.
+    Spark splits large partitions over several tasks and joins small ones."""
+    return rows.hint("rebalance", F.col(partition))
+
+
 class Store:
     """A set of output tables under one root folder."""
 
@@ -98,7 +108,10 @@ class Store:
         """Declare the table's columns, then append its first rows."""
         schema = self.spark.createDataFrame([(rows.schema.json(),)], SCHEMA_TABLE)
         schema.coalesce(1).write.mode("overwrite").parquet(self._schema_path(table))
-        rows.write.mode("append").partitionBy(partition).parquet(self.path(table))
+        self._append(table, rows, partition)
+
+    def _append(self, table: str, rows: DataFrame, partition: str) -> None:
+        _clustered(rows, partition).write.mode("append").partitionBy(partition).parquet(self.path(table))
 
     def _materialize(self, df: DataFrame) -> DataFrame:
         # Reliable checkpoint in spark.checkpoint.dir: cuts the lineage to the table files
@@ -108,7 +121,7 @@ class Store:
 
     def _overwrite_partitions(self, table: str, df: DataFrame) -> None:
         (
-            df.write.mode("overwrite")
+            _clustered(df, PARTITIONS[table]).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITIONS[table])
             .parquet(self.path(table))
@@ -126,12 +139,18 @@ class Store:
         touched = rows.select(part).distinct()
         existing = stored.join(touched, part, "left_semi").select(*key)
         new = self._materialize(rows.join(existing, list(key), "left_anti"))
-        new.write.mode("append").partitionBy(part).parquet(self.path(table))
+        self._append(table, new, part)
+
+    def replace_table(self, table: str, rows: DataFrame) -> None:
+        """Write a whole table anew that no other table is derived from."""
+        rows.write.mode("overwrite").parquet(self.path(table))
 
-    def replace_from(self, table: str, rows: DataFrame, cut: DataFrame, time_col: str) -> None:
+    def replace_from(self, table: str, rows: DataFrame, cut: DataFrame, time_col: str,
+                     since: dt.date | None = None) -> None:
         """Replace, per line, every stored row with ``time_col`` at or after the line's cut by
         ``rows``. ``cut`` has line_id and cut; a null cut replaces the whole line, and lines
-        missing from ``cut`` are left as stored.
+        missing from ``cut`` are left as stored. ``since`` is a date that no cut lies before; older
+        partitions are not read.
 
         Used to rebuild a line's previously open cycle; rows before the cut are kept.
         """
@@ -140,6 +159,8 @@ class Store:
         if stored is None:
             self._create(table, rows, part)
             return
+        if since is not None:
+            stored = stored.where(F.col(part) >= F.lit(since))
         cuts = cut.select("line_id", "cut", F.lit(True).alias("_has_cut"))
         marked = stored.join(cuts, "line_id", "left")
         replaced = F.col("_has_cut").isNotNull() & (

@@ -28,7 +28,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cyclewise.config import DEFAULT, CycleConfig
 from cyclewise.functions.status import current_state, state_history
-from cyclewise.functions.timefmt import to_second, with_event_time
+from cyclewise.functions.timefmt import hour_start, to_second, with_event_time
 from cyclewise.plans import incremental
 from cyclewise.sinks.store import COMBINED, MARKS, Store
 from cyclewise.sources.feeds import EQUIPMENT, REQUESTS, SCANS, Feeds
@@ -176,7 +176,7 @@ def drain_request_rate(spark: SparkSession, folder: str, sink: str) -> None:
 
     req = conform_requests(spark.read.schema(REQUESTS_SCHEMA).parquet(folder))
     hourly = req.groupBy(
-        "line_id", F.date_trunc("hour", "timestamp_conveyor").cast("timestamp_ntz").alias("hour_start")
+        "line_id", hour_start("timestamp_conveyor").alias("hour_start")
     ).agg(F.countDistinct("timestamp_conveyor").alias("requests"), F.count(F.lit(1)).alias("rows"))
     try:
         emitted = spark.read.parquet(sink).select("line_id", "hour_start")

@@ -80,6 +80,12 @@ CASES = [
     (batch.daily_statistics_with_empty_days, sql.DAILY_STATISTICS_WITH_EMPTY_DAYS_SQL),
     (stored.refresh_process_statistics, sql.REFRESH_PROCESS_STATISTICS_SQL),
     (stored.catch_up_from_marks, sql.CATCH_UP_FROM_MARKS_SQL),
+    (batch.shift_statistics, sql.SHIFT_STATISTICS_SQL),
+    (batch.operator_statistics_by_product, sql.OPERATOR_STATISTICS_BY_PRODUCT_SQL),
+    (batch.cycle_time_trend, sql.CYCLE_TIME_TREND_SQL),
+    (batch.product_changeovers, sql.PRODUCT_CHANGEOVERS_SQL),
+    (batch.line_stoppages, sql.LINE_STOPPAGES_SQL),
+    (stored.production_report, sql.PRODUCTION_REPORT_SQL),
     (stored.refresh_analytics_for_dates, sql.REFRESH_ANALYTICS_FOR_DATES_SQL),
 ]
 
