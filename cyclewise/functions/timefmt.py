@@ -30,6 +30,11 @@ def epoch_seconds(ts: Column | str) -> Column:
     return seconds_between(F.expr(EPOCH_NTZ), ts)
 
 
+def from_epoch_seconds(seconds: Column | str) -> Column:
+    """The zoneless time so many whole seconds after 1970-01-01."""
+    return F.expr(EPOCH_NTZ) + (_col(seconds) * F.expr("INTERVAL '1' SECOND"))
+
+
 def time_bucket(ts: Column | str, bucket_seconds: int) -> Column:
     """Index of the fixed-width time bucket holding ``ts``."""
     return F.floor(epoch_seconds(ts) / F.lit(bucket_seconds)).cast("long")

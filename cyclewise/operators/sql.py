@@ -843,3 +843,26 @@ SELECT level, member, count(*) AS total_processes, count(DISTINCT process_date)
 FROM members WHERE member IS NOT NULL AND process_date BETWEEN DATE '2025-09-01' AND DATE '2025-09-30'
 GROUP BY level, member
 """
+
+_EARLY_ROWS_SQL = COMBINED_ROWS_SQL
+for _feed in ("conveyor_requests", "product_scans", "equipment_records"):
+    _EARLY_ROWS_SQL = _EARLY_ROWS_SQL.replace(
+        f"FROM {_feed}", f"FROM (SELECT * FROM {_feed} WHERE ingested_at < TIMESTAMP '2025-09-12 00:00:00')"
+    )
+
+BACKFILL_LATE_ARRIVALS_SQL = f"""
+WITH was AS ({_EARLY_ROWS_SQL}), now AS ({COMBINED_ROWS_SQL}),
+both_rows AS (
+  SELECT line_id, timestamp_conveyor AS rq, w.v IS NOT NULL AS old, n.v IS NOT NULL AS new,
+         w.v IS DISTINCT FROM n.v AS differs
+  FROM (SELECT line_id, timestamp_conveyor, timestamp_equipment, was AS v FROM was) w
+  FULL JOIN (SELECT line_id, timestamp_conveyor, timestamp_equipment, now AS v FROM now) n
+  USING (line_id, timestamp_conveyor, timestamp_equipment)
+)
+SELECT line_id, CAST(rq AS DATE) AS process_date,
+       count(*) FILTER (NOT old) AS rows_added, count(*) FILTER (NOT new) AS rows_removed,
+       count(*) FILTER (old AND new AND differs) AS rows_changed,
+       count(DISTINCT rq) FILTER (old) AS cycles_before, count(DISTINCT rq) FILTER (new) AS cycles_after
+FROM both_rows WHERE rq < TIMESTAMP '2025-09-12 00:00:00'
+GROUP BY ALL HAVING count(*) FILTER (differs) > 0
+"""

@@ -36,11 +36,15 @@ def correlate_batch(store: Store, feeds: Feeds, config: CycleConfig = DEFAULT) -
     c = Correlation(feeds, config)
     store.replace_table(REJECTED, conform.quarantined_readings(feeds.equipment))
     store.insert_ignore(COMBINED, incremental.with_process_date(c.combined), COMBINED_KEY)
-    marks = c.first_scans.groupBy("line_id").agg(
+    store.write_marks(scanned_marks(c))
+
+
+def scanned_marks(c: Correlation) -> DataFrame:
+    """The mark of each line after a run over all feeds."""
+    return c.first_scans.groupBy("line_id").agg(
         F.max("timestamp_conveyor").alias("last_processed_time"),
         F.localtimestamp().alias("updated_at"),
     )
-    store.write_marks(marks)
 
 
 def _stored_rows(store: Store, table: str, columns: list[str]) -> DataFrame:
@@ -135,41 +139,56 @@ def _stored_processes(store: Store, dates: DataFrame | None) -> DataFrame:
     return process.join(dates.select("line_id", "process_date"), ["line_id", "process_date"], "left_semi")
 
 
+def _facts(store: Store, dates: DataFrame | None) -> DataFrame:
+    return cycles.cycle_facts(_combined_for(store, dates))
+
+
 def refresh_processes(store: Store, catalog: DataFrame, dates: DataFrame | None = None,
-                      config: CycleConfig = DEFAULT) -> None:
+                      config: CycleConfig = DEFAULT, facts: DataFrame | None = None, rebuild: bool = False) -> None:
     """Recompute process rows of the given (line_id, process_date) pairs and upsert them.
-    Overlong cycles stay in the table; they are also reported once per line, product and date."""
-    facts = cycles.cycle_facts(_combined_for(store, dates))
+    Overlong cycles stay in the table; they are also reported once per line, product and date.
+
+    ``facts`` are the cycles of those dates, if the caller has them. ``rebuild`` replaces whatever is
+    stored for the dates, as after a correction of the combined rows; it needs ``dates``.
+    """
+    facts = _facts(store, dates) if facts is None else facts
+    complete = dates if rebuild else None
     rows = collapse_process_rows(cycles.process_statistics(facts, catalog, config))
-    store.upsert(PROCESS, rows, PROCESS_KEY, PROCESS_FIRST)
+    store.upsert(PROCESS, rows, PROCESS_KEY, () if rebuild else PROCESS_FIRST, complete)
     store.upsert(OVERLONG, reports.discarded_processes(_stored_processes(store, dates)),
-                 ["line_id", "product_code", "process_date"])
+                 ["line_id", "product_code", "process_date"], complete=complete)
 
 
-def refresh_daily(store: Store, dates: DataFrame | None = None) -> None:
-    summary = cycles.cycle_summary(cycles.cycle_facts(_combined_for(store, dates)))
-    store.upsert(DAILY, kpis.daily_statistics(summary), ["line_id", "date"])
+def refresh_daily(store: Store, dates: DataFrame | None = None, facts: DataFrame | None = None,
+                  rebuild: bool = False) -> None:
+    summary = cycles.cycle_summary(_facts(store, dates) if facts is None else facts)
+    store.upsert(DAILY, kpis.daily_statistics(summary), ["line_id", "date"], complete=dates if rebuild else None)
 
 
-def refresh_operators(store: Store, dates: DataFrame | None = None) -> None:
-    summary = cycles.cycle_summary(cycles.cycle_facts(_combined_for(store, dates)))
+def refresh_operators(store: Store, dates: DataFrame | None = None, facts: DataFrame | None = None,
+                      rebuild: bool = False) -> None:
+    summary = cycles.cycle_summary(_facts(store, dates) if facts is None else facts)
     store.upsert(OPERATOR, kpis.operator_statistics(summary),
-                 ["line_id", "operator_code", "start_date", "end_date"])
+                 ["line_id", "operator_code", "start_date", "end_date"], complete=dates if rebuild else None)
 
 
-def refresh_products(store: Store, dates: DataFrame | None = None) -> None:
+def refresh_products(store: Store, dates: DataFrame | None = None, rebuild: bool = False) -> None:
     """Product KPIs from the stored process table (not a fresh computation)."""
     store.upsert(PRODUCT, kpis.product_statistics(_stored_processes(store, dates)),
-                 ["line_id", "product_code", "start_date", "end_date"])
+                 ["line_id", "product_code", "start_date", "end_date"], complete=dates if rebuild else None)
 
 
 def refresh_all(store: Store, catalog: DataFrame, dates: DataFrame | None = None,
-                config: CycleConfig = DEFAULT) -> None:
-    """Daily, operator, process and then product statistics for the given dates."""
-    refresh_daily(store, dates)
-    refresh_operators(store, dates)
-    refresh_processes(store, catalog, dates, config)
-    refresh_products(store, dates)
+                config: CycleConfig = DEFAULT, rebuild: bool = False) -> None:
+    """Daily, operator, process and then product statistics for the given dates. The combined rows
+    are read once, into one row per cycle."""
+    if dates is not None:
+        dates = dates.select("line_id", "process_date")
+    facts = store._materialize(_facts(store, dates))
+    refresh_daily(store, dates, facts, rebuild)
+    refresh_operators(store, dates, facts, rebuild)
+    refresh_processes(store, catalog, dates, config, facts, rebuild)
+    refresh_products(store, dates, rebuild)
 
 
 PROCESS_OUT = [

@@ -29,6 +29,7 @@ OPERATOR = "operator"
 PRODUCT = "product"
 REJECTED = "rejected_readings"
 OVERLONG = "overlong_cycles"
+REPAIRS = "unfinished_repairs"
 
 VERSION = "version"  # partition column of the mark table
 SCHEMA_TABLE = "schema string"  # one row beside each table: its columns as JSON
@@ -119,13 +120,22 @@ class Store:
         checkpoint_root(self.spark)
         return df.checkpoint(eager=True)
 
-    def _overwrite_partitions(self, table: str, df: DataFrame) -> None:
+    def _overwrite_partitions(self, table: str, df: DataFrame, dates: DataFrame | None = None) -> None:
+        """Replace the partitions that ``df`` has rows for, and empty those of ``dates`` that it has
+        none for. ``df`` must not read the table."""
+        part = PARTITIONS[table]
+        emptied = []
+        if dates is not None:
+            gone = dates.where(F.col(part).isNotNull()).join(df.select(part).distinct(), part, "left_anti")
+            emptied = [row[part] for row in gone.distinct().collect()]
         (
-            _clustered(df, PARTITIONS[table]).write.mode("overwrite")
+            _clustered(df, part).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITIONS[table])
+            .partitionBy(part)
             .parquet(self.path(table))
         )
+        for date in emptied:
+            df.drop(part).limit(0).write.mode("overwrite").parquet(f"{self.path(table)}/{part}={date}")
 
     # --- combined rows ----------------------------------------------------------------
 
@@ -169,14 +179,28 @@ class Store:
         touched = rows.select(part).unionByName(marked.where(replaced).select(part)).distinct()
         kept = marked.join(touched, part, "left_semi").where(~replaced).select(*rows.columns)
         merged = kept.unionByName(rows)
-        self._overwrite_partitions(table, self._materialize(merged))
+        self._overwrite_partitions(table, self._materialize(merged), marked.where(replaced).select(part))
+
+    def replace_days(self, table: str, rows: DataFrame, days: DataFrame) -> None:
+        """Replace all stored rows of the given days, (line_id, partition date), by ``rows``."""
+        part = PARTITIONS[table]
+        stored = self.read(table)
+        if stored is None:
+            self._create(table, rows, part)
+            return
+        kept = stored.join(days.select(part).distinct(), part, "left_semi").join(days, ["line_id", part], "left_anti")
+        merged = self._materialize(kept.select(*rows.columns).unionByName(rows))
+        self._overwrite_partitions(table, merged, days.select(part))
 
     # --- keyed upsert -----------------------------------------------------------------
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str],
-               keep_first: Sequence[str] = ()) -> None:
+               keep_first: Sequence[str] = (), complete: DataFrame | None = None) -> None:
         """Insert or update rows by ``key`` (nulls compare equal).
 
+        ``complete`` lists days, (line_id, partition date), for which ``rows`` holds every row:
+        what else is stored for them no longer holds and goes.
+
         Columns in ``keep_first`` keep their stored value; every other column takes the new
         value. ``created_at`` is kept for stored keys, ``updated_at`` set on every write.
         """
@@ -188,8 +212,17 @@ class Store:
             out = rows.select(*business, now.alias("created_at"), now.alias("updated_at"))
             self._create(table, out, part)
             return
-        touched = rows.select(part).distinct()
-        old = stored.join(touched, part, "left_semi").alias("o")
+        touched = rows.select(part)
+        if complete is None:
+            days = None
+            old = stored.join(touched.distinct(), part, "left_semi").withColumn("_stale", F.lit(False)).alias("o")
+        else:
+            days = complete.toDF("line_id", part).distinct()
+            old = (
+                stored.join(touched.unionByName(days.select(part)).distinct(), part, "left_semi")
+                .join(days.withColumn("_stale", F.lit(True)), ["line_id", part], "left")
+                .alias("o")
+            )
         new = rows.withColumn("_new", F.lit(True)).alias("n")
         joined = old.join(new, _null_safe_on(old, new, key), "full_outer")
         has_old = F.col("o.created_at").isNotNull()
@@ -204,8 +237,8 @@ class Store:
                 cols.append(F.when(has_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c))
         cols.append(F.when(has_old, F.col("o.created_at")).otherwise(now).alias("created_at"))
         cols.append(F.when(has_new, now).otherwise(F.col("o.updated_at")).alias("updated_at"))
-        merged = joined.select(*cols)
-        self._overwrite_partitions(table, self._materialize(merged))
+        merged = joined.where(has_new | ~F.coalesce("o._stale", F.lit(False))).select(*cols)
+        self._overwrite_partitions(table, self._materialize(merged), None if days is None else days.select(part))
 
     # --- marks ------------------------------------------------------------------------
 

@@ -7,8 +7,8 @@
   watermark passes its end (two chained stateful aggregates: distinct times, then windows).
 * ``correlate_stream``: cycles closed and stored once the line's next request is known and the
   event-time watermark has passed it; optionally refreshes the KPIs of every touched date.
-* ``provisional_cycles``: per-line state (a few values, never the rows) that emits provisional
-  figures for an open cycle when no next request arrives within a processing-time timeout.
+* ``provisional_cycles``: per-line state (the open request and the seconds of the readings after it)
+  that emits provisional figures when nothing arrives within a processing-time timeout.
 
 Every ``foreachBatch`` writer is idempotent: a micro-batch writes its own ``batch=<id>`` folder
 (a replayed batch overwrites it) or merges by key, so a restart from the checkpoint neither
@@ -18,17 +18,18 @@ loses nor duplicates rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cyclewise.config import DEFAULT, CycleConfig
 from cyclewise.functions.status import current_state, state_history
-from cyclewise.functions.timefmt import hour_start, to_second, with_event_time
+from cyclewise.functions.timefmt import epoch_seconds, from_epoch_seconds, hour_start, to_second, with_event_time
 from cyclewise.plans import incremental
 from cyclewise.sinks.store import COMBINED, MARKS, Store
 from cyclewise.sources.feeds import EQUIPMENT, REQUESTS, SCANS, Feeds
@@ -140,6 +141,9 @@ def quarantine_late_requests(spark: SparkSession, folder: str, marks: DataFrame,
     )
 
 
+RATE_SCHEMA = "line_id string, hour_start timestamp_ntz, requests long, rows long"
+
+
 def request_rate(spark: SparkSession, folder: str, sink: str, checkpoint: str,
                  lateness: str = "4 days", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Requests per line in tumbling one-hour event-time windows, appended once the watermark
@@ -178,22 +182,15 @@ def drain_request_rate(spark: SparkSession, folder: str, sink: str) -> None:
     hourly = req.groupBy(
         "line_id", hour_start("timestamp_conveyor").alias("hour_start")
     ).agg(F.countDistinct("timestamp_conveyor").alias("requests"), F.count(F.lit(1)).alias("rows"))
-    try:
-        emitted = spark.read.parquet(sink).select("line_id", "hour_start")
-        missing = hourly.join(emitted, ["line_id", "hour_start"], "left_anti")
-    except Exception:
-        missing = hourly
+    emitted = spark.read.schema(RATE_SCHEMA).parquet(sink).select("line_id", "hour_start")
+    missing = hourly.join(emitted, ["line_id", "hour_start"], "left_anti")
     missing.write.mode("overwrite").parquet(f"{sink}_drained")
 
 
 def read_request_rate(spark: SparkSession, sink: str) -> DataFrame:
     """Windows emitted by the stream plus those drained at shutdown."""
-    emitted = spark.read.parquet(sink).select("line_id", "hour_start", "requests", "rows")
-    try:
-        drained = spark.read.parquet(f"{sink}_drained").select("line_id", "hour_start", "requests", "rows")
-    except Exception:
-        return emitted
-    return emitted.unionByName(drained)
+    rates = spark.read.schema(RATE_SCHEMA)
+    return rates.parquet(sink).unionByName(rates.parquet(f"{sink}_drained"))
 
 
 # --- correlation --------------------------------------------------------------------------
@@ -322,85 +319,101 @@ def finish_stream(store: Store, catalog: DataFrame, config: CycleConfig = DEFAUL
 
 # --- provisional figures for open cycles --------------------------------------------------
 
-PROVISIONAL_SCHEMA = T.StructType([
-    T.StructField("line_id", T.StringType()),
-    T.StructField("timestamp_conveyor", T.TimestampNTZType()),
-    T.StructField("readings", T.LongType()),
-    T.StructField("last_reading", T.TimestampNTZType()),
-    T.StructField("last_status", T.LongType()),
-    T.StructField("elapsed_minutes", T.DoubleType()),
-    T.StructField("emitted_at", T.TimestampNTZType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("open_request", T.TimestampNTZType()),
-    T.StructField("readings", T.LongType()),
-    T.StructField("last_reading", T.TimestampNTZType()),
-    T.StructField("last_status", T.LongType()),
-])
+# Times are whole seconds since 1970 while they are summarised; ABSENT stands for no time or status.
+ABSENT = -(2**63)
+SUMMARY_SCHEMA = "line_id string, request long, seconds binary, last_reading long, last_status long"
+STATE_SCHEMA = "request long, seconds binary, last_reading long, last_status long"
+FIGURES_SCHEMA = "line_id string, request long, readings long, last_reading long, last_status long"
+
+
+def open_cycle(parts: list[tuple]) -> tuple:
+    """Join summaries of one line, each (request, seconds of its readings, last reading, its status),
+    into the one of its latest request. Readings at or before that request belong to earlier cycles."""
+    request = max(int(part[0]) for part in parts)
+    seconds = np.concatenate([np.frombuffer(part[1], np.int64) for part in parts])
+    last, status = max(((int(part[2]), int(part[3])) for part in parts), key=lambda reading: reading[0])
+    if last <= request:
+        last = status = ABSENT
+    return request, seconds[seconds > request].tobytes(), last, status
+
+
+def summarise_events(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per line and batch, so that a busy line's readings are not moved row by row."""
+    for events in batches:
+        rows = []
+        for line, of_line in events.groupby("line_id", sort=False):
+            requests, readings = of_line[of_line["is_request"]], of_line[~of_line["is_request"]]
+            request = requests["second"].max() if len(requests) else ABSENT
+            last, status = ABSENT, ABSENT
+            if len(readings):
+                last, status = readings[["second", "status"]].to_numpy()[readings["second"].argmax()]
+            rows.append((line, *open_cycle([(request, readings["second"].to_numpy(np.int64).tobytes(), last, status)])))
+        yield pd.DataFrame(rows, columns=["line_id", "request", "seconds", "last_reading", "last_status"])
 
 
 def provisional_updater(timeout_ms: int):
-    """The per-line state function: keep the open request and a running summary of the readings
-    after it (never the rows); when no input arrives within ``timeout_ms``, emit provisional
-    figures for the open cycle."""
+    """The state function of a line: hold its open cycle, and emit that cycle's figures when nothing has
+    arrived for ``timeout_ms``. The cycle stays open, so later readings add to it. Readings that
+    arrive before their request are held and count once it is known."""
 
     def update(key, batches, state):
-        (line,) = key
         if state.hasTimedOut:
-            if state.exists:
-                req, n, last_ts, last_status = state.get
-                elapsed = None if last_ts is None or req is None else (last_ts - req).total_seconds() / 60.0
-                yield pd.DataFrame([{
-                    "line_id": line, "timestamp_conveyor": req, "readings": n, "last_reading": last_ts,
-                    "last_status": last_status, "elapsed_minutes": elapsed,
-                    "emitted_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                }])
-                # Emitted once; the next request of the line starts a new state.
-                state.remove()
+            request, seconds, last, status = state.get
+            if request > ABSENT:
+                yield pd.DataFrame([(key[0], request, len(seconds) // 8, last, status)],
+                                   columns=["line_id", "request", "readings", "last_reading", "last_status"])
+            # Stored again without a timeout, so that it reports once until something arrives.
+            state.update(state.get)
             return
-        req, n, last_ts, last_status = state.get if state.exists else (None, 0, None, None)
-        for pdf in batches:
-            requests = pdf.loc[pdf["kind"] == "request", "ts"].dropna()
-            if len(requests):
-                newest = requests.max()
-                if req is None or newest > req:
-                    req, n, last_ts, last_status = newest, 0, None, None
-            readings = pdf[(pdf["kind"] == "reading") & pdf["ts"].notna()]
-            readings = readings[readings["ts"] > req] if req is not None else readings.iloc[0:0]
-            if len(readings):
-                n += len(readings)
-                latest = readings.sort_values("ts").iloc[-1]
-                if last_ts is None or latest["ts"] >= last_ts:
-                    last_ts = latest["ts"]
-                    last_status = None if pd.isna(latest["status"]) else int(latest["status"])
-        state.update((req, int(n), last_ts, last_status))
+        held = [state.get] if state.exists else []
+        for summaries in batches:
+            columns = ["request", "seconds", "last_reading", "last_status"]
+            held = [open_cycle([*held, *summaries[columns].itertuples(index=False, name=None)])]
+        state.update(held[0])
         state.setTimeoutDuration(timeout_ms)
 
     return update
 
 
 def provisional_cycles(spark: SparkSession, folders: dict[str, str], sink: str, checkpoint: str,
-                       timeout_ms: int = 60_000, max_files_per_trigger: int | None = None,
-                       available_now: bool = False) -> StreamingQuery:
-    """Provisional figures of each line's open cycle after ``timeout_ms`` without new input.
+                       timeout_ms: int = 60_000, horizon: str = "4 days",
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Provisional figures of each line's open cycle after ``timeout_ms`` without new input: readings so
+    far, the last one with its status, and the minutes up to it. Replays do not count.
 
-    Runs on a one-second processing-time trigger, or over the input at hand when
-    ``available_now`` (timeouts are checked at every micro-batch either way)."""
+    Spark looks for expired timeouts every second, so the query runs until it is stopped.
+    """
     tagged = _event_time(tagged_feeds(spark, {k: v for k, v in folders.items() if k in (REQUESTS, EQUIPMENT)},
                                       max_files_per_trigger))
-    slim = tagged.select(
-        "line_id",
-        F.when(F.col("feed") == "requests", F.lit("request")).otherwise(F.lit("reading")).alias("kind"),
-        F.col("event_time").alias("ts"),
-        F.when(~F.isnan("status_field"), F.col("status_field").try_cast("long")).alias("status"),
+    events = (
+        tagged.where(F.col("line_id").isNotNull())
+        .withColumn("_arrival", arrival_time())
+        .withWatermark("_arrival", horizon)
+        .dropDuplicatesWithinWatermark(["feed", "seq"])
+        .select(
+            "line_id",
+            (F.col("feed") == "requests").alias("is_request"),
+            F.coalesce(epoch_seconds("event_time"), F.lit(ABSENT)).alias("second"),
+            F.coalesce(F.when(~F.isnan("status_field"), F.col("status_field").try_cast("long")), F.lit(ABSENT)).alias("status"),
+        )
+    )
+    figures = events.mapInPandas(summarise_events, SUMMARY_SCHEMA).groupBy("line_id").applyInPandasWithState(
+        provisional_updater(timeout_ms), FIGURES_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
     )
-    out = slim.groupBy("line_id").applyInPandasWithState(
-        provisional_updater(timeout_ms), PROVISIONAL_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
+    present = {c: F.when(F.col(c) > ABSENT, F.col(c)) for c in ("last_reading", "last_status")}
+    out = figures.withColumns(present).select(
+        "line_id",
+        from_epoch_seconds("request").alias("timestamp_conveyor"),
+        "readings",
+        from_epoch_seconds("last_reading").alias("last_reading"),
+        "last_status",
+        ((F.col("last_reading") - F.col("request")) / 60).alias("elapsed_minutes"),
+        F.localtimestamp().alias("emitted_at"),
     )
     return (
         out.writeStream.format("parquet").outputMode("append")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
-        .trigger(**({"availableNow": True} if available_now else {"processingTime": "1 second"}))
+        .trigger(processingTime="1 second")
         .start()
     )

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from cyclewise.operators import sql
-from cyclewise.plans import batch, stored
+from cyclewise.plans import backfill, batch, stored
 
 from conftest import sf_dir
 
@@ -86,6 +86,7 @@ CASES = [
     (batch.product_changeovers, sql.PRODUCT_CHANGEOVERS_SQL),
     (batch.line_stoppages, sql.LINE_STOPPAGES_SQL),
     (stored.production_report, sql.PRODUCTION_REPORT_SQL),
+    (backfill.backfill_late_arrivals, sql.BACKFILL_LATE_ARRIVALS_SQL),
     (stored.refresh_analytics_for_dates, sql.REFRESH_ANALYTICS_FOR_DATES_SQL),
 ]
 
