@@ -34,10 +34,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash_groups(docs, shingle_words=3, max_bits=2)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near duplicates: the one with the smallest id.
+
+    Ids may repeat or be null, so rows are told apart by a number of their own. It decides between
+    equal ids, and a row without an id gives way to one that has an id.
+    """
+    # Written once, so that a row has the same number wherever the table is read.
+    rows = materialise(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash_groups(rows, shingle_words=3, max_bits=2, id_col="_row").join(rows.select("_row", "doc_id"), "_row")
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    firsts = groups.groupBy("component_id").agg(F.min(rank)["_row"].alias("_row"))
+    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
