@@ -20,7 +20,12 @@ LETTERS = (("0", 10), ("a", 26), ("A", 26))
 
 # What each kind looks like; the first kind that fits at a place wins.
 EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-CARD = r"\d(?:[ -]?\d){12,18}"
+# Unbroken, or in one of the groupings in use. A short group after four full ones may belong to the
+# number or not, which its check digit tells.
+CARD = (
+    r"\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{6}[ -]\d{13}|\d{4}(?:[ -]\d{3}){3}"
+    r"|\d{4}(?:[ -]\d{4}){3}[ -]\d{1,4}(?![ /.-]?\d)|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,4}"
+)
 IP = r"\d{1,3}(?:\.\d{1,3}){3}"
 ISO_DATE = r"\d{4}-\d{2}-\d{2}"
 DAY_FIRST_DATE = r"\d{2}[./]\d{2}[./]\d{4}"
@@ -28,7 +33,12 @@ SOCIAL = r"\d{3}-\d{2}-\d{4}"
 PHONE = r"(?:\+?1[ .-]?)?(?:\([2-9]\d{2}\)|[2-9]\d{2})[ .-]?[2-9]\d{2}[ .-]?\d{4}"
 WORLD_PHONE = r"\+[1-9]\d{0,2}(?:[ .-]?\(?\d{2,5}\)?){2,5}"
 NUMBERS = "|".join([IP, ISO_DATE, DAY_FIRST_DATE, SOCIAL, CARD, PHONE, WORLD_PHONE])
-PATTERN = rf"(?<![\w.%+-])(?:{EMAIL}|(?:{NUMBERS})(?![\w-]|\.\d))"
+START, END = r"(?<![\w.%+-])", r"(?![\w-]|\.\d)"
+# A hyphen may tie a card to a short number on either side.
+PATTERN = (
+    rf"{START}(?:{EMAIL}|(?:{NUMBERS}){END}|(?:{CARD})(?=-\d{{1,6}}(?![\w-])))"
+    rf"|(?<=\d-)(?<={START}\d{{1,4}}-)(?:{CARD}){END}"
+)
 ANY = "[0-9@]"  # every match has one of these
 
 # Days from 1800-01-01 to 2199-12-31: one full cycle of the calendar, which is 189 x 773 days.
@@ -93,14 +103,37 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), weighed), F.lit(0), lambda a, b: a + b)
 
 
-def _card(value: Column, key: str) -> Column:
+def _check_digit(body: Column) -> Column:
+    return F.pmod(-_luhn_sum(body), F.lit(10))
+
+
+def _card_number(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, "[ -]", "")
     body = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    check = lambda b: F.pmod(-_luhn_sum(b), F.lit(10))
     new = permute(body, key)
     # A number that fails the check is no card, but may be an account; it changes and still fails.
-    off = F.right(digits, F.lit(1)).cast("int") - check(body)
-    return _refill(value, F.concat(new, F.pmod(check(new) + off, F.lit(10)).cast("string")))
+    off = F.right(digits, F.lit(1)).cast("int") - _check_digit(body)
+    return _refill(value, F.concat(new, F.pmod(_check_digit(new) + off, F.lit(10)).cast("string")))
+
+
+def _card(value: Column, key: str) -> Column:
+    """Change a card number, but not a security code, expiry date or quantity beside it."""
+
+    def valid(written: Column) -> Column:
+        digits = F.regexp_replace(written, "[ -]", "")
+        return F.right(digits, F.lit(1)).cast("int") == _check_digit(F.substring(digits, 1, 15))
+
+    # Only five groups are longer than 20 characters; four full ones take 19. No card has 20 digits.
+    size, first, last = F.length(value), F.substring(value, 1, 19), F.substring(value, 6, 19)
+    start = F.when((size == 24) & ~valid(first) & valid(last), 6).otherwise(1)
+    width = F.when((size == 24) | (size > 20) & valid(first), 19).otherwise(size)
+    parts = F.array(F.struct(start.alias("start"), width.alias("width")))
+
+    def changed(p: Column) -> Column:
+        card = F.transform(F.array(F.substring(value, p["start"], p["width"])), lambda c: _card_number(c, key))[0]
+        return F.concat(F.substring(value, F.lit(1), p["start"] - 1), card, F.substring(value, p["start"] + p["width"], size))
+
+    return F.transform(parts, changed)[0]
 
 
 def _date(value: Column, key: str, pattern: str) -> Column:

@@ -136,6 +136,23 @@ def test_pseudonyms_keep_format_and_links(spark, docs, empty):
     assert pseudonymise(empty, "key").count() == 0
 
 
+def test_card_numbers_stay_linked_beside_other_numbers(spark):
+    # Made-up orders with well-known test cards.
+    card, long = "4111111111111111", "6212345678901233124"
+    grouped = "4111 1111 1111 1111"
+    around = ["{}", "{} 12/27", "{} 123", "2 {}", "{}-123", "{}-12/27", "2-{}", "{} 1227", "2024 {}", "{} {}"]
+    texts = [a.replace("{}", c) for c in (card, grouped, grouped.replace(" ", "-")) for a in around]
+    whole = [long, "6212 3456 7890 1233 124", "378282246310005", "3782 822463 10005", "3782-8224-6310-005"]
+    table = spark.createDataFrame(list(enumerate(texts + whole)), "n int, text string")
+    out = [r.text for r in pseudonymise(table, "key").orderBy("n").collect()]
+    new = out[0]
+    assert new != card and len(new) == 16
+    spaced = " ".join(new[k : k + 4] for k in range(0, 16, 4))
+    assert out[: len(texts)] == [a.replace("{}", c) for c in (new, spaced, spaced.replace(" ", "-")) for a in around]
+    digits = [re.sub("[ -]", "", t) for t in out[len(texts) :]]
+    assert digits[0] == digits[1] != long and digits[2] == digits[3] == digits[4] != whole[2]
+
+
 def test_credentials_by_form_and_by_randomness(spark, docs, empty):
     # Made-up credentials.
     keys = ["".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(40)) for _ in range(50)]
