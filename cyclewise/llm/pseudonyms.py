@@ -34,9 +34,9 @@ PHONE = r"(?:\+?1[ .-]?)?(?:\([2-9]\d{2}\)|[2-9]\d{2})[ .-]?[2-9]\d{2}[ .-]?\d{4
 WORLD_PHONE = r"\+[1-9]\d{0,2}(?:[ .-]?\(?\d{2,5}\)?){2,5}"
 NUMBERS = "|".join([IP, ISO_DATE, DAY_FIRST_DATE, SOCIAL, CARD, PHONE, WORLD_PHONE])
 START, END = r"(?<![\w.%+-])", r"(?![\w-]|\.\d)"
-# A hyphen may tie a card to a short number on either side.
+# A time may follow a date at once, and a hyphen may tie a card to a short number on either side.
 PATTERN = (
-    rf"{START}(?:{EMAIL}|(?:{NUMBERS}){END}|(?:{CARD})(?=-\d{{1,6}}(?![\w-])))"
+    rf"{START}(?:{EMAIL}|(?:{NUMBERS}){END}|{ISO_DATE}(?=[Tt]\d\d)|(?:{CARD})(?=-\d{{1,6}}(?![\w-])))"
     rf"|(?<=\d-)(?<={START}\d{{1,4}}-)(?:{CARD}){END}"
 )
 ANY = "[0-9@]"  # every match has one of these

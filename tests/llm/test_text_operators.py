@@ -121,7 +121,7 @@ def test_repeated_passages_equal_brute_force(spark, empty):
 
 def test_pseudonyms_keep_format_and_links(spark, docs, empty):
     # Made-up personal data.
-    texts = ["a card 4111 1111 1111 1111 b", "4111111111111111", "+1 (212) 555-0147", "212-555-0147", "on 1987-05-23", "x 2023-02-30", "jo.doe7@mail.example.com"]
+    texts = ["a card 4111 1111 1111 1111 b", "4111111111111111", "+1 (212) 555-0147", "212-555-0147", "on 1987-05-23", "x 2023-02-30", "jo.doe7@mail.example.com", '{"born":"1987-05-23T00:00:00"}']
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     out = [r.text for r in pseudonymise(table, "key").orderBy("doc_id").collect()]
     digits = [re.sub(r"\D", "", t) for t in out]
@@ -129,6 +129,7 @@ def test_pseudonyms_keep_format_and_links(spark, docs, empty):
     assert sum(int(c) if k % 2 == 0 else (2 * int(c) - 9 * (c > "4")) for k, c in enumerate(reversed(digits[0]))) % 10 == 0
     assert re.fullmatch(r"on \d{4}-\d\d-\d\d", out[4]) and out[4] != texts[4] and out[5] == texts[5]
     assert out[6].endswith("@mail.example.com") and out[6] != texts[6]
+    assert out[7] == texts[7].replace("1987-05-23", out[4][3:])
     numbers = spark.range(1000).select(permute(F.format_string("%03d", "id"), "key").alias("p"))
     assert numbers.distinct().count() == 1000
     untouched = pseudonymise(docs.where("doc_id < 5"), "key").collect()
