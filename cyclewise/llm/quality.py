@@ -9,7 +9,7 @@ how much each tells there.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cyclewise.llm.scratch import materialise
+
 TRIGRAMS = 1024  # buckets for three neighbouring bytes
 METADATA = 64  # buckets for each metadata column
 
@@ -95,32 +97,26 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.combine.score(views), -30, 30)))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], y: np.ndarray, rounds: int = 4, sure: float = 0.98) -> QualityModel | None:
-    """Train on rows whose ``y`` is 0 or 1; rows with NaN are the unlabelled pool.
+Views = tuple[np.ndarray, np.ndarray]
+
+
+def co_train(views: Views, y: np.ndarray, sure_rows: Callable[[list[Linear]], list[tuple[Views, np.ndarray]]], rounds: int = 4) -> QualityModel | None:
+    """Train on rows whose ``y`` is 0 or 1, and on those that each view labels for the other.
 
-    A third of the labelled rows is set aside for calibration. Returns None without enough rows of
-    both classes. A pseudo-label needs probability ``sure``, and each round hands over at most a
-    tenth of the pool.
+    ``sure_rows`` gets the models of both views and returns, for each as teacher, new rows and the
+    labels it gives them. A third of the labelled rows is set aside for calibration. Returns None
+    without enough rows of both classes.
     """
-    labelled = np.flatnonzero(~np.isnan(y))
-    aside, seen = labelled[::3], np.setdiff1d(labelled, labelled[::3])
-    if any(len(np.unique(y[rows])) < 2 for rows in (aside, seen)):
+    aside = np.arange(len(y)) % 3 == 0
+    if any(len(np.unique(y[rows])) < 2 for rows in (aside, ~aside)):
         return None
-    pools = [np.flatnonzero(np.isnan(y))] * 2
-    targets = [y.copy(), y.copy()]
-    rows = [seen, seen]
-    limit = np.log(sure / (1 - sure))
+    known = [(v[~aside], y[~aside]) for v in views]
     for _ in range(rounds):
-        models = [fit(v[r], t[r]) for v, r, t in zip(views, rows, targets)]
-        for teacher, pupil in ((0, 1), (1, 0)):
-            pool = pools[pupil]
-            scores = models[teacher].score(views[teacher][pool])
-            chosen = np.argsort(-np.abs(scores), kind="stable")[: max(1, len(pool) // 10)]
-            chosen = chosen[np.abs(scores[chosen]) >= limit]
-            targets[pupil][pool[chosen]] = scores[chosen] > 0
-            rows[pupil] = np.concatenate([rows[pupil], pool[chosen]])
-            pools[pupil] = np.delete(pool, chosen)
-    models = [fit(v[r], t[r]) for v, r, t in zip(views, rows, targets)]
+        taught = sure_rows([fit(*k) for k in known])
+        for pupil, (new, labels) in enumerate(reversed(taught)):
+            x, t = known[pupil]
+            known[pupil] = np.concatenate([x, new[pupil]]), np.concatenate([t, labels])
+    models = [fit(*k) for k in known]
     scores = np.clip(np.stack([m.score(v[aside]) for m, v in zip(models, views)], axis=1), -30, 30)
     return QualityModel(models[0], models[1], fit(scores, y[aside]))
 
@@ -134,37 +130,83 @@ def _sample(rows: DataFrame, id_col: str, count: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(id_col), id_col).limit(count)
 
 
-def train_quality(
-    docs: DataFrame, labels: DataFrame, metadata: list[str], labelled_rows: int = 6000, pool_rows: int = 6000,
-    id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-) -> QualityModel | None:
-    """Fit on at most ``labelled_rows`` labelled and ``pool_rows`` unlabelled documents.
-
-    Only their features come to the driver: a bounded number of rows of fixed width.
-    """
-    known = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias("_y"))
-    ids = docs.select(id_col).where(F.col(id_col).isNotNull())
-    some = _sample(known.join(ids, id_col, "left_semi"), id_col, labelled_rows)
-    others = _sample(ids.join(known, id_col, "left_anti"), id_col, pool_rows).withColumn("_y", F.lit(None).cast("int"))
-    chosen = docs.join(F.broadcast(some.select(id_col, "_y").unionByName(others)), id_col)
-    rows = chosen.select(
-        F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
-        _metadata(docs, metadata).alias("meta"), F.col("_y").cast("double").alias("y"),
-    )
+def _features(rows: DataFrame) -> tuple[pd.DataFrame, Views]:
+    """Bring the features of ``id``, ``text``, ``meta``, ``y`` and ``teacher`` to the driver."""
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             yield pd.DataFrame({
-                "id": f["id"], "y": f["y"], "text": [text_features(t).tobytes() for t in f["text"]],
+                "id": f["id"], "y": f["y"], "teacher": f["teacher"], "text": [text_features(t).tobytes() for t in f["text"]],
                 "meta": [metadata_features(m).tobytes() for m in f["meta"]],
             })
 
-    got = rows.mapInPandas(features, "id long, y double, text binary, meta binary").toPandas()
-    if got.empty:
-        return None
+    got = rows.mapInPandas(features, "id long, y double, teacher int, text binary, meta binary").toPandas()
     got = got.sort_values(["id", "text"])
-    views = tuple(np.frombuffer(b"".join(got[c]), np.float32).reshape(len(got), -1) for c in ("text", "meta"))
-    return co_train(views, got["y"].to_numpy(float))
+    views = tuple(np.frombuffer(b"".join(got[c]), np.float32).reshape(len(got), -1 if len(got) else 0) for c in ("text", "meta"))
+    return got[["id", "y", "teacher"]], views
+
+
+def _sure(docs: DataFrame, models: list[Linear], taken: list[set[int]], least: float) -> DataFrame:
+    """``id``, ``teacher``, ``y`` and ``kind`` of all rows that a model is sure of, but for those taken."""
+
+    def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            for k in range(0, len(f), 1000):
+                part = f[k : k + 1000]
+                views = np.stack([text_features(t) for t in part["text"]]), np.stack([metadata_features(m) for m in part["meta"]])
+                for teacher, (model, view) in enumerate(zip(models, views)):
+                    scores = model.score(view)
+                    sure = (np.abs(scores) >= least) & ~part["id"].isin(taken[teacher]).to_numpy()
+                    yield pd.DataFrame({
+                        "id": part["id"][sure], "teacher": teacher, "y": (scores[sure] > 0).astype(float), "kind": part["kind"][sure],
+                    })
+
+    return docs.mapInPandas(scored, "id long, teacher int, y double, kind long")
+
+
+def train_quality(
+    docs: DataFrame, labels: DataFrame, metadata: list[str], labelled_rows: int = 6000, handed_rows: int = 600,
+    sure: float = 0.98, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
+) -> QualityModel | None:
+    """Fit on at most ``labelled_rows`` labelled documents and on what the views teach each other.
+
+    In each round both views score all unlabelled documents, and each hands over at most
+    ``handed_rows`` to which it gives a probability of ``sure`` or more. They are spread evenly over the
+    values of the metadata that are texts, so that rare ones have their part. Only the features of
+    these rows come to the driver: a bounded number of rows of fixed width.
+    """
+    known = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).cast("long").alias("id")).agg(
+        F.max(label_col).cast("double").alias("y")
+    )
+    kinds = [docs[c] for c in metadata if docs.schema[c].dataType.typeName() == "string"]
+    rows = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), _metadata(docs, metadata).alias("meta"),
+        F.xxhash64(F.lit(0), *kinds).alias("kind"),
+    )
+    some = _sample(known.join(rows.select("id"), "id", "left_semi"), "id", labelled_rows)
+    first, views = _features(rows.join(F.broadcast(some), "id").withColumn("teacher", F.lit(0)))
+    if first.empty:
+        return None
+    taken: list[set[int]] = [set(), set()]
+
+    def sure_rows(models: list[Linear]) -> list[tuple[Views, np.ndarray]]:
+        found = _sure(rows, models, taken, float(np.log(sure / (1 - sure)))).join(known.select("id"), "id", "left_anti")
+        found = materialise(found, "sure")
+        # A random number times the size of the row's kind: below any bound lie as many rows of each kind.
+        sizes = found.groupBy("teacher", "kind").agg(F.count(F.lit(1)).alias("n"))
+        place = F.pmod(F.xxhash64("id"), F.lit(2**31)) * F.col("n")
+        ranked = found.join(sizes, ["teacher", "kind"]).select("id", "teacher", "y", place.alias("place"))
+        best = [ranked.where(F.col("teacher") == k).orderBy("place", "id").limit(handed_rows) for k in (0, 1)]
+        chosen = best[0].unionByName(best[1]).groupBy("id", "teacher").agg(F.max("y").alias("y"))
+        got, new = _features(rows.join(F.broadcast(chosen), "id"))
+        out = []
+        for k in (0, 1):
+            own = (got["teacher"] == k).to_numpy()
+            taken[k].update(got["id"][own].tolist())
+            out.append((tuple(v[own] if len(got) else w[:0] for v, w in zip(new, views)), got["y"].to_numpy(float)[own]))
+        return out
+
+    return co_train(views, first["y"].to_numpy(float), sure_rows)
 
 
 def score_quality(

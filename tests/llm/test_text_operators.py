@@ -15,7 +15,7 @@ from cyclewise.llm.packing import document_pieces, pack_pieces
 from cyclewise.llm.pieces import decode_pieces, encode_pieces
 from cyclewise.llm.planes import from_planes, read_token_ids, to_planes, write_token_ids
 from cyclewise.llm.pseudonyms import permute, pseudonymise
-from cyclewise.llm.quality import is_good, score_quality, train_quality
+from cyclewise.llm.quality import is_good, metadata_features, score_quality, train_quality
 from cyclewise.llm.repeats import remove_repeats
 from cyclewise.llm.simhash import simhash_groups
 
@@ -180,3 +180,16 @@ def test_quality_on_documents_it_has_not_seen(spark, empty):
     assert train_quality(table, labels.where("false"), ["source"]) is None
     assert score_quality(table, None, ["source"]).where(is_good(F.col("quality"))).count() == 900
     assert score_quality(empty, None, ["ids"]).count() == 0
+
+
+def test_quality_learns_from_rare_sources_in_a_large_corpus(spark):
+    good, bad = " ".join(WORDS * 6), "!! ".join(WORDS * 6).upper()
+    table = spark.range(9000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 4 > 0, good).otherwise(bad).alias("text"), F.lit("common").alias("source")
+    )
+    labels = table.where("doc_id < 300").select("doc_id", (F.col("doc_id") % 4 > 0).cast("int").alias("quality"))
+    # The last ones in the order in which documents are drawn.
+    rare = [r.doc_id for r in table.where("doc_id >= 300").orderBy(F.xxhash64("doc_id").desc()).limit(3).collect()]
+    table = table.withColumn("source", F.when(F.col("doc_id").isin(rare), "rare").otherwise(F.col("source")))
+    model = train_quality(table, labels, ["source"])
+    assert model.metadata.weights[metadata_features(["rare"]).argmax()] != 0
