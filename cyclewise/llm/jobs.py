@@ -14,9 +14,11 @@ from cyclewise.llm.planes import read_token_ids, write_token_ids
 from cyclewise.llm.pseudonyms import pseudonymise
 from cyclewise.llm.quality import is_good, score_quality, train_quality
 from cyclewise.llm.repeats import remove_repeats
+from cyclewise.llm.resampling import resample
 from cyclewise.llm.simhash import simhash_groups
 from cyclewise.llm.tokens import default_tokenizer
 from cyclewise.llm.vectors import near_duplicate_vectors, top_products, usable
+from cyclewise.llm.webpages import extract_main_text
 from cyclewise.sinks.store import checkpoint_root
 
 METADATA_COLUMNS = ["lang", "source", "n_chars"]
@@ -114,3 +116,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_quality(docs, labels, METADATA_COLUMNS)
     scored = score_quality(docs, model, METADATA_COLUMNS)
     return scored.select("doc_id", "quality", is_good(F.col("quality")).alias("kept"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    docs, target = (_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return resample(docs, target, percent=10)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(_table(spark, tables_dir, "pages"))
