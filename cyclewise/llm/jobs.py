@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,14 +71,17 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents with personal data replaced by pseudonyms.
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key in ``spark.cyclewise.pseudonym.key``, or a random one for this run alone.
 
-    The key is read from ``spark.cyclewise.pseudonym.key``; keep it secret and unchanged for as
-    long as pseudonyms must stay linked.
+    Keep a key of your own secret and unchanged for as long as pseudonyms must stay linked.
     """
-    key = spark.conf.get(PSEUDONYM_KEY, "cyclewise")
-    return pseudonymise(_table(spark, tables_dir, "documents"), key)
+    return spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex(32)
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms."""
+    return pseudonymise(_table(spark, tables_dir, "documents"), pseudonym_key(spark))
 
 
 def document_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:

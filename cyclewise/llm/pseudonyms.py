@@ -19,7 +19,7 @@ DIGITS = (("0", 10),)
 LETTERS = (("0", 10), ("a", 26), ("A", 26))
 
 # What each kind looks like; the first kind that fits at a place wins.
-EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 # Unbroken, or in one of the groupings in use. A short group after four full ones may belong to the
 # number or not, which its check digit tells.
 CARD = (
@@ -111,9 +111,9 @@ def _card_number(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, "[ -]", "")
     body = F.substring(digits, F.lit(1), F.length(digits) - 1)
     new = permute(body, key)
-    # A number that fails the check is no card, but may be an account; it changes and still fails.
-    off = F.right(digits, F.lit(1)).cast("int") - _check_digit(body)
-    return _refill(value, F.concat(new, F.pmod(_check_digit(new) + off, F.lit(10)).cast("string")))
+    # A number that fails the check is no card but, say, a time in milliseconds or an order's number.
+    valid = F.right(digits, F.lit(1)).cast("int") == _check_digit(body)
+    return F.when(valid, _refill(value, F.concat(new, _check_digit(new).cast("string")))).otherwise(value)
 
 
 def _card(value: Column, key: str) -> Column:

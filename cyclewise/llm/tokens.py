@@ -42,8 +42,20 @@ def load_encoding(tokenizer_file: str):
     return tiktoken.Encoding("byte_bpe", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def _library(tokenizer_file: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file)
+
+
 def document_ids(texts: Iterable[str | None], tokenizer_file: str, end_id: int) -> Iterator[np.ndarray]:
     """The ids of each text (null: empty), closed by ``end_id``, as little-endian uint32."""
     encoding = load_encoding(tokenizer_file)
     for text in texts:
-        yield np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+        try:
+            ids = encoding.encode_to_numpy(text or "", allowed_special="all")
+        except ValueError:
+            # Its search for words gives up on white space of about a million characters.
+            ids = _library(tokenizer_file).encode(text, add_special_tokens=False).ids
+        yield np.append(ids, end_id).astype("<u4")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclewise.llm.credentials import find_credentials, written_spans
+from cyclewise.llm.jobs import pseudonym_key
 from cyclewise.llm.packing import document_pieces, pack_pieces
 from cyclewise.llm.pieces import decode_pieces, encode_pieces
 from cyclewise.llm.planes import from_planes, read_token_ids, to_planes, write_token_ids
@@ -193,3 +194,27 @@ def test_quality_learns_from_rare_sources_in_a_large_corpus(spark):
     table = table.withColumn("source", F.when(F.col("doc_id").isin(rare), "rare").otherwise(F.col("source")))
     model = train_quality(table, labels, ["source"])
     assert model.metadata.weights[metadata_features(["rare"]).argmax()] != 0
+
+
+def test_a_million_spaces_are_tokenised(spark):
+    from tokenizers import Tokenizer
+
+    texts = [" " * 1_000_000 + "a", "\n" * 1_000_000 + "a"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = document_pieces(docs, BPE).orderBy("doc_id", "piece").collect()
+    library = Tokenizer.from_file(BPE)
+    for k, text in enumerate(texts):
+        ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in pieces if r.doc_id == k]).tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids + [2]
+
+
+def test_only_numbers_that_pass_their_check_change(spark):
+    # Made-up numbers and an address with very many labels.
+    texts = ["at 1700000000000 ms", "order 4111111111111112", "x@a" + ".b" * 50_000]
+    out = pseudonymise(spark.createDataFrame(list(enumerate(texts)), "n int, text string"), "key").orderBy("n").collect()
+    assert [r.text for r in out[:2]] == texts[:2]
+    assert out[2].text != texts[2] and out[2].text.endswith(texts[2][1:])
+
+
+def test_without_a_key_every_run_has_its_own_pseudonyms(spark):
+    assert pseudonym_key(spark) != pseudonym_key(spark)
