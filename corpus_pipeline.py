@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclewise.llm.jobs import METADATA_COLUMNS, PSEUDONYM_KEY
+from cyclewise.llm.jobs import METADATA_COLUMNS, pseudonym_key
 from cyclewise.llm.packing import document_pieces, pack_pieces
 from cyclewise.llm.pseudonyms import pseudonymise
 from cyclewise.llm.quality import is_good, score_quality, train_quality
@@ -58,7 +58,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms."""
-    changed = pseudonymise(docs, spark.conf.get(PSEUDONYM_KEY, "cyclewise"), count_col="_changed")
+    changed = pseudonymise(docs, pseudonym_key(spark), count_col="_changed")
     return _with_text(changed, F.col("text"), docs.columns)
 
 
