@@ -10,9 +10,9 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ from cyclewise.llm.scratch import materialise
 from cyclewise.llm.tokens import document_ids
 
 Bins = list[list[int]]
+# A shard's packing: which sequence each of its items is in.
+PACKED = pa.schema([
+    ("shard", pa.int64()), ("island", pa.int32()), ("keys", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
+    ("own", pa.list_(pa.int32())), ("score", pa.float64()),
+])
 
 
 def document_pieces(
@@ -148,20 +153,17 @@ def pack_lengths(
     )
 
     def advance(epoch: int):
-        def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                for row in frame.itertuples():
-                    lengths = np.minimum(row.lengths, capacity).tolist()
-                    seeds = [_bins(x) for x in (row.own, row.migrant) if x is not None]
-                    rng = random.Random(f"{row.shard}/{row.island}/{epoch}")
-                    best = evolve(lengths, capacity, seeds, rng, population, generations)
-                    own = np.zeros(len(lengths), np.int32)
-                    for k, b in enumerate(best):
-                        own[b] = k
-                    yield pd.DataFrame({
-                        "shard": [row.shard], "island": [row.island], "keys": [row.keys],
-                        "lengths": [row.lengths], "own": [own], "score": [fitness(best, lengths, capacity)],
-                    })
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in chain.from_iterable(batch.slice(k, 1).to_pylist() for batch in batches for k in range(batch.num_rows)):
+                lengths = np.minimum(row["lengths"], capacity).tolist()
+                seeds = [_bins(np.asarray(row[c])) for c in ("own", "migrant") if row.get(c) is not None]
+                rng = random.Random(f"{row['shard']}/{row['island']}/{epoch}")
+                best = evolve(lengths, capacity, seeds, rng, population, generations)
+                own = np.zeros(len(lengths), np.int32)
+                for k, b in enumerate(best):
+                    own[b] = k
+                values = [row["shard"], row["island"], row["keys"], row["lengths"], own, fitness(best, lengths, capacity)]
+                yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, PACKED)], schema=PACKED)
         return run
 
     schema = "shard long, island int, keys array<long>, lengths array<long>, own array<int>, score double"
@@ -171,7 +173,7 @@ def pack_lengths(
             # Elite migration: every island gets the best packing of the next one in the ring.
             whole = around.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
             state = state.withColumn("migrant", F.coalesce(F.lead("own").over(around), F.first("own").over(whole)))
-        state = state.drop("score").mapInPandas(advance(epoch), schema)
+        state = state.drop("score").mapInArrow(advance(epoch), schema)
     best = state.groupBy("shard").agg(F.max_by(F.struct("keys", "lengths", "own"), F.struct("score", "island")).alias("b"))
     placed = best.select("shard", F.explode(F.arrays_zip("b.keys", "b.lengths", "b.own")).alias("i")).select(
         F.col("i.keys").alias("key"), F.col("i.lengths").alias("length"),

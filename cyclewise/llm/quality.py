@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,38 +130,46 @@ def _sample(rows: DataFrame, id_col: str, count: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(id_col), id_col).limit(count)
 
 
-def _features(rows: DataFrame) -> tuple[pd.DataFrame, Views]:
+def _views(batch: pa.RecordBatch) -> Views:
+    """The features of both views for the rows of a batch with ``text`` and ``meta``."""
+    texts, metadata = batch["text"].to_pylist(), batch["meta"].to_pylist()
+    return np.stack([text_features(t) for t in texts]), np.stack([metadata_features(m) for m in metadata])
+
+
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(k, rows) for batch in batches for k in range(0, batch.num_rows, rows))
+
+
+def _features(rows: DataFrame) -> tuple[dict[str, np.ndarray], Views]:
     """Bring the features of ``id``, ``text``, ``meta``, ``y`` and ``teacher`` to the driver."""
 
-    def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            yield pd.DataFrame({
-                "id": f["id"], "y": f["y"], "teacher": f["teacher"], "text": [text_features(t).tobytes() for t in f["text"]],
-                "meta": [metadata_features(m).tobytes() for m in f["meta"]],
-            })
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            packed = [pa.array([row.tobytes() for row in view]) for view in _views(part)]
+            yield pa.RecordBatch.from_arrays([part["id"], part["y"], part["teacher"], *packed], ["id", "y", "teacher", "text", "meta"])
 
-    got = rows.mapInPandas(features, "id long, y double, teacher int, text binary, meta binary").toPandas()
-    got = got.sort_values(["id", "text"])
-    views = tuple(np.frombuffer(b"".join(got[c]), np.float32).reshape(len(got), -1 if len(got) else 0) for c in ("text", "meta"))
-    return got[["id", "y", "teacher"]], views
+    got = rows.mapInArrow(features, "id long, y double, teacher int, text binary, meta binary").toArrow()
+    got = got.sort_by([("id", "ascending"), ("text", "ascending")])
+    views = tuple(
+        np.frombuffer(b"".join(got[c].to_pylist()), np.float32).reshape(len(got), -1 if len(got) else 0) for c in ("text", "meta")
+    )
+    return {c: got[c].to_numpy() for c in ("id", "y", "teacher")}, views
 
 
 def _sure(docs: DataFrame, models: list[Linear], taken: list[set[int]], least: float) -> DataFrame:
     """``id``, ``teacher``, ``y`` and ``kind`` of all rows that a model is sure of, but for those taken."""
+    known = [np.fromiter(t, np.int64, len(t)) for t in taken]
 
-    def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            for k in range(0, len(f), 1000):
-                part = f[k : k + 1000]
-                views = np.stack([text_features(t) for t in part["text"]]), np.stack([metadata_features(m) for m in part["meta"]])
-                for teacher, (model, view) in enumerate(zip(models, views)):
-                    scores = model.score(view)
-                    sure = (np.abs(scores) >= least) & ~part["id"].isin(taken[teacher]).to_numpy()
-                    yield pd.DataFrame({
-                        "id": part["id"][sure], "teacher": teacher, "y": (scores[sure] > 0).astype(float), "kind": part["kind"][sure],
-                    })
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            ids = part["id"].to_numpy()
+            for teacher, (model, view) in enumerate(zip(models, _views(part))):
+                scores = model.score(view)
+                sure = np.flatnonzero((np.abs(scores) >= least) & ~np.isin(ids, known[teacher]))
+                columns = [ids[sure], np.full(len(sure), teacher, np.int32), (scores[sure] > 0).astype(float), part["kind"].to_numpy()[sure]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "teacher", "y", "kind"])
 
-    return docs.mapInPandas(scored, "id long, teacher int, y double, kind long")
+    return docs.mapInArrow(scored, "id long, teacher int, y double, kind long")
 
 
 def train_quality(
@@ -185,7 +193,7 @@ def train_quality(
     )
     some = _sample(known.join(rows.select("id"), "id", "left_semi"), "id", labelled_rows)
     first, views = _features(rows.join(F.broadcast(some), "id").withColumn("teacher", F.lit(0)))
-    if first.empty:
+    if not len(first["id"]):
         return None
     taken: list[set[int]] = [set(), set()]
 
@@ -201,12 +209,12 @@ def train_quality(
         got, new = _features(rows.join(F.broadcast(chosen), "id"))
         out = []
         for k in (0, 1):
-            own = (got["teacher"] == k).to_numpy()
+            own = got["teacher"] == k
             taken[k].update(got["id"][own].tolist())
-            out.append((tuple(v[own] if len(got) else w[:0] for v, w in zip(new, views)), got["y"].to_numpy(float)[own]))
+            out.append((tuple(v[own] if len(own) else w[:0] for v, w in zip(new, views)), got["y"][own]))
         return out
 
-    return co_train(views, first["y"].to_numpy(float), sure_rows)
+    return co_train(views, first["y"], sure_rows)
 
 
 def score_quality(
@@ -221,14 +229,10 @@ def score_quality(
     if model is None:
         return docs.withColumn(quality_col, F.lit(None).cast("double"))
 
-    @F.pandas_udf("double")
-    def probability(texts: pd.Series, meta: pd.Series) -> pd.Series:
-        out = np.zeros(len(texts))
-        for k in range(0, len(texts), 1000):
-            rows = slice(k, k + 1000)
-            features = [text_features(t) for t in texts[rows]], [metadata_features(m) for m in meta[rows]]
-            out[rows] = model.probability(*map(np.stack, features))
-        return pd.Series(out)
+    @F.arrow_udf("double")
+    def probability(texts: pa.Array, meta: pa.Array) -> pa.Array:
+        rows = pa.RecordBatch.from_arrays([texts, meta], ["text", "meta"])
+        return pa.array(np.concatenate([np.zeros(0), *(model.probability(*_views(part)) for part in _parts(iter([rows])))]))
 
     return docs.withColumn(quality_col, probability(F.col(text_col), _metadata(docs, metadata)))
 

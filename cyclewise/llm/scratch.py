@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cyclewise.sinks.store import checkpoint_root
 
@@ -19,3 +19,14 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def use_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand at most so many rows at once to Python workers, unless the session says how many.
+
+    Spark's own number is meant for narrow rows. So many whole texts take up more memory, both in
+    the worker and in the executor, than everything that is computed from them.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if setting not in spark.conf.getAll:
+        spark.conf.set(setting, rows)
