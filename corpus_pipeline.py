@@ -15,7 +15,7 @@ from cyclewise.llm.packing import document_pieces, pack_pieces
 from cyclewise.llm.pseudonyms import pseudonymise
 from cyclewise.llm.quality import is_good, score_quality, train_quality
 from cyclewise.llm.repeats import remove_repeats
-from cyclewise.llm.scratch import materialise
+from cyclewise.llm.scratch import materialise, use_small_batches
 from cyclewise.llm.simhash import simhash_groups
 from cyclewise.llm.tokens import default_tokenizer
 
@@ -27,6 +27,7 @@ def _with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    use_small_batches(spark)
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     model = train_quality(docs, labels, METADATA_COLUMNS)
     scored = score_quality(docs, model, METADATA_COLUMNS, quality_col="_quality")
@@ -39,6 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Ids may repeat or be null, so rows are told apart by a number of their own. It decides between
     equal ids, and a row without an id gives way to one that has an id.
     """
+    use_small_batches(spark)
     # Written once, so that a row has the same number wherever the table is read.
     rows = materialise(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     groups = simhash_groups(rows, shingle_words=3, max_bits=2, id_col="_row").join(rows.select("_row", "doc_id"), "_row")
@@ -49,6 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 200 bytes that recur; documents of which nothing is left go."""
+    use_small_batches(spark)
     rest = remove_repeats(docs, length=200)
     # A cut may fall inside a character; what remains of it reads as U+FFFD and is dropped.
     kept = F.col("kept").cast("string")
@@ -64,6 +67,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents' token ids into sequences of 1024."""
+    use_small_batches(spark)
     return pack_pieces(document_pieces(docs, default_tokenizer("byte_bpe_50k.json"), capacity=1024), capacity=1024)
 
 
