@@ -5,8 +5,6 @@
 * ``quarantine_late_requests``: requests split against the fixed table of processing marks.
 * ``request_rate``: requests per line and hour, a tumbling event-time window emitted once the
   watermark passes its end (two chained stateful aggregates: distinct times, then windows).
-* ``correlate_stream``: cycles closed and stored once the line's next request is known and the
-  event-time watermark has passed it; optionally refreshes the KPIs of every touched date.
 * ``provisional_cycles``: per-line state (the open request and the seconds of the readings after it)
   that emits provisional figures when nothing arrives within a processing-time timeout.
 
@@ -17,7 +15,6 @@ loses nor duplicates rows.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,13 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cyclewise.config import DEFAULT, CycleConfig
 from cyclewise.functions.status import current_state, state_history
-from cyclewise.functions.timefmt import epoch_seconds, from_epoch_seconds, hour_start, to_second, with_event_time
-from cyclewise.plans import incremental
-from cyclewise.sinks.store import COMBINED, MARKS, Store
-from cyclewise.sources.feeds import EQUIPMENT, REQUESTS, SCANS, Feeds
-from cyclewise.streaming.sources import arrival_time, read_feed_stream, tagged_feeds
+from cyclewise.functions.timefmt import epoch_seconds, from_epoch_seconds, to_second, with_event_time
+from cyclewise.sinks.store import Store
+from cyclewise.sources.feeds import EQUIPMENT, REQUESTS
+from cyclewise.streaming.sources import arrival_time, clock_stream, read_feed_stream, tagged_feeds
 
 
 def _event_time(df: DataFrame) -> DataFrame:
@@ -141,14 +136,13 @@ def quarantine_late_requests(spark: SparkSession, folder: str, marks: DataFrame,
     )
 
 
-RATE_SCHEMA = "line_id string, hour_start timestamp_ntz, requests long, rows long"
-
-
 def request_rate(spark: SparkSession, folder: str, sink: str, checkpoint: str,
                  lateness: str = "4 days", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Requests per line in tumbling one-hour event-time windows, appended once the watermark
-    passes a window's end: ``requests`` distinct request times, ``rows`` distinct seq."""
-    raw = read_feed_stream(spark, folder, REQUESTS, max_files_per_trigger)
+    passes a window's end: ``requests`` distinct request times, ``rows`` distinct seq. The last
+    windows follow once ``sources.end_input`` has declared the end of the input."""
+    ticks = clock_stream(spark, checkpoint).select(F.col("time").alias("code_timestamp"))
+    raw = read_feed_stream(spark, folder, REQUESTS, max_files_per_trigger).unionByName(ticks, allowMissingColumns=True)
     timed = raw.withColumn("_ts", to_second("code_timestamp").cast("timestamp"))
     per_time = (
         timed.withWatermark("_ts", lateness)
@@ -159,7 +153,7 @@ def request_rate(spark: SparkSession, folder: str, sink: str, checkpoint: str,
     per_hour = per_time.groupBy("line_id", F.window("_ts", "1 hour").alias("_w")).agg(
         F.count(F.lit(1)).alias("requests"), F.sum("_rows").alias("rows")
     )
-    out = per_hour.select(
+    out = per_hour.where(F.col("line_id").isNotNull()).select(
         "line_id", F.col("_w.start").cast("timestamp_ntz").alias("hour_start"), "requests", "rows"
     )
     return (
@@ -171,156 +165,13 @@ def request_rate(spark: SparkSession, folder: str, sink: str, checkpoint: str,
     )
 
 
-def drain_request_rate(spark: SparkSession, folder: str, sink: str) -> None:
-    """On shutdown, store the windows the watermark has not closed yet (the last ``lateness``
-    of data), computed in batch from the landing folder, beside the stream's sink. The
-    stream's sink only lists files committed by the stream, so they go to their own table."""
-    from cyclewise.operators.conform import conform_requests
-    from cyclewise.sources.feeds import REQUESTS_SCHEMA
-
-    req = conform_requests(spark.read.schema(REQUESTS_SCHEMA).parquet(folder))
-    hourly = req.groupBy(
-        "line_id", hour_start("timestamp_conveyor").alias("hour_start")
-    ).agg(F.countDistinct("timestamp_conveyor").alias("requests"), F.count(F.lit(1)).alias("rows"))
-    emitted = spark.read.schema(RATE_SCHEMA).parquet(sink).select("line_id", "hour_start")
-    missing = hourly.join(emitted, ["line_id", "hour_start"], "left_anti")
-    missing.write.mode("overwrite").parquet(f"{sink}_drained")
-
-
-def read_request_rate(spark: SparkSession, sink: str) -> DataFrame:
-    """Windows emitted by the stream plus those drained at shutdown."""
-    rates = spark.read.schema(RATE_SCHEMA)
-    return rates.parquet(sink).unionByName(rates.parquet(f"{sink}_drained"))
-
-
-# --- correlation --------------------------------------------------------------------------
-
-RAW = {REQUESTS: "raw_requests", SCANS: "raw_scans", EQUIPMENT: "raw_equipment"}
-PROGRESS = "stream_progress"
-
-
-# Event-date column of each raw feed (built when used: columns need an active session).
-EVENT_DATE = {
-    REQUESTS: lambda: F.to_date("code_timestamp"),
-    SCANS: lambda: F.to_date("scanner_timestamp"),
-    EQUIPMENT: lambda: F.col("date_field"),
-}
-
-
-def _stored_feeds(store: Store, catalog: DataFrame, since: dt.date | None = None) -> Feeds | None:
-    """The raw rows stored so far as feeds; with ``since``, only event dates from it on (the
-    raw tables are partitioned by event date, so the read is pruned)."""
-    parts = {name: store.read(table) for name, table in RAW.items()}
-    if any(p is None for p in parts.values()):
-        return None
-    if since is not None:
-        parts = {name: p.where(F.col("event_date") >= F.lit(since)) for name, p in parts.items()}
-    marks = store.read(MARKS)
-    if marks is None:
-        marks = store.spark.createDataFrame([], "line_id string, last_processed_time timestamp_ntz, updated_at timestamp_ntz")
-    return Feeds(requests=parts[REQUESTS], scans=parts[SCANS], equipment=parts[EQUIPMENT], catalog=catalog, marks=marks)
-
-
-def _earliest_needed(store: Store) -> dt.date | None:
-    """First event date that any line still needs: the day before its mark or, without a mark,
-    before its first request. None when no request is stored yet."""
-    requests, marks = store.read(RAW[REQUESTS]), store.read(MARKS)
-    if requests is None:
-        return None
-    first = requests.groupBy("line_id").agg(F.min("event_date").alias("needed"))
-    if marks is not None:
-        first = first.join(marks, "line_id", "left").select(
-            F.coalesce(F.to_date("last_processed_time"), "needed").alias("needed")
-        )
-    (earliest,) = first.agg(F.min("needed")).first()
-    return None if earliest is None else earliest - dt.timedelta(days=1)
-
-
-def emit_closed_cycles(store: Store, catalog: DataFrame, watermark: dt.datetime | None,
-                       config: CycleConfig = DEFAULT, refresh_kpis: bool = False,
-                       since: dt.date | None = None) -> None:
-    """Store the combined rows of every cycle closed by ``watermark`` (all cycles, the open
-    ones with their tail, when it is None) past each line's mark, optionally refresh the
-    summaries of the touched dates, then move the marks. ``since`` prunes the raw read."""
-    feeds = _stored_feeds(store, catalog, since)
-    if feeds is None:
-        return
-    marks = feeds.marks
-    rows, new_marks = incremental.incremental_rows(feeds, marks, config, closed_until=watermark)
-    fresh = rows.join(incremental.line_marks(marks), "line_id", "left").where(
-        F.col("mark").isNull() | (F.col("timestamp_conveyor") > F.col("mark"))
-    ).drop("mark")
-    fresh = store._materialize(incremental.with_process_date(fresh))
-    store.insert_ignore(COMBINED, fresh, ["line_id", "timestamp_conveyor", "timestamp_equipment"])
-    if refresh_kpis:
-        from cyclewise.plans.stored import refresh_all
-
-        touched = store._materialize(fresh.select("line_id", "process_date").distinct())
-        refresh_all(store, catalog, touched, config)
-    # Last, so that a repeated batch finds the same rows again and refreshes their dates.
-    old = incremental.line_marks(marks)
-    store.write_marks(
-        old.join(new_marks, "line_id", "full_outer").select(
-            "line_id",
-            F.greatest("new_mark", "mark").alias("last_processed_time"),
-            F.localtimestamp().alias("updated_at"),
-        )
-    )
-
-
-def correlate_stream(spark: SparkSession, folders: dict[str, str], catalog: DataFrame, store: Store,
-                     checkpoint: str, lateness_seconds: int = 4 * 86_400, config: CycleConfig = DEFAULT,
-                     refresh_kpis: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Continuously correlate the feeds into the store's combined table.
-
-    Each micro-batch appends its raw rows (one folder per batch), raises the event-time
-    watermark (latest event time seen minus ``lateness_seconds``) and stores every cycle that
-    the watermark has closed. Call ``finish_stream`` when the input ends to store the open
-    cycles with their tails.
-    """
-    tagged = _event_time(tagged_feeds(spark, folders, max_files_per_trigger))
-    columns = {
-        REQUESTS: ["seq", "line_id", "code_timestamp", "ingested_at"],
-        SCANS: ["seq", "line_id", "scanner_timestamp", "product_code", "operator_id", "work_order", "ingested_at"],
-        EQUIPMENT: ["seq", "line_id", "date_field", "time_field", "status_field", "ingested_at"],
-    }
-    names = {REQUESTS: "requests", SCANS: "scans", EQUIPMENT: "equipment"}
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        for table, cols in columns.items():
-            rows = batch.where(F.col("feed") == names[table]).select(*cols, EVENT_DATE[table]().alias("event_date"))
-            rows.write.mode("overwrite").partitionBy("event_date").parquet(f"{store.path(RAW[table])}/batch={batch_id}")
-        seen = batch.agg(F.max("event_time").alias("t"))
-        progress = store.read(PROGRESS)
-        if progress is not None:
-            seen = seen.unionByName(progress.select(F.col("max_event_time").alias("t")))
-        (latest,) = seen.agg(F.max("t")).first()
-        if latest is None:
-            return
-        spark.createDataFrame([(latest,)], "max_event_time timestamp_ntz").write.mode("overwrite").parquet(
-            store.path(PROGRESS)
-        )
-        watermark = latest - dt.timedelta(seconds=lateness_seconds)
-        since = _earliest_needed(store)
-        emit_closed_cycles(store, catalog, watermark, config, refresh_kpis, since)
-
-    return (
-        tagged.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def finish_stream(store: Store, catalog: DataFrame, config: CycleConfig = DEFAULT, refresh_kpis: bool = False) -> None:
-    """At the end of input: store the remaining cycles, the open ones with their tails."""
-    emit_closed_cycles(store, catalog, None, config, refresh_kpis)
-
-
 # --- provisional figures for open cycles --------------------------------------------------
 
 # Times are whole seconds since 1970 while they are summarised; ABSENT stands for no time or status.
 ABSENT = -(2**63)
+# A request may arrive so many seconds after readings of its cycle. Older readings without one are
+# dropped, or a line that never sends a request would be held in full.
+REQUEST_DELAY = 4 * 86_400
 SUMMARY_SCHEMA = "line_id string, request long, seconds binary, last_reading long, last_status long"
 STATE_SCHEMA = "request long, seconds binary, last_reading long, last_status long"
 FIGURES_SCHEMA = "line_id string, request long, readings long, last_reading long, last_status long"
@@ -334,7 +185,8 @@ def open_cycle(parts: list[tuple]) -> tuple:
     last, status = max(((int(part[2]), int(part[3])) for part in parts), key=lambda reading: reading[0])
     if last <= request:
         last = status = ABSENT
-    return request, seconds[seconds > request].tobytes(), last, status
+    since = request if request > ABSENT or last == ABSENT else last - REQUEST_DELAY
+    return request, seconds[seconds > since].tobytes(), last, status
 
 
 def summarise_events(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
