@@ -866,3 +866,36 @@ SELECT line_id, CAST(rq AS DATE) AS process_date,
 FROM both_rows WHERE rq < TIMESTAMP '2025-09-12 00:00:00'
 GROUP BY ALL HAVING count(*) FILTER (differs) > 0
 """
+
+
+def _period_kpis(kind: str, source: str, time: str, good: str, production: str, products: str, per_hour: str) -> str:
+    """KPIs of each day, week and month; ``time`` is an SQL expression in hundredths of a minute."""
+    n, t = "count(*)", f"CAST({time} AS BIGINT)"
+    return f"""
+SELECT '{kind}' AS kind, member, period, start_date, end_date, count(*) AS total_processes,
+       CAST({_hundredths(f'sum({t})', n, 1)} AS DECIMAL(10,2)) AS average_time_minutes,
+       {production} AS average_production_time_minutes,
+       CAST(max({t}) / 100.0 AS DECIMAL(10,2)) AS max_time_minutes, CAST(min({t}) / 100.0 AS DECIMAL(10,2)) AS min_time_minutes,
+       CAST(floor(sqrt(CAST({n} * sum({t} * {t}) - sum({t}) * sum({t}) AS DOUBLE)) / {n} + 0.5) / 100 AS DECIMAL(10,2)) AS standard_deviation,
+       CAST({_hundredths(f'sum({good})', n, 10000)} AS DECIMAL(5,2)) AS average_efficiency,
+       {products} AS distinct_product_codes, CAST({per_hour} AS DECIMAL(8,2)) AS per_hour
+FROM {source} GROUP BY member, period, start_date, end_date"""
+
+
+PERIOD_STATISTICS_SQL = PROCESS_STATISTICS_CTE + _CYCLES + """,
+days AS (SELECT DISTINCT process_date FROM process),
+spans AS (
+  SELECT process_date, 'day' AS period, process_date AS start_date, process_date AS end_date FROM days
+  UNION ALL SELECT process_date, 'week', CAST(date_trunc('week', process_date) AS DATE), CAST(date_trunc('week', process_date) + INTERVAL 6 DAY AS DATE) FROM days
+  UNION ALL SELECT process_date, 'month', CAST(date_trunc('month', process_date) AS DATE), last_day(process_date) FROM days
+),
+by_operator AS (SELECT c.*, operator_code AS member, period, start_date, end_date FROM cyc c JOIN spans USING (process_date) WHERE operator_code IS NOT NULL),
+by_product AS (SELECT p.*, product_code AS member, period, start_date, end_date FROM process p JOIN spans USING (process_date))
+""" + _period_kpis(
+    "operator", "by_operator", "time_minutes * 100", "is_complete", "CAST(NULL AS DECIMAL(10,2))", "count(DISTINCT product_code)",
+    _hundredths("count(*)", "(date_diff('day', start_date, end_date) * 24 + 1)"),
+) + "\nUNION ALL" + _period_kpis(
+    "product", "by_product", "total_time_minutes * 100", "CASE WHEN time_side_a_minutes > 0 AND time_side_b_minutes > 0 THEN 1 ELSE 0 END",
+    f"CAST({_hundredths('sum(CAST(production_time_minutes * 100 AS BIGINT))', 'count(*)', 1)} AS DECIMAL(10,2))", "CAST(NULL AS BIGINT)",
+    f"CASE WHEN sum(total_time_minutes) = 0 THEN 0 ELSE {_hundredths('count(*) * 6000', 'sum(CAST(total_time_minutes * 100 AS BIGINT))')} END",
+)

@@ -33,14 +33,39 @@ from cyclewise.sources.feeds import Feeds, load_feeds
 class Correlation:
     """Lazily built, shared intermediate plans of one correlation over a set of feeds."""
 
-    def __init__(self, feeds: Feeds, config: CycleConfig = DEFAULT):
+    def __init__(self, feeds: Feeds, config: CycleConfig = DEFAULT, last: dt.date | None = None):
+        """With ``last``, later requests only end the cycles before them."""
         self.feeds = feeds
         self.config = config
+        self.last = last
 
     @classmethod
     def from_dir(cls, spark: SparkSession, tables_dir: str, config: CycleConfig = DEFAULT) -> "Correlation":
         return cls(load_feeds(spark, tables_dir), config)
 
+    @classmethod
+    def for_period(cls, feeds: Feeds, first: dt.date, last: dt.date, config: CycleConfig = DEFAULT) -> "Correlation":
+        """The cycles requested from ``first`` to ``last``, from the rows that they can need.
+
+        A line's last cycle of the period ends at its next request, however late that comes. Readings
+        of later days are read for the lines alone whose cycle runs on.
+        """
+        begin, end = (zoneless(dt.datetime.combine(d, dt.time())) for d in (first, last + dt.timedelta(days=1)))
+        requests = feeds.requests.where(F.col("code_timestamp") >= begin)
+        following = requests.where(F.col("code_timestamp") >= end).groupBy("line_id").agg(F.min("code_timestamp").alias("code_timestamp"))
+        until = F.to_date("code_timestamp")
+        # An open cycle's tail may reach into the next day, too.
+        day_after = last + dt.timedelta(days=1)
+        longer = following.where(until > F.lit(day_after)).select("line_id", until.alias("_until"))
+        (latest,) = longer.agg(F.max("_until")).first()
+        readings = feeds.equipment.where(F.col("date_field").between(F.lit(first), F.lit(day_after)))
+        if latest is not None:
+            later = feeds.equipment.where((F.col("date_field") > F.lit(day_after)) & (F.col("date_field") <= F.lit(latest)))
+            readings = readings.unionByName(later.join(longer, "line_id").where("date_field <= _until").drop("_until"))
+        needed = requests.where(F.col("code_timestamp") < end).unionByName(following, allowMissingColumns=True)
+        scans = feeds.scans.where(F.col("scanner_timestamp") >= begin)
+        return cls(replace(feeds, requests=needed, scans=scans, equipment=readings), config, last)
+
     @cached_property
     def request_events(self) -> DataFrame:
         return conform.request_events(self.feeds.requests)
@@ -55,7 +80,8 @@ class Correlation:
 
     @cached_property
     def windows(self) -> DataFrame:
-        return _windows(self.request_events, self.config)
+        windows = _windows(self.request_events, self.config)
+        return windows if self.last is None else windows.where(F.to_date("timestamp_conveyor") <= F.lit(self.last))
 
     @cached_property
     def first_scans(self) -> DataFrame:
@@ -240,10 +266,8 @@ def interrupted_cycles(spark: SparkSession, tables_dir: str, mask: int = DEFAULT
 def combined_for_period(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2025, 9, 8),
                         last: dt.date = dt.date(2025, 9, 14), operator: str | None = None) -> DataFrame:
     """Combined rows of an inclusive range of request dates, optionally for one operator.
-    Windows are cut over all data first, so a cycle past midnight stays whole."""
-    df = _c(spark, tables_dir).combined.where(
-        F.to_date("timestamp_conveyor").between(F.lit(first), F.lit(last))
-    )
+    A cycle past midnight stays whole."""
+    df = Correlation.for_period(load_feeds(spark, tables_dir), first, last).combined
     if operator is not None:
         df = df.where(F.col("operator_code") == operator)
     return df
@@ -346,7 +370,8 @@ def operator_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def operator_statistics_range(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2025, 9, 8),
                               end: dt.date = dt.date(2025, 9, 14)) -> DataFrame:
     """Operator KPIs over an inclusive date range."""
-    return kpis.operator_statistics_range(_c(spark, tables_dir).summary, start, end)
+    c = Correlation.for_period(load_feeds(spark, tables_dir), start, end)
+    return kpis.operator_statistics_range(c.summary, start, end)
 
 
 def product_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,7 +382,8 @@ def product_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_statistics_range(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2025, 9, 8),
                              end: dt.date = dt.date(2025, 9, 14)) -> DataFrame:
     """Product KPIs over an inclusive date range."""
-    return kpis.product_statistics_range(_c(spark, tables_dir).process, start, end)
+    c = Correlation.for_period(load_feeds(spark, tables_dir), start, end)
+    return kpis.product_statistics_range(c.process, start, end)
 
 
 def active_operators(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cyclewise.config import DEFAULT, CycleConfig
-from cyclewise.operators import audit, conform, cycles, kpis, reports
+from cyclewise.operators import audit, conform, cycles, kpis, periods, reports
 from cyclewise.operators.correlate import COMBINED_COLUMNS, COMBINED_KEY
 from cyclewise.plans import incremental
 from cyclewise.plans.batch import Correlation
 from cyclewise.sinks.store import (
-    COMBINED, DAILY, MARKS, OPERATOR, OVERLONG, PROCESS, PRODUCT, REJECTED, Store, new_store,
+    COMBINED, DAILY, KPI_PARTS, MARKS, OPERATOR, OVERLONG, PROCESS, PRODUCT, REJECTED, Store, new_store,
 )
 from cyclewise.sources.feeds import Feeds, load_feeds
 
@@ -178,10 +178,20 @@ def refresh_products(store: Store, dates: DataFrame | None = None, rebuild: bool
                  ["line_id", "product_code", "start_date", "end_date"], complete=dates if rebuild else None)
 
 
+def refresh_parts(store: Store, catalog: DataFrame, dates: DataFrame | None = None, config: CycleConfig = DEFAULT,
+                  facts: DataFrame | None = None) -> None:
+    """Replace the partial aggregates of the given (line_id, process_date) pairs, from which the KPIs
+    of any period are added up."""
+    facts = _facts(store, dates) if facts is None else facts
+    parts = periods.daily_parts(cycles.cycle_summary(facts), cycles.process_statistics(facts, catalog, config))
+    days = incremental.with_process_date(facts) if dates is None else dates
+    store.replace_days(KPI_PARTS, parts, days.select("line_id", "process_date").distinct())
+
+
 def refresh_all(store: Store, catalog: DataFrame, dates: DataFrame | None = None,
                 config: CycleConfig = DEFAULT, rebuild: bool = False) -> None:
-    """Daily, operator, process and then product statistics for the given dates. The combined rows
-    are read once, into one row per cycle."""
+    """Daily, operator, process and then product statistics for the given dates, and the parts of
+    period statistics. The combined rows are read once, into one row per cycle."""
     if dates is not None:
         dates = dates.select("line_id", "process_date")
     facts = store._materialize(_facts(store, dates))
@@ -189,6 +199,7 @@ def refresh_all(store: Store, catalog: DataFrame, dates: DataFrame | None = None
     refresh_operators(store, dates, facts, rebuild)
     refresh_processes(store, catalog, dates, config, facts, rebuild)
     refresh_products(store, dates, rebuild)
+    refresh_parts(store, catalog, dates, config, facts)
 
 
 PROCESS_OUT = [
@@ -287,6 +298,14 @@ def production_report(spark: SparkSession, tables_dir: str, start: dt.date = dt.
     return report_period(store, start, end, **options)
 
 
+def period_statistics(spark: SparkSession, tables_dir: str, kind: str | None = None, member: str | None = None) -> DataFrame:
+    """Operator and product KPIs of every day, week and month over all lines, from the stored parts;
+    with ``kind`` and ``member``, of one operator or product only."""
+    store, feeds = _prepared_store(spark, tables_dir)
+    refresh_parts(store, feeds.catalog)
+    return periods.calendar_statistics(periods.only(store.read(KPI_PARTS), kind, member))
+
+
 def touched_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request dates an incremental run from the processing marks touches, with cycle counts."""
     feeds = load_feeds(spark, tables_dir)

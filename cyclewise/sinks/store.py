@@ -30,6 +30,7 @@ PRODUCT = "product"
 REJECTED = "rejected_readings"
 OVERLONG = "overlong_cycles"
 REPAIRS = "unfinished_repairs"
+KPI_PARTS = "kpi_parts"
 
 VERSION = "version"  # partition column of the mark table
 SCHEMA_TABLE = "schema string"  # one row beside each table: its columns as JSON
@@ -42,6 +43,7 @@ PARTITIONS = {
     OPERATOR: "start_date",
     PRODUCT: "start_date",
     OVERLONG: "process_date",
+    KPI_PARTS: "process_date",
 }
 
 
