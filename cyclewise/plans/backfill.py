@@ -22,7 +22,7 @@ from cyclewise.operators.intervals import assign_to_windows
 from cyclewise.plans import stored
 from cyclewise.plans.batch import Correlation
 from cyclewise.plans.incremental import with_process_date
-from cyclewise.sinks.store import COMBINED, REJECTED, REPAIRS, Store, new_store
+from cyclewise.sinks.store import COMBINED, REJECTED, Store, new_store
 from cyclewise.sources.feeds import Feeds, load_feeds
 
 DAY = ["line_id", "process_date"]
@@ -95,9 +95,8 @@ def backfill(store: Store, feeds: Feeds, since: dt.datetime, config: CycleConfig
     """Bring ``store`` to what a run over all ``feeds`` gives, where it holds the rows that arrived
     before ``since``. Returns ``compare_days`` of what was stored and what is stored now.
 
-    The order in which late rows arrived does not matter, and a second run changes nothing. The days
-    to refresh are noted before their rows are replaced, so a run that was stopped is made good by
-    the next one.
+    The order in which late rows arrived does not matter, and a second run changes nothing. All
+    changes are published at once, so a run that is stopped leaves the store as it was.
     """
     late = arrived(feeds, F.col("ingested_at") >= zoneless(since))
     c = Correlation(feeds, config)
@@ -106,16 +105,11 @@ def backfill(store: Store, feeds: Feeds, since: dt.datetime, config: CycleConfig
     before = store.read(COMBINED).join(days, DAY, "left_semi")
     report = store._materialize(compare_days(before, after))
 
-    changed = report.select(*DAY)
-    unfinished = store.read(REPAIRS)
-    if unfinished is not None:
-        changed = store._materialize(changed.unionByName(unfinished).distinct())
-    store.replace_table(REPAIRS, changed)
-    store.replace_days(COMBINED, after.join(report, DAY, "left_semi"), report.select(*DAY))
-    stored.refresh_all(store, feeds.catalog, changed, config, rebuild=True)
-    store.replace_table(REJECTED, conform.quarantined_readings(feeds.equipment))
-    store.write_marks(stored.scanned_marks(c))
-    store.replace_table(REPAIRS, changed.limit(0))
+    with store.transaction():
+        store.replace_days(COMBINED, after.join(report, DAY, "left_semi"), report.select(*DAY))
+        stored.refresh_all(store, feeds.catalog, report.select(*DAY), config, rebuild=True)
+        store.replace_table(REJECTED, conform.quarantined_readings(feeds.equipment))
+        store.write_marks(stored.scanned_marks(c))
     return report
 
 

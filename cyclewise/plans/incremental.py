@@ -67,19 +67,8 @@ def _after_marks(df: DataFrame, ts: str, marks: DataFrame, inclusive: bool) -> D
     return joined.where(F.col("mark").isNull() | keep).drop("mark")
 
 
-def earliest_mark(feeds: Feeds, marks: DataFrame) -> dt.datetime | None:
-    """The earliest mark of all lines with requests; None when one of them starts from scratch."""
-    lines = feeds.requests.where(F.col("line_id").isNotNull()).select("line_id").distinct()
-    first, whole = lines.join(line_marks(marks), "line_id", "left").agg(
-        F.min("mark"), F.bool_or(F.col("mark").isNull())
-    ).first()
-    return None if whole else first
-
-
-def feeds_since(feeds: Feeds, mark: dt.datetime | None) -> Feeds:
+def feeds_since(feeds: Feeds, mark: dt.datetime) -> Feeds:
     """The feed rows that can matter from ``mark`` on, by filters that the Parquet scan can use."""
-    if mark is None:
-        return feeds
     return replace(
         feeds,
         requests=feeds.requests.where(F.col("code_timestamp") >= zoneless(mark)),
@@ -88,6 +77,33 @@ def feeds_since(feeds: Feeds, mark: dt.datetime | None) -> Feeds:
     )
 
 
+def unread_feeds(feeds: Feeds, marks: DataFrame) -> tuple[Feeds, dt.datetime | None]:
+    """The feed rows that a run from the marks can need, and the time that no line starts before.
+
+    Lines without a mark need their whole history. It is read apart, so the other lines' rows are
+    still dropped in the scan; the time is then None.
+    """
+    lines = feeds.requests.where(F.col("line_id").isNotNull()).select("line_id").distinct()
+    starts = lines.join(line_marks(marks), "line_id", "left")
+    first, fresh = starts.agg(F.min("mark"), F.bool_or(F.col("mark").isNull())).first()
+    if first is None:
+        return feeds, None
+    recent = feeds_since(feeds, first)
+    if not fresh:
+        return recent, first
+    new_lines = starts.where(F.col("mark").isNull()).select("line_id")
+
+    def with_history(new: DataFrame, rows: DataFrame, older) -> DataFrame:
+        return new.unionByName(rows.where(older).join(new_lines, "line_id", "left_semi").select(new.columns))
+
+    return replace(
+        feeds,
+        requests=with_history(recent.requests, feeds.requests, F.col("code_timestamp") < zoneless(first)),
+        scans=with_history(recent.scans, feeds.scans, F.col("scanner_timestamp") < zoneless(first)),
+        equipment=with_history(recent.equipment, feeds.equipment, F.col("date_field") < F.lit(first.date())),
+    ), None
+
+
 def incremental_rows(feeds: Feeds, marks: DataFrame, config: CycleConfig = DEFAULT,
                      request_limit: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Combined rows of requests at or after each line's mark, and the new marks.
@@ -117,8 +133,8 @@ def with_process_date(rows: DataFrame) -> DataFrame:
 
 def run_incremental(store: Store, feeds: Feeds, config: CycleConfig = DEFAULT,
                     start: DataFrame | None = None, request_limit: DataFrame | None = None) -> DataFrame:
-    """One incremental run against ``store``: replace each line's rows from its start point,
-    then move the marks. Returns the start points used (line_id, mark).
+    """One incremental run against ``store``: replace each line's rows from its start point and
+    move the marks, both at once. Returns the start points used (line_id, mark).
 
     ``start`` (line_id, mark) defaults to the stored marks (the feed's processing_marks on the
     first run). The new mark of a line is its latest processed request with a scan, or the
@@ -130,24 +146,25 @@ def run_incremental(store: Store, feeds: Feeds, config: CycleConfig = DEFAULT,
     stored = line_marks(marks)
     begin = stored if start is None else start
     begin_marks = begin.withColumnRenamed("mark", "last_processed_time")
-    earliest = earliest_mark(feeds, begin_marks)
-    rows, new_marks = incremental_rows(feeds_since(feeds, earliest), begin_marks, config, request_limit)
+    unread, earliest = unread_feeds(feeds, begin_marks)
+    rows, new_marks = incremental_rows(unread, begin_marks, config, request_limit)
     lines = conform.request_events(feeds.requests).select("line_id").distinct()
     cut = lines.join(begin, "line_id", "left").select("line_id", F.col("mark").alias("cut"))
-    store.replace_from(COMBINED, with_process_date(rows), cut, "timestamp_conveyor",
-                       None if earliest is None else earliest.date())
-    advanced = stored.join(new_marks, "line_id", "full_outer").select(
-        "line_id",
-        F.greatest("new_mark", "mark").alias("last_processed_time"),
-        F.when(F.col("new_mark").isNotNull(), F.localtimestamp()).alias("_written"),
-    )
-    prior = marks.select("line_id", F.col("updated_at").alias("_prior"))
-    store.write_marks(
-        advanced.join(prior, "line_id", "left").select(
-            "line_id", "last_processed_time",
-            F.coalesce("_written", "_prior", F.localtimestamp()).alias("updated_at"),
+    with store.transaction():
+        store.replace_from(COMBINED, with_process_date(rows), cut, "timestamp_conveyor",
+                           None if earliest is None else earliest.date())
+        advanced = stored.join(new_marks, "line_id", "full_outer").select(
+            "line_id",
+            F.greatest("new_mark", "mark").alias("last_processed_time"),
+            F.when(F.col("new_mark").isNotNull(), F.localtimestamp()).alias("_written"),
+        )
+        prior = marks.select("line_id", F.col("updated_at").alias("_prior"))
+        store.write_marks(
+            advanced.join(prior, "line_id", "left").select(
+                "line_id", "last_processed_time",
+                F.coalesce("_written", "_prior", F.localtimestamp()).alias("updated_at"),
+            )
         )
-    )
     return begin
 
 

@@ -34,9 +34,10 @@ def correlate_batch(store: Store, feeds: Feeds, config: CycleConfig = DEFAULT) -
     """Correlate all feeds into the combined table (existing keys win), then write the marks:
     per line, the latest request that got a scan. Readings without a usable time are kept apart."""
     c = Correlation(feeds, config)
-    store.replace_table(REJECTED, conform.quarantined_readings(feeds.equipment))
-    store.insert_ignore(COMBINED, incremental.with_process_date(c.combined), COMBINED_KEY)
-    store.write_marks(scanned_marks(c))
+    with store.transaction():
+        store.replace_table(REJECTED, conform.quarantined_readings(feeds.equipment))
+        store.insert_ignore(COMBINED, incremental.with_process_date(c.combined), COMBINED_KEY)
+        store.write_marks(scanned_marks(c))
 
 
 def scanned_marks(c: Correlation) -> DataFrame:
@@ -194,12 +195,13 @@ def refresh_all(store: Store, catalog: DataFrame, dates: DataFrame | None = None
     period statistics. The combined rows are read once, into one row per cycle."""
     if dates is not None:
         dates = dates.select("line_id", "process_date")
-    facts = store._materialize(_facts(store, dates))
-    refresh_daily(store, dates, facts, rebuild)
-    refresh_operators(store, dates, facts, rebuild)
-    refresh_processes(store, catalog, dates, config, facts, rebuild)
-    refresh_products(store, dates, rebuild)
-    refresh_parts(store, catalog, dates, config, facts)
+    with store.transaction():
+        facts = store._materialize(_facts(store, dates))
+        refresh_daily(store, dates, facts, rebuild)
+        refresh_operators(store, dates, facts, rebuild)
+        refresh_processes(store, catalog, dates, config, facts, rebuild)
+        refresh_products(store, dates, rebuild)
+        refresh_parts(store, catalog, dates, config, facts)
 
 
 PROCESS_OUT = [
@@ -309,7 +311,8 @@ def period_statistics(spark: SparkSession, tables_dir: str, kind: str | None = N
 def touched_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request dates an incremental run from the processing marks touches, with cycle counts."""
     feeds = load_feeds(spark, tables_dir)
-    rows, _ = incremental.incremental_rows(feeds, feeds.marks)
+    unread, _ = incremental.unread_feeds(feeds, feeds.marks)
+    rows, _ = incremental.incremental_rows(unread, feeds.marks)
     return incremental.touched_dates(rows)
 
 

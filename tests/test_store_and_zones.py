@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cyclewise.functions.timefmt import hour_start, seconds_between, to_second
 from cyclewise.plans import incremental, stored
-from cyclewise.sinks.store import COMBINED, OVERLONG, REJECTED, new_store
+from cyclewise.sinks.store import COMBINED, DAILY, OVERLONG, REJECTED, Store, new_store
 from cyclewise.sources.feeds import EQUIPMENT_SCHEMA
 
 import worked_example
@@ -59,10 +59,61 @@ def test_files_follow_the_amount_of_data(spark):
     assert store.read(COMBINED).count() == 3000
 
 
-def test_reads_start_at_the_earliest_mark_when_every_line_has_one(spark):
+def test_only_new_lines_have_their_history_read(spark):
     feeds = worked_example.feeds(spark)
     mark = worked_example.at("08:30:00")
     one = spark.createDataFrame([(worked_example.LINE, mark, mark)], feeds.marks.schema)
-    assert incremental.earliest_mark(feeds, one) == mark
-    assert incremental.feeds_since(feeds, mark).requests.count() == 2
-    assert incremental.earliest_mark(feeds, feeds.marks) is None
+    unread, earliest = incremental.unread_feeds(feeds, one)
+    assert earliest == mark and unread.requests.count() == 2
+    assert incremental.unread_feeds(feeds, feeds.marks)[1] is None
+    # The same rows again as those of a new line, which has no mark.
+    both = replace(feeds, requests=feeds.requests.unionByName(feeds.requests.withColumn("line_id", F.lit("new"))))
+    unread, earliest = incremental.unread_feeds(both, one)
+    assert earliest is None
+    counts = {r.line_id: r["count"] for r in unread.requests.groupBy("line_id").count().collect()}
+    assert counts == {worked_example.LINE: 2, "new": feeds.requests.count()}
+
+
+KEY = ["line_id", "date", "code"]
+
+
+def figures(spark, rows):
+    # Made-up figures per line, day and code.
+    return spark.createDataFrame([(line, dt.date(2024, 1, day), code, n) for line, day, code, n in rows], "line_id string, date date, code string, n int")
+
+
+def content(store):
+    return sorted((r.line_id, r.date.day, r.code or "", r.n) for r in store.read(DAILY).collect())
+
+
+def test_an_upsert_writes_only_the_days_that_it_changes(spark):
+    store = new_store(spark)
+    store.upsert(DAILY, figures(spark, [("A", 1, "x", 1), ("A", 1, None, 2), ("B", 1, "x", 3), ("B", 2, "x", 4)]), KEY)
+    created = {tuple(r)[:3]: r.created_at for r in store.read(DAILY).collect()}
+    reader = store.read(DAILY)
+    store.upsert(DAILY, figures(spark, [("A", 1, None, 5), ("A", 1, "y", 6)]), KEY)
+    assert content(store) == [("A", 1, "", 5), ("A", 1, "x", 1), ("A", 1, "y", 6), ("B", 1, "x", 3), ("B", 2, "x", 4)]
+    newest = max(f.split("segment=")[1].split("/")[0] for f in store.read(DAILY).inputFiles() if "/daily/" in f)
+    assert {r.line_id for r in spark.read.parquet(store.path(f"daily/segment={newest}")).collect()} == {"A"}
+    for row in store.read(DAILY).collect():
+        assert row.created_at == created.get(tuple(row)[:3], row.created_at)
+        assert (row.updated_at > row.created_at) == (row.n == 5)
+    store.upsert(DAILY, figures(spark, [("B", 2, "z", 7)]), KEY, complete=figures(spark, [("B", 2, "", 0), ("B", 1, "", 0)]).select("line_id", "date"))
+    after = [("A", 1, "", 5), ("A", 1, "x", 1), ("A", 1, "y", 6), ("B", 2, "z", 7)]
+    assert content(store) == after
+    store.compact(DAILY)
+    assert content(store) == after
+    store.insert_ignore(DAILY, store.read(DAILY).withColumn("n", F.lit(0)).withColumn("code", F.lit("x")).dropDuplicates(KEY), KEY)
+    assert content(store) == [("A", 1, "", 5), ("A", 1, "x", 1), ("A", 1, "y", 6), ("B", 2, "x", 0), ("B", 2, "z", 7)]
+    assert reader.count() == 4  # as it was when it was opened
+
+
+def test_a_run_that_stops_changes_nothing(spark):
+    store = new_store(spark)
+    store.upsert(DAILY, figures(spark, [("A", 1, "x", 1)]), KEY)
+    with pytest.raises(RuntimeError), store.transaction():
+        store.upsert(DAILY, figures(spark, [("A", 1, "x", 2)]), KEY)
+        store.replace_table(REJECTED, figures(spark, []))
+        assert content(store) == [("A", 1, "x", 2)] and content(Store(spark, store.root)) == [("A", 1, "x", 1)]
+        raise RuntimeError("stopped")
+    assert content(store) == [("A", 1, "x", 1)] and store.read(REJECTED) is None
