@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -129,20 +130,38 @@ def evolve(lengths: list[int], capacity: int, seeds: list[Bins], rng: random.Ran
     return scored[0][2]
 
 
-def pack_lengths(
-    items: DataFrame, capacity: int, shard_items: int = 4096, islands: int = 2, epochs: int = 2,
-    population: int = 4, generations: int = 8,
-) -> DataFrame:
+def pack_lengths(items: DataFrame, capacity: int, shard_items: int = 4096, **search: int) -> DataFrame:
     """Place each item (``key`` long, unique; ``length``) in a sequence of at most ``capacity``.
 
-    Returns ``key``, ``sequence_id`` and ``offset``; sequences have no gaps. An item of
-    ``capacity`` or more has a sequence of its own; a null length counts as 0.
+    Every shard leaves some sequences badly filled. Their items are dealt anew and packed together,
+    again and again until they fit one shard, so that what is left over does not grow with the
+    number of shards. Returns ``key``, ``sequence_id`` and ``offset``; sequences have no gaps. An item
+    of ``capacity`` or more has a sequence of its own; a null length counts as 0.
     """
-    shards = max(1, math.ceil(items.count() / shard_items))
-    dealt = items.select(
-        "key", F.coalesce("length", F.lit(0)).cast("long").alias("length"),
-        F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"),
-    )
+    rest = items.select("key", F.coalesce("length", F.lit(0)).cast("long").alias("length"))
+    left, level, done = rest.count(), 0, []
+    while True:
+        shards = max(1, math.ceil(left / shard_items))
+        packed = materialise(_pack_shards(rest, capacity, shards, level, **search), "packed")
+        loose = packed.groupBy("sequence_id").agg(F.sum("length").alias("filled")).where(F.col("filled") < 0.995 * capacity)
+        rest = packed.join(loose, "sequence_id", "left_semi").select("key", "length")
+        before, left, level = left, rest.count(), level + 1
+        # Items that mostly fill sequences badly do so in any company.
+        if shards == 1 or left > before / 2:
+            done.append(packed)
+            break
+        done.append(packed.join(loose, "sequence_id", "left_anti").select(packed.columns))
+    placed = reduce(DataFrame.unionByName, done)
+    before = Window.partitionBy("sequence_id").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    return placed.select("key", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
+
+
+def _pack_shards(
+    items: DataFrame, capacity: int, shards: int, level: int, islands: int = 2, epochs: int = 2,
+    population: int = 4, generations: int = 8,
+) -> DataFrame:
+    """``key``, ``length`` and ``sequence_id`` of all items, each shard packed on its own."""
+    dealt = items.select("key", "length", F.pmod(F.xxhash64(F.lit(level), "key"), F.lit(shards)).alias("shard"))
     state = (
         dealt.groupBy("shard")
         .agg(F.sort_array(F.collect_list(F.struct("length", "key"))).alias("items"))
@@ -175,12 +194,10 @@ def pack_lengths(
             state = state.withColumn("migrant", F.coalesce(F.lead("own").over(around), F.first("own").over(whole)))
         state = state.drop("score").mapInArrow(advance(epoch), schema)
     best = state.groupBy("shard").agg(F.max_by(F.struct("keys", "lengths", "own"), F.struct("score", "island")).alias("b"))
-    placed = best.select("shard", F.explode(F.arrays_zip("b.keys", "b.lengths", "b.own")).alias("i")).select(
+    return best.select("shard", F.explode(F.arrays_zip("b.keys", "b.lengths", "b.own")).alias("i")).select(
         F.col("i.keys").alias("key"), F.col("i.lengths").alias("length"),
-        (F.col("shard") * 2**31 + F.col("i.own")).alias("sequence_id"),
+        (F.lit(level).cast("long") * 2**58 + F.col("shard") * 2**31 + F.col("i.own")).alias("sequence_id"),
     )
-    before = Window.partitionBy("sequence_id").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.select("key", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
 
 
 def _bins(own: np.ndarray) -> Bins:
