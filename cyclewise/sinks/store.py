@@ -34,6 +34,9 @@ PRODUCT = "product"
 REJECTED = "rejected_readings"
 OVERLONG = "overlong_cycles"
 KPI_PARTS = "kpi_parts"
+LOADED_REQUESTS = "loaded_requests"
+LOADED_SCANS = "loaded_scans"
+REJECTED_RECORDS = "rejected_records"
 
 SEGMENT = "segment"
 MANIFEST = "manifest string, version long"
@@ -47,6 +50,9 @@ PARTITIONS = {
     PRODUCT: "start_date",
     OVERLONG: "process_date",
     KPI_PARTS: "process_date",
+    LOADED_REQUESTS: "event_date",
+    LOADED_SCANS: "event_date",
+    REJECTED_RECORDS: "feed",
 }
 
 
