@@ -899,3 +899,42 @@ by_product AS (SELECT p.*, product_code AS member, period, start_date, end_date
     f"CAST({_hundredths('sum(CAST(production_time_minutes * 100 AS BIGINT))', 'count(*)', 1)} AS DECIMAL(10,2))", "CAST(NULL AS BIGINT)",
     f"CASE WHEN sum(total_time_minutes) = 0 THEN 0 ELSE {_hundredths('count(*) * 6000', 'sum(CAST(total_time_minutes * 100 AS BIGINT))')} END",
 )
+
+_PHASES = ["conveyor_to_code", "code_to_start", "time_side_a", "auto_flip_time", "manual_flip_time", "time_side_b", "final_time"]
+
+SLOW_PHASES_SQL = PROCESS_STATISTICS_CTE + ", phases AS (" + " UNION ALL ".join(
+    f"SELECT line_id, timestamp_conveyor, '{p}' AS phase, product_code, {p}_minutes AS minutes FROM process WHERE {p}_minutes > 0"
+    for p in _PHASES
+) + """),
+usual AS (
+  SELECT product_code, phase, list(minutes ORDER BY minutes) AS v, count(*) AS n FROM phases GROUP BY product_code, phase
+),
+quartiles AS (SELECT product_code, phase, v[(n + 3) // 4] AS q1, v[(n + 1) // 2] AS median, v[(3 * n + 3) // 4] AS q3 FROM usual)
+SELECT p.line_id, p.timestamp_conveyor, p.phase, p.product_code, p.minutes, q.median AS usual_minutes, p.minutes - q.median AS lost_minutes
+FROM phases p JOIN quartiles q ON q.phase = p.phase AND q.product_code IS NOT DISTINCT FROM p.product_code
+WHERE p.minutes > q.q3 + 3 * (q.q3 - q.q1)
+"""
+
+LINE_TIME_ACCOUNT_SQL = "WITH " + _FEEDS + """,
+firsts AS (SELECT * FROM eq QUALIFY row_number() OVER (PARTITION BY line_id, ts ORDER BY seq) = 1),
+held AS (
+  SELECT line_id, ts, """ + _DECODE_CURRENT + """ AS state,
+         least(ts + INTERVAL 10 MINUTE, coalesce(lead(ts) OVER (PARTITION BY line_id ORDER BY ts), ts + INTERVAL 10 MINUTE)) AS until
+  FROM firsts
+),
+days AS (SELECT line_id, unnest(generate_series(date_trunc('day', min(ts)), max(ts), INTERVAL 1 DAY)) AS day FROM firsts GROUP BY line_id),
+spent AS (
+  SELECT d.line_id, d.day, h.state,
+         CAST(sum(date_diff('second', greatest(h.ts, d.day), least(h.until, d.day + INTERVAL 1 DAY))) AS BIGINT) AS seconds
+  FROM days d JOIN held h ON h.line_id = d.line_id AND h.ts < d.day + INTERVAL 1 DAY AND h.until > d.day
+  GROUP BY d.line_id, d.day, h.state
+),
+whole AS (
+  SELECT * FROM spent
+  UNION ALL SELECT d.line_id, d.day, 'no_data', 86400 - coalesce(CAST(sum(s.seconds) AS BIGINT), 0)
+  FROM days d LEFT JOIN spent s USING (line_id, day) GROUP BY d.line_id, d.day
+)
+SELECT line_id, CAST(day AS DATE) AS date, state, seconds,
+       CAST(""" + _hundredths("seconds", "86400", 10000) + """ AS DECIMAL(5,2)) AS share_percent
+FROM whole WHERE seconds > 0
+"""

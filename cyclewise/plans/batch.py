@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cyclewise.config import DEFAULT, CycleConfig
 from cyclewise.functions.status import current_state, has_mask, is_complete_status, state_count, state_history
 from cyclewise.functions.timefmt import zoneless
-from cyclewise.operators import audit, conform, cycles, kpis, reports
+from cyclewise.operators import audit, conform, cycles, kpis, losses, reports
 from cyclewise.operators.correlate import (
     catalog_lookup as _catalog_lookup,
     combine,
@@ -514,3 +514,13 @@ def approx_daily_distinct_operators(spark: SparkSession, tables_dir: str) -> Dat
 def approx_wait_seconds_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate deciles of the start wait per line and week."""
     return reports.approx_wait_seconds_histogram(_c(spark, tables_dir).summary)
+
+
+def slow_phases(spark: SparkSession, tables_dir: str, factor: int = 3) -> DataFrame:
+    """Phases that took far longer than is usual for the product, with the time lost."""
+    return losses.slow_phases(_c(spark, tables_dir).process, factor)
+
+
+def line_time_account(spark: SparkSession, tables_dir: str, hold_minutes: int = 10) -> DataFrame:
+    """Every second of each line's day by state, or as missing data."""
+    return losses.line_time_account(conform.reading_events(load_feeds(spark, tables_dir).equipment), hold_minutes)

@@ -86,6 +86,8 @@ CASES = [
     (batch.product_changeovers, sql.PRODUCT_CHANGEOVERS_SQL),
     (batch.line_stoppages, sql.LINE_STOPPAGES_SQL),
     (stored.production_report, sql.PRODUCTION_REPORT_SQL),
+    (batch.slow_phases, sql.SLOW_PHASES_SQL),
+    (batch.line_time_account, sql.LINE_TIME_ACCOUNT_SQL),
     (stored.period_statistics, sql.PERIOD_STATISTICS_SQL),
     (backfill.backfill_late_arrivals, sql.BACKFILL_LATE_ARRIVALS_SQL),
     (stored.refresh_analytics_for_dates, sql.REFRESH_ANALYTICS_FOR_DATES_SQL),
