@@ -149,10 +149,17 @@ def _features(rows: DataFrame) -> tuple[dict[str, np.ndarray], Views]:
             yield pa.RecordBatch.from_arrays([part["id"], part["y"], part["teacher"], *packed], ["id", "y", "teacher", "text", "meta"])
 
     got = rows.mapInArrow(features, "id long, y double, teacher int, text binary, meta binary").toArrow()
-    got = got.sort_by([("id", "ascending"), ("text", "ascending")])
-    views = tuple(
-        np.frombuffer(b"".join(got[c].to_pylist()), np.float32).reshape(len(got), -1 if len(got) else 0) for c in ("text", "meta")
-    )
+    got = got.sort_by([("id", "ascending"), ("text", "ascending")]).combine_chunks()
+
+    def view(name: str) -> np.ndarray:
+        """The rows stand one after another in Arrow's buffer, which is used without a copy."""
+        if not len(got):
+            return np.zeros((0, 0), np.float32)
+        rows = got[name].chunk(0)
+        width = len(rows[0].as_py()) // 4
+        return np.frombuffer(rows.buffers()[2], np.float32, len(rows) * width).reshape(len(rows), width)
+
+    views = view("text"), view("meta")
     return {c: got[c].to_numpy() for c in ("id", "y", "teacher")}, views
 
 
