@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the landing folders of the three feeds.
 
-* ``dedup_feeds``: replayed rows dropped with ``dropDuplicatesWithinWatermark`` on arrival time.
+* ``dedup_feeds``: replayed rows dropped, however late, by an exact record of the rows so far.
 * ``decode_readings``: readings decoded as they arrive; rows without an event time quarantined.
 * ``quarantine_late_requests``: requests split against the fixed table of processing marks.
 * ``request_rate``: requests per line and hour, a tumbling event-time window emitted once the
@@ -28,6 +28,7 @@ from cyclewise.functions.status import current_state, state_history
 from cyclewise.functions.timefmt import epoch_seconds, from_epoch_seconds, to_second, with_event_time
 from cyclewise.sinks.store import Store
 from cyclewise.sources.feeds import EQUIPMENT, REQUESTS
+from cyclewise.streaming.seen import SeenRows
 from cyclewise.streaming.sources import arrival_time, clock_stream, read_feed_stream, tagged_feeds
 
 
@@ -50,18 +51,26 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def dedup_feeds(spark: SparkSession, folders: dict[str, str], sink: str, checkpoint: str,
-                horizon: str = "4 days", max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """One row per (feed, seq) with line_id, event_time and the first arrival's ingested_at."""
-    tagged = _event_time(tagged_feeds(spark, folders, max_files_per_trigger))
-    deduped = (
-        tagged.withColumn("_arrival", arrival_time())
-        .withWatermark("_arrival", horizon)
-        .dropDuplicatesWithinWatermark(["feed", "seq"])
-        .select("feed", "seq", "line_id", "event_time", "ingested_at")
-    )
+                max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """One row per (feed, seq) with line_id, event_time and the first arrival's ingested_at.
+
+    A replay is dropped however late it comes: ``SeenRows`` keeps one bit for every row so far, in a
+    folder beside the checkpoint. Rows without a ``seq`` cannot be told from replays and all stay.
+    """
+    columns = ["feed", "seq", "line_id", "event_time", "ingested_at"]
+    rows = _event_time(tagged_feeds(spark, folders, max_files_per_trigger)).select(columns)
+    seen = SeenRows(spark, f"{checkpoint}-seen")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = F.min(F.struct("ingested_at", "line_id", "event_time")).alias("first")
+        numbered = batch.where("seq is not null").groupBy("feed", "seq").agg(first).select("feed", "seq", "first.*")
+        arrived = numbered.unionByName(batch.where("seq is null")).select(columns).persist()
+        _write_batch(seen.drop_seen(arrived, batch_id), sink, batch_id)
+        seen.record(arrived, batch_id)
+        arrived.unpersist()
+
     return (
-        deduped.writeStream.format("parquet")
-        .option("path", sink)
+        rows.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

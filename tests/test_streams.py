@@ -1,8 +1,10 @@
 """The streaming jobs, fed with slices of the feeds in order of arrival."""
 
 import datetime as dt
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
@@ -15,6 +17,7 @@ from cyclewise.sinks.store import COMBINED, MARKS, new_store
 from cyclewise.sources.feeds import EQUIPMENT, REQUESTS, SCANS, load_feeds
 from cyclewise.streaming import jobs
 from cyclewise.streaming.cycles import correlate_stream
+from cyclewise.streaming.seen import SeenRows
 from cyclewise.streaming.sources import end_input
 
 FIRST, LAST = dt.datetime(2025, 9, 1), dt.datetime(2025, 10, 10)
@@ -100,6 +103,20 @@ def test_replays_are_dropped_across_runs(spark, feeds, tmp_path):
     assert rows_of(found.select("feed", "seq", "event_time")) == rows_of(whole.select("feed", "seq", "event_time"))
 
 
+def test_a_replay_is_dropped_at_any_age_and_a_repeated_batch_finds_its_rows_again(spark, tmp_path):
+    seen = SeenRows(spark, str(tmp_path / "seen"), join_every=3)
+    numbers = [[-40_000, -1, 0, 1, 32_768, 32_769, None], [2, 10**12], [], [7], [8], [9], [10], [11]]
+    batches = [spark.createDataFrame([("scans", n) for n in b], "feed string, seq long") for b in numbers]
+    for k, batch in enumerate(batches):
+        for _ in range(2):
+            assert rows_of(seen.drop_seen(batch, k)) == rows_of(batch)
+            seen.record(batch, k)
+    everything = reduce(DataFrame.unionByName, batches)
+    other = spark.createDataFrame([("requests", 1), ("scans", 3), ("scans", -2)], "feed string, seq long")
+    left = seen.drop_seen(everything.unionByName(other), len(batches))
+    assert rows_of(left) == rows_of(other.unionByName(spark.createDataFrame([("scans", None)], other.schema)))
+
+
 def test_readings_are_decoded_or_kept_apart(spark, feeds, tmp_path):
     store = new_store(spark, "decode")
     for folders in arriving(feeds, tmp_path, 2):
