@@ -1,7 +1,8 @@
 """SentencePiece BPE encoding and decoding with array operations.
 
 All words of a batch are merged at once. A round finds the best-ranked pair of each word, merges
-its leftmost place, and closes the gaps; words without a pair drop out.
+its places from the left, and closes the gaps; words without a pair drop out. Words are cut first
+where no piece spans two neighbouring characters, so a long word takes few rounds too.
 """
 
 from __future__ import annotations
@@ -66,6 +67,8 @@ class PieceModel:
         order = np.array(sorted(pairs), np.int64).reshape(-1, 2)
         self.keys, self.values = order[:, 0].copy(), order[:, 1].copy()
         self.size = size
+        inside = {self.symbols[a] << 32 | self.symbols[b] for t in ids for a, b in zip(t, t[1:])}
+        self.neighbours = np.array(sorted(inside), np.int64)
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank and merged id of each pair in one number, or ``_NONE``."""
@@ -85,8 +88,10 @@ class PieceModel:
         table = np.array([self.symbols.get(chr(c), far + int(c)) for c in known], np.int64)
         symbols = table[inverse]
         owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
-        ids, owners = self._merge(symbols, owner)
-        return self._fall_back(ids, owners, len(words), far)
+        cut = np.ones(len(symbols), bool)
+        cut[1:] = (owner[1:] != owner[:-1]) | ~np.isin(symbols[:-1] << 32 | symbols[1:], self.neighbours)
+        ids, parts = self._merge(symbols, np.cumsum(cut) - 1)
+        return self._fall_back(ids, owner[cut][parts], len(words), far)
 
     def _merge(self, symbols: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         place = np.arange(len(symbols))  # keeps the order of finished and unfinished symbols
@@ -97,20 +102,16 @@ class PieceModel:
         while len(symbols):
             first = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
             sizes = np.diff(np.append(first, len(symbols)))
-            # Rank first, then position: the least value is the leftmost of the best pairs.
-            score = (ranks >> 20 << 31) | np.arange(len(symbols))
-            best = np.minimum.reduceat(score, first)
-            merging = best >> 31 < _NONE >> 20
+            best = np.minimum.reduceat(ranks, first) >> 20
+            merging = best < _NONE >> 20
             if not merging.all():
                 keep = np.repeat(merging, sizes)
                 done.append((place[~keep], symbols[~keep], owner[~keep]))
-                moved = np.cumsum(keep) - 1
-                at = moved[best[merging] & (2**31 - 1)]
                 place, symbols, owner, ranks = place[keep], symbols[keep], owner[keep], ranks[keep]
-            else:
-                at = best & (2**31 - 1)
+                best, sizes = best[merging], sizes[merging]
             if not len(symbols):
                 break
+            at = self._places(symbols, owner, ranks, best, sizes)
             symbols[at] = ranks[at] & (2**20 - 1)
             stays = np.ones(len(symbols), bool)
             stays[at + 1] = False
@@ -125,6 +126,26 @@ class PieceModel:
         order = np.argsort(place)
         return symbols[order], owner[order]
 
+    def _places(self, symbols: np.ndarray, owner: np.ndarray, ranks: np.ndarray, best: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Where to merge in this round: the places of each word's best rank, from the left up to
+        the first whose merged piece forms a pair that must go before the next place."""
+        at = np.flatnonzero(ranks >> 20 == np.repeat(best, sizes))
+        if len(at) == len(best):
+            return at
+        # Neighbouring places share a symbol: from the left, every other one can be merged.
+        run = np.maximum.accumulate(np.where(np.append(True, np.diff(at) > 1), at, 0))
+        at = at[(at - run) % 2 == 0]
+        word = owner[at]
+        merged, rank = ranks[at] & (2**20 - 1), ranks[at] >> 20
+        # When a place is merged, what lies before it has been merged already, what follows has not.
+        before, after = np.maximum(at - 1, 0), np.minimum(at + 2, len(symbols) - 1)
+        previous = np.where(np.append(False, np.diff(at) == 2), np.roll(merged, 1), symbols[before])
+        early = (owner[before] == word) & (before < at) & (self.pair_ranks(previous, merged) >> 20 <= rank)
+        early |= (owner[after] == word) & (after == at + 2) & (self.pair_ranks(merged, symbols[after]) >> 20 <= rank)
+        earlier = np.cumsum(early) - early
+        start = np.maximum.accumulate(np.where(np.append(True, word[1:] != word[:-1]), np.arange(len(at)), 0))
+        return at[earlier == earlier[start]]
+
     def _rank_again(self, at: np.ndarray, symbols: np.ndarray, owner: np.ndarray, ranks: np.ndarray) -> None:
         ranks[at] = _NONE
         at = at[at + 1 < len(symbols)]

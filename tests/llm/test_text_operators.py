@@ -9,11 +9,12 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from cyclewise.llm.credentials import find_credentials, written_spans
 from cyclewise.llm.jobs import pseudonym_key
 from cyclewise.llm.packing import document_pieces, pack_pieces
-from cyclewise.llm.pieces import decode_pieces, encode_pieces
+from cyclewise.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from cyclewise.llm.planes import from_planes, read_token_ids, to_planes, write_token_ids
 from cyclewise.llm.pseudonyms import permute, pseudonymise
 from cyclewise.llm.quality import is_good, metadata_features, score_quality, train_quality
@@ -109,6 +110,17 @@ def _without_repeats(texts, length=200):
         yield bytes(c for c, hit in zip(t, covered) if not hit), len(re.findall(b"\1+", bytes(covered)))
 
 
+def test_pieces_of_very_long_words_equal_the_library():
+    model, library = PieceModel(PIECES), SentencePieceProcessor(model_file=PIECES)
+    draw = random.Random(3)
+    letters = "etaoinshrdlu"
+    words = ["a" * 200_001, "ab" * 100_000, "=" * 99_999, "".join(draw.choices(letters, k=200_000)),
+             "".join(draw.choices("the quick brown fox".split(), k=50_000)), "\u4e00\u4eba\u5927" * 60_000]
+    words += ["".join(draw.choices(letters[:k], k=draw.randrange(1, 60))) for k in range(1, 12) for _ in range(300)]
+    ids, counts = model.encode_words(["\u2581" + w for w in words])
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == library.encode(words)
+
+
 def test_repeated_passages_equal_brute_force(spark, empty):
     base = LONG[:3000]
     texts = [None, "", "ab" * 300, base, base[100:299], base[100:300], "é" * 150 + base[400:900] + "!" + base[901:1200]]
