@@ -182,11 +182,13 @@ def requests_for_day(spark: SparkSession, tables_dir: str, day: dt.date = dt.dat
 
 
 def requests_since_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct requests at or after each line's processing mark, with the mark."""
+    """Distinct requests at or after each line's processing mark, with the mark. Rows before the
+    earliest mark are dropped in the scan, except those of lines without a mark."""
     f = load_feeds(spark, tables_dir)
-    from cyclewise.plans.incremental import requests_since
+    from cyclewise.plans.incremental import requests_since, unread_feeds
 
-    return requests_since(conform.request_events(f.requests), f.marks)
+    unread, _ = unread_feeds(f, f.marks)
+    return requests_since(conform.request_events(unread.requests), f.marks)
 
 
 def scans_in_range(spark: SparkSession, tables_dir: str, line: str = "L0000001",
