@@ -158,12 +158,15 @@ def threshold_search(query: np.ndarray, own: int, values: np.ndarray, order: np.
     return [(int(s), int(i)) for s, i in best]
 
 
-def top_products(queries: DataFrame, vectors: DataFrame, k: int = 10, block_rows: int = 4096) -> DataFrame:
+def top_products(
+    queries: DataFrame, vectors: DataFrame, k: int = 10, block_rows: int = 4096, query_rows: int = 65_536
+) -> DataFrame:
     """For each query the ``k`` vectors with the highest inner product, ties to smaller ids.
 
-    Both tables have ``id`` (long) and ``vector`` (array of long). Queries and vectors are dealt
-    into blocks of about ``block_rows``; each pair of blocks is searched on its own, and the
-    blocks' results are merged. A query never finds a row with its own id, and only vectors of its
+    Both tables have ``id`` (long) and ``vector`` (array of long). Vectors are dealt into blocks of
+    about ``block_rows`` and queries into blocks of about ``query_rows``; each pair of blocks is
+    searched on its own, and the blocks' results are merged. The vectors are copied once for every
+    block of queries, so those are as large as a task can hold. A query never finds a row with its own id, and only vectors of its
     length. Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score``.
     """
     def dealt(table: DataFrame, mine: str, other: str, parts: int, others: int) -> DataFrame:
@@ -172,7 +175,9 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 10, block_rows
             F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other),
         )
 
-    n_queries, n_vectors = (max(1, math.ceil(t.count() / block_rows)) for t in (queries, vectors))
+    n_queries, n_vectors = (
+        max(1, math.ceil(t.count() / rows)) for t, rows in ((queries, query_rows), (vectors, block_rows))
+    )
     keys = ["size", "q", "v"]
     left = dealt(queries, "q", "v", n_queries, n_vectors).groupBy(*keys)
     right = dealt(vectors, "v", "q", n_vectors, n_queries).groupBy(*keys)

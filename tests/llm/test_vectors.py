@@ -34,7 +34,7 @@ def test_near_duplicates_equal_brute_force(spark, points):
 def test_top_products_equal_brute_force(spark, points):
     whole = np.floor(points * 8).astype(np.int64)  # coarse values, so that scores tie
     table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(whole)], "id long, vector array<long>")
-    found = top_products(table.where("id % 20 = 0"), table, k=7, block_rows=64).orderBy("query_id", "rank").collect()
+    found = top_products(table.where("id % 20 = 0"), table, k=7, block_rows=64, query_rows=8).orderBy("query_id", "rank").collect()
     want = []
     for q in range(0, len(whole), 20):
         order = [j for j in np.lexsort((np.arange(len(whole)), -(whole @ whole[q]))) if j != q][:7]
