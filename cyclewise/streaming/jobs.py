@@ -5,7 +5,7 @@
 * ``quarantine_late_requests``: requests split against the fixed table of processing marks.
 * ``request_rate``: requests per line and hour, a tumbling event-time window emitted once the
   watermark passes its end (two chained stateful aggregates: distinct times, then windows).
-* ``provisional_cycles``: per-line state (the open request and the seconds of the readings after it)
+* ``provisional_cycles``: per-line state (the open request and the readings after it)
   that emits provisional figures when nothing arrives within a processing-time timeout.
 
 Every ``foreachBatch`` writer is idempotent: a micro-batch writes its own ``batch=<id>`` folder
@@ -181,11 +181,17 @@ ABSENT = -(2**63)
 # A request may arrive so many seconds after readings of its cycle. Older readings without one are
 # dropped, or a line that never sends a request would be held in full.
 REQUEST_DELAY = 4 * 86_400
-SUMMARY_SCHEMA = "line_id string, request long, seconds binary, last_reading long, last_status long"
-STATE_SCHEMA = "request long, seconds binary, last_reading long, last_status long"
+STATE_SCHEMA = "request long, seconds binary, last_reading long, last_status long, seqs binary"
+SUMMARY_SCHEMA = f"line_id string, {STATE_SCHEMA}"
+SUMMARY = ["request", "seconds", "last_reading", "last_status", "seqs"]
 FIGURES_SCHEMA = "line_id string, request long, readings long, last_reading long, last_status long"
 
 
+def _counted_since(request: int, last: int) -> int:
+    """Readings up to this second are in no open cycle."""
+    return request if request > ABSENT or last == ABSENT else last - REQUEST_DELAY
+
+
 def open_cycle(parts: list[tuple]) -> tuple:
     """Join summaries of one line, each (request, seconds of its readings, last reading, its status),
     into the one of its latest request. Readings at or before that request belong to earlier cycles."""
@@ -194,22 +200,40 @@ def open_cycle(parts: list[tuple]) -> tuple:
     last, status = max(((int(part[2]), int(part[3])) for part in parts), key=lambda reading: reading[0])
     if last <= request:
         last = status = ABSENT
-    since = request if request > ABSENT or last == ABSENT else last - REQUEST_DELAY
-    return request, seconds[seconds > since].tobytes(), last, status
+    return request, seconds[seconds > _counted_since(request, last)].tobytes(), last, status
+
+
+def open_cycle_once(parts: list[tuple]) -> tuple:
+    """As ``open_cycle``, for parts that end with the ``seq`` of each reading: readings with the same one
+    are copies and count once. Those without one (ABSENT) all count."""
+    request, _, last, status = open_cycle([part[:4] for part in parts])
+    seconds, seqs = (np.concatenate([np.frombuffer(part[k], np.int64) for part in parts]) for k in (1, 4))
+    counts = seqs == ABSENT
+    counts[np.unique(seqs, return_index=True)[1]] = True
+    counts &= seconds > _counted_since(request, last)
+    return request, seconds[counts].tobytes(), last, status, seqs[counts].tobytes()
 
 
 def summarise_events(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per line and batch, so that a busy line's readings are not moved row by row."""
+    """One row per line and batch, so that a busy line's readings are not moved row by row. Events may
+    have a ``seq``."""
     for events in batches:
+        codes, names = pd.factorize(events["line_id"])
+        order = np.argsort(codes, kind="stable")
+        is_request = events["is_request"].to_numpy(bool)
+        second, status = (events[c].to_numpy(np.int64) for c in ("second", "status"))
+        seq = events["seq"].to_numpy(np.int64) if "seq" in events else np.full(len(events), ABSENT)
         rows = []
-        for line, of_line in events.groupby("line_id", sort=False):
-            requests, readings = of_line[of_line["is_request"]], of_line[~of_line["is_request"]]
-            request = requests["second"].max() if len(requests) else ABSENT
-            last, status = ABSENT, ABSENT
+        for of_line in np.split(order, np.flatnonzero(np.diff(codes[order])) + 1) if len(order) else []:
+            requests, readings = of_line[is_request[of_line]], of_line[~is_request[of_line]]
+            request = second[requests].max(initial=ABSENT)
+            last, last_status = ABSENT, ABSENT
             if len(readings):
-                last, status = readings[["second", "status"]].to_numpy()[readings["second"].argmax()]
-            rows.append((line, *open_cycle([(request, readings["second"].to_numpy(np.int64).tobytes(), last, status)])))
-        yield pd.DataFrame(rows, columns=["line_id", "request", "seconds", "last_reading", "last_status"])
+                latest = readings[second[readings].argmax()]
+                last, last_status = second[latest], status[latest]
+            part = (request, second[readings].tobytes(), last, last_status, seq[readings].tobytes())
+            rows.append((names[codes[of_line[0]]], *open_cycle_once([part])))
+        yield pd.DataFrame(rows, columns=["line_id", *SUMMARY])
 
 
 def provisional_updater(timeout_ms: int):
@@ -219,7 +243,7 @@ def provisional_updater(timeout_ms: int):
 
     def update(key, batches, state):
         if state.hasTimedOut:
-            request, seconds, last, status = state.get
+            request, seconds, last, status, _ = state.get
             if request > ABSENT:
                 yield pd.DataFrame([(key[0], request, len(seconds) // 8, last, status)],
                                    columns=["line_id", "request", "readings", "last_reading", "last_status"])
@@ -228,8 +252,7 @@ def provisional_updater(timeout_ms: int):
             return
         held = [state.get] if state.exists else []
         for summaries in batches:
-            columns = ["request", "seconds", "last_reading", "last_status"]
-            held = [open_cycle([*held, *summaries[columns].itertuples(index=False, name=None)])]
+            held = [open_cycle_once([*held, *summaries[SUMMARY].itertuples(index=False, name=None)])]
         state.update(held[0])
         state.setTimeoutDuration(timeout_ms)
 
@@ -237,22 +260,19 @@ def provisional_updater(timeout_ms: int):
 
 
 def provisional_cycles(spark: SparkSession, folders: dict[str, str], sink: str, checkpoint: str,
-                       timeout_ms: int = 60_000, horizon: str = "4 days",
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       timeout_ms: int = 60_000, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Provisional figures of each line's open cycle after ``timeout_ms`` without new input: readings so
-    far, the last one with its status, and the minutes up to it. Replays do not count.
+    far, the last one with its status, and the minutes up to it. Replays do not count: a line's state
+    knows the readings of its open cycle, and older ones are in no open cycle.
 
     Spark looks for expired timeouts every second, so the query runs until it is stopped.
     """
     tagged = _event_time(tagged_feeds(spark, {k: v for k, v in folders.items() if k in (REQUESTS, EQUIPMENT)},
                                       max_files_per_trigger))
     events = (
-        tagged.where(F.col("line_id").isNotNull())
-        .withColumn("_arrival", arrival_time())
-        .withWatermark("_arrival", horizon)
-        .dropDuplicatesWithinWatermark(["feed", "seq"])
-        .select(
+        tagged.where(F.col("line_id").isNotNull()).select(
             "line_id",
+            F.coalesce("seq", F.lit(ABSENT)).alias("seq"),
             (F.col("feed") == "requests").alias("is_request"),
             F.coalesce(epoch_seconds("event_time"), F.lit(ABSENT)).alias("second"),
             F.coalesce(F.when(~F.isnan("status_field"), F.col("status_field").try_cast("long")), F.lit(ABSENT)).alias("status"),

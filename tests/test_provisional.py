@@ -41,3 +41,14 @@ def test_open_cycle_counts_readings_before_and_after_its_request_arrives():
     assert _figures(update, state) == [("L", 100, 3, 130, ABSENT)]
     list(update(("L",), _summaries((True, 130, ABSENT)), state))
     assert _figures(update, state) == [("L", 130, 0, ABSENT, ABSENT)]
+
+
+def test_replayed_readings_count_once_within_and_across_batches():
+    columns = ["line_id", "seq", "is_request", "second", "status"]
+    update, state = provisional_updater(10), State()
+    for rows in ([(1, True, 100, ABSENT), (1, False, 110, 1), (2, False, 110, 1), (2, False, 110, 1)],
+                 [(2, False, 110, 1), (3, False, 120, 3), (ABSENT, False, 115, 1), (ABSENT, False, 115, 1)]):
+        frame = pd.DataFrame([("L", *row) for row in rows], columns=columns)
+        list(update(("L",), summarise_events(iter([frame])), state))
+    # Readings 1 to 3 and the two without a number.
+    assert _figures(update, state) == [("L", 100, 5, 120, 3)]
