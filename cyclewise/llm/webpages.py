@@ -3,7 +3,8 @@
 Pages of a host share templates. Their element trees are merged: branches with the same tags and
 styles down from the page's root are one node. A node whose content and layout hardly differ from
 page to page is boilerplate, and its branches are removed. Where markup says what a branch is, such
-as an article or a menu, its importance is known and needs no comparison.
+as an article or a menu, its importance is known and needs no comparison. Containers inside an article
+say nothing about themselves, so they are compared like those of pages without a marked article.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ NOISE_WORDS = frozenset(
     "disqus footer login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
     "related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Elements that do not say what they hold. All others in an article, such as paragraphs, are its text.
+CONTAINERS = frozenset("div section".split())
 # A name such as "has-sidebar" describes what stands beside the branch.
 BESIDE = frozenset("has with without no is".split())
 
@@ -70,35 +73,45 @@ def _signed(number: int) -> int:
     return (number & MASK) - (number & 2**63) * 2
 
 
-def analyse(html: str) -> tuple[bool, list[str], list[dict[str, int]]]:
-    """Whether the markup names the main text, its blocks or else all that may be, and the branches
-    whose importance is open: their node in the site's tree, digests of content and layout, and the
-    range of their blocks."""
+def analyse(html: str) -> tuple[list[str], list[dict[str, int]]]:
+    """The blocks of the article that the markup names, or else all that may be the main text, and the
+    branches whose importance is open: their node in the site's tree, digests of content and layout,
+    and the range of blocks that go with them. The range is empty if the branch must stay."""
     branches, blocks = parse(html)
     known = importance_by_markup(branches)
     role = [UNKNOWN] * len(blocks)
     for b, importance in zip(branches, known):
         if importance != (known[b.parent] if b.parent >= 0 else UNKNOWN):
             role[b.first_block : b.end_block] = [importance] * (b.end_block - b.first_block)
-    named = MAIN in role
-    kept = [k for k, r in enumerate(role) if r == (MAIN if named else UNKNOWN)]
-    place = [0]  # how many kept blocks stand before each block
+    wanted = MAIN if MAIN in role else UNKNOWN
+    place, size = [0], [0]  # how many kept blocks stand before each block, and their length
     content, layout = [0], [0]  # sums of digests, so that any range has one
     for text, r in zip(blocks, role):
-        place.append(place[-1] + (r == (MAIN if named else UNKNOWN)))
+        place.append(place[-1] + (r == wanted))
+        size.append(size[-1] + len(text) * (r == wanted))
         content.append(content[-1] + (_hash(text) if r != NOISE else 0))
     for b in branches:
         layout.append(layout[-1] + _hash(b.tag, b.style))
+
+    def is_open(b: Branch, importance: int) -> bool:
+        if importance != MAIN:
+            return importance == UNKNOWN
+        # What holds most of an article is the article, even if the site repeats it.
+        small = 2 * (size[b.end_block] - size[b.first_block]) < size[-1]
+        return small and b.tag in CONTAINERS and _declared(b, True) == UNKNOWN
+
     nodes: list[int] = []
-    unknown = []
+    found = []
     for k, b in enumerate(branches):
         nodes.append(_hash(nodes[b.parent] if k else 0, b.tag, b.style))
-        if known[k] == UNKNOWN and content[b.end_block] != content[b.first_block]:
-            unknown.append({
+        if content[b.end_block] != content[b.first_block] and is_open(b, known[k]):
+            # What stands around an article does not take it away.
+            end = place[b.end_block] if known[k] == wanted else place[b.first_block]
+            found.append({
                 "node": _signed(nodes[k]), "content": _signed(content[b.end_block] - content[b.first_block]),
-                "layout": _signed(layout[b.end] - layout[k]), "first": place[b.first_block], "end": place[b.end_block],
+                "layout": _signed(layout[b.end] - layout[k]), "first": place[b.first_block], "end": end,
             })
-    return named, [blocks[k] for k in kept], unknown
+    return [t for t, r in zip(blocks, role) if r == wanted], found
 
 
 def node_importance(branches: DataFrame, content_share: float) -> DataFrame:
@@ -121,8 +134,8 @@ def extract_main_text(pages: DataFrame, least: float = 0.3, content_share: float
     """Add ``text`` and ``n_chars`` to ``page_id`` and ``url`` of every page.
 
     Takes ``page_id``, ``url`` and ``html``; other columns are ignored. The text is the page's
-    article, or what remains of the page once declared menus, headers, footers, sidebars, notices,
-    adverts, forms and comments and all branches with an importance below ``least`` are removed.
+    marked article, or else the whole page, without declared menus, headers, footers, sidebars, notices,
+    adverts, forms and comments and without all branches with an importance below ``least``.
     Blocks are joined by line feeds. Null and empty pages have an empty text, pages without a url
     form a site of their own, and repeated rows stay apart. An empty table gives an empty result.
     """
@@ -134,34 +147,36 @@ def extract_main_text(pages: DataFrame, least: float = 0.3, content_share: float
     ]))
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["page_id", "url", "named", "blocks", "branches"]
+        names = ["page_id", "url", "blocks", "branches"]
         for batch in batches:
             for k in range(0, batch.num_rows, 100):
                 part = batch.slice(k, 100)
-                named, blocks, branches = zip(*(analyse(t.as_py() or "") for t in part["text"]))
-                columns = [pa.array(named), pa.array(blocks, pa.list_(pa.string())), pa.array(branches, types)]
+                blocks, branches = zip(*(analyse(t.as_py() or "") for t in part["text"]))
+                columns = [pa.array(blocks, pa.list_(pa.string())), pa.array(branches, types)]
                 yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], *columns], names)
 
-    found = rows.mapInArrow(parsed, f"page_id {kind}, url string, named boolean, blocks array<string>, branches array<struct<{branch}>>")
+    found = rows.mapInArrow(parsed, f"page_id {kind}, url string, blocks array<string>, branches array<struct<{branch}>>")
     host = F.lower(F.regexp_extract("url", "^[^/?#]*//([^/?#]*)", 1))
     # Written once: the numbers tell equal rows apart, and both passes below read only what they need.
     found = materialise(
         found.select("*", F.coalesce(host, F.lit("")).alias("host"), F.monotonically_increasing_id().alias("row")), "parsed-pages"
     )
-    branches = found.select("row", "host", "named", F.element_at("branches", 1)["content"].alias("page"), F.explode("branches").alias("b"))
-    branches = branches.select("row", "host", "named", "page", "b.*")
+    branches = found.select("row", "host", F.element_at("branches", 1)["content"].alias("page"), F.explode("branches").alias("b"))
+    branches = branches.select("row", "host", "page", "b.*")
     boilerplate = node_importance(branches, content_share).where(F.col("importance") < least).select("host", "node")
     removed = (
-        branches.where("not named").join(boilerplate, ["host", "node"], "left_semi")
+        branches.where("first < end").join(boilerplate, ["host", "node"], "left_semi")
         .groupBy("row").agg(F.collect_list(F.struct("first", "end")).alias("removed"))
     )
 
     def rest(block, k):
         return ~F.exists("removed", lambda r: (r["first"] <= k) & (k < r["end"]))
 
-    open_pages = found.where("not named").join(removed, "row", "left")
+    # Pages on which no block can go need not be looked up.
+    may_lose = F.exists("branches", lambda b: b["first"] < b["end"])
+    open_pages = found.where(may_lose).join(removed, "row", "left")
     open_pages = open_pages.withColumn("blocks", F.when(F.col("removed").isNull(), F.col("blocks")).otherwise(F.filter("blocks", rest)))
-    texts = found.where("named").select("page_id", "url", "blocks").unionByName(open_pages.select("page_id", "url", "blocks"))
+    texts = found.where(~may_lose).select("page_id", "url", "blocks").unionByName(open_pages.select("page_id", "url", "blocks"))
     return texts.select("page_id", "url", F.array_join("blocks", "\n").alias("text")).withColumn(
         "n_chars", F.length("text").cast("long")
     )

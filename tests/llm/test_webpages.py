@@ -47,6 +47,24 @@ def test_sites_without_declared_articles_lose_what_their_pages_share(spark):
     assert texts[200] == texts[229] == texts[100].replace("Story 1", "Story 7").replace("Text 1", "Text 49")
 
 
+def test_marked_articles_lose_what_their_site_repeats(spark):
+    """The main element holds the site's menu and imprint too, and only the tree can tell."""
+
+    def page(k, article="main"):
+        story = f"<h1>Daily report</h1><div class=b><p>Text {k * k} of a long story</p><div class=d>Read {k} more</div></div>"
+        return f"<body>Top<{article}><div class=a><p>Home News</p></div>{story}<div class=c>Imprint</div></{article}>"
+
+    rows = [(k, f"http://site.example/{k}", page(k), None, None) for k in range(40)]
+    # Most of these articles is the same, but it is all there is.
+    same = "<article><h1>Part {}</h1><div><p>The same long text on every page</p></div></article>"
+    rows += [(100 + k, f"http://same.example/{k}", same.format(k), None, None) for k in range(40)]
+    rows += [(200, "http://other.example/", page(1), None, None)]
+    texts = {r.page_id: r.text for r in extract_main_text(pages(spark, rows)).collect()}
+    assert all(texts[k] == f"Daily report\nText {k * k} of a long story\nRead {k} more" for k in range(40))
+    assert all(texts[100 + k] == f"Part {k}\nThe same long text on every page" for k in range(40))
+    assert texts[200] == "Home News\nDaily report\nText 1 of a long story\nRead 1 more\nImprint"
+
+
 @pytest.mark.parametrize("html, blocks", [
     ("<table><tr><td>a<td>b<tr><td>c</table>d", ["a", "b", "c", "d"]),
     ("<dl><dt>a<dd>b<p>c<dt>d</dl></div></p>e", ["a", "b", "c", "d", "e"]),
