@@ -37,6 +37,11 @@ def test_window_functions_over_feeds_are_partitioned_by_time_bucket(spark):
     assert all("_bucket" in line for line in windows)
 
 
+def test_stoppages_do_not_move_readings_to_find_replays(spark):
+    plan = batch.line_stoppages(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(line_id" in plan and "hashpartitioning(seq" not in plan
+
+
 def _rows(df):
     return sorted(tuple(r) for r in df.select(*COMBINED_COLUMNS).collect())
 
