@@ -34,6 +34,8 @@ def correlate_batch(store: Store, feeds: Feeds, config: CycleConfig = DEFAULT) -
     """Correlate all feeds into the combined table (existing keys win), then write the marks:
     per line, the latest request that got a scan. Readings without a usable time are kept apart."""
     c = Correlation(feeds, config)
+    # The combined rows and the marks both come from the scanned windows.
+    c.scanned = store._materialize(c.scanned)
     with store.transaction():
         store.replace_table(REJECTED, conform.quarantined_readings(feeds.equipment))
         store.insert_ignore(COMBINED, incremental.with_process_date(c.combined), COMBINED_KEY)
@@ -42,7 +44,7 @@ def correlate_batch(store: Store, feeds: Feeds, config: CycleConfig = DEFAULT) -
 
 def scanned_marks(c: Correlation) -> DataFrame:
     """The mark of each line after a run over all feeds."""
-    return c.first_scans.groupBy("line_id").agg(
+    return c.scanned.groupBy("line_id").agg(
         F.max("timestamp_conveyor").alias("last_processed_time"),
         F.localtimestamp().alias("updated_at"),
     )
@@ -152,7 +154,8 @@ def refresh_processes(store: Store, catalog: DataFrame, dates: DataFrame | None
     ``facts`` are the cycles of those dates, if the caller has them. ``rebuild`` replaces whatever is
     stored for the dates, as after a correction of the combined rows; it needs ``dates``.
     """
-    facts = _facts(store, dates) if facts is None else facts
+    # Stored, as each cycle is also compared with the one before it.
+    facts = store._materialize(_facts(store, dates)) if facts is None else facts
     complete = dates if rebuild else None
     rows = collapse_process_rows(cycles.process_statistics(facts, catalog, config))
     store.upsert(PROCESS, rows, PROCESS_KEY, () if rebuild else PROCESS_FIRST, complete)

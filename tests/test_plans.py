@@ -6,6 +6,7 @@ import pytest
 
 from cyclewise.config import CycleConfig
 from cyclewise.operators.correlate import COMBINED_COLUMNS
+from cyclewise.operators.cycles import cycle_facts
 from cyclewise.plans import batch
 from cyclewise.plans.batch import Correlation
 from cyclewise.sources.feeds import Feeds, load_feeds
@@ -42,6 +43,21 @@ def test_stoppages_do_not_move_readings_to_find_replays(spark):
     assert "hashpartitioning(line_id" in plan and "hashpartitioning(seq" not in plan
 
 
+def test_readings_of_a_cycle_are_hashed_and_its_least_scan_counts(spark):
+    rows = [(3, 5, "b"), (1, 4, None), (2, 4, "a"), (4, 4, "a")]
+    combined = spark.createDataFrame(rows, "t int, s int, product_code string").selectExpr(
+        "'L' AS line_id", "TIMESTAMP_NTZ '2025-09-01 08:00:00' AS timestamp_conveyor", "2 AS field_24", "product_code",
+        *[f"TIMESTAMP_NTZ '2025-09-01 08:00:00' + make_dt_interval(0, 0, {c}) AS {name}"
+          for c, name in (("t", "timestamp_equipment"), ("s", "code_timestamp"))],
+        "'O' AS operator_code", "'W' AS order_id",
+    )
+    facts = cycle_facts(combined)
+    assert "HashAggregate" in facts._jdf.queryExecution().executedPlan().toString()
+    (row,) = facts.collect()
+    assert (row.product_code, row.code_timestamp.minute, row.records) == (None, 4, 4)
+    assert (row.first_reading.minute, row.last_reading.minute) == (1, 4)
+
+
 def _rows(df):
     return sorted(tuple(r) for r in df.select(*COMBINED_COLUMNS).collect())
 
