@@ -202,7 +202,7 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     variants = mixed.groupBy("bucket", "whole").agg(
         F.count(F.lit(1)).alias("n"), F.first("key").alias("key"), F.first("place").alias("place")
     )
-    shared = mixed.join(variants.where("n > 1").select("bucket", "whole"), ["bucket", "whole"]).select("key", "place")
+    shared = mixed.join(variants.where("n > 1").select("bucket", "whole"), ["bucket", "whole"], "left_semi").select("key", "place")
 
     # One member stands for all ranges with the same text; shared ones are there to be compared with.
     members = variants.groupBy("key").agg(F.collect_list(F.struct("place", (F.col("n") > 1).alias("shared"))).alias("ranges"))
