@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclewise.functions.timefmt import to_second
+from cyclewise.plans import incremental
 from cyclewise.plans.incremental import catch_up, run_incremental, stored_combined
 from cyclewise.plans.stored import correlate_batch
 from cyclewise.sinks.store import MARKS, new_store
@@ -35,6 +36,30 @@ def test_catch_up_gives_the_same_rows_for_every_round_size(spark, per_round):
     assert stored_combined(store).count() == 9
 
 
+def test_each_round_reads_its_own_part_of_the_backlog(spark, monkeypatch):
+    read = []
+
+    def counted(store, feeds, *args, **options):
+        read.append(feeds.equipment.count())
+        return run_incremental(store, feeds, *args, **options)
+
+    monkeypatch.setattr(incremental, "run_incremental", counted)
+    assert catch_up(new_store(spark), _feeds(spark), per_round=2) == 4
+    assert read == [4, 2, 2, 1]
+
+
+def test_catch_up_replaces_what_is_stored_from_the_marks_on(spark):
+    feeds, store = _feeds(spark), new_store(spark)
+    correlate_batch(store, feeds)
+    whole = sorted(stored_combined(store).collect())
+    mark = START + dt.timedelta(minutes=25)
+    store.write_marks(_feeds(spark, [("A", mark, mark), ("B", None, mark)]).marks)
+    catch_up(store, feeds, per_round=2)
+    assert sorted(stored_combined(store).collect()) == whole
+    assert {r.line_id: r.last_processed_time for r in store.read(MARKS).collect()} == {
+        "A": START + dt.timedelta(minutes=120), "B": START + dt.timedelta(minutes=20)}
+
+
 def test_marks_ahead_of_all_data_store_an_empty_table(spark):
     ahead = START + dt.timedelta(days=40)
     feeds, store = _feeds(spark, [("A", ahead, ahead), ("B", ahead, ahead)]), new_store(spark)
