@@ -1,12 +1,13 @@
 """Plan shape and invariance of the bucketed interval assignment."""
 
+import datetime as dt
 import inspect
 
 import pytest
 
 from cyclewise.config import CycleConfig
 from cyclewise.operators.correlate import COMBINED_COLUMNS
-from cyclewise.operators.cycles import cycle_facts
+from cyclewise.operators.cycles import cycle_facts, process_statistics
 from cyclewise.plans import batch
 from cyclewise.plans.batch import Correlation
 from cyclewise.sources.feeds import Feeds, load_feeds
@@ -58,6 +59,21 @@ def test_readings_of_a_cycle_are_hashed_and_its_least_scan_counts(spark):
     assert (row.first_reading.minute, row.last_reading.minute) == (1, 4)
 
 
+def test_previous_cycle_of_the_day_comes_from_one_sorted_pass(spark):
+    requests = [dt.datetime(2025, 9, 1, 8), dt.datetime(2025, 9, 1, 8, 10), dt.datetime(2025, 9, 2, 8)]
+    combined = spark.createDataFrame(
+        [("L", t, t + dt.timedelta(minutes=5), t, 63, "P", "O", "W") for t in requests],
+        "line_id string, timestamp_conveyor timestamp_ntz, timestamp_equipment timestamp_ntz, "
+        "code_timestamp timestamp_ntz, field_24 long, product_code string, operator_code string, order_id string",
+    )
+    catalog = spark.createDataFrame([("P", "part")], "product_code string, code_description string")
+    process = process_statistics(cycle_facts(combined), catalog)
+    plan = process._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("Window ["), plan.count("Join ")) == (1, 1)  # the join is the catalog's
+    waits = {r.timestamp_conveyor: float(r.wait_time_minutes) for r in process.collect()}
+    assert waits == dict(zip(requests, (0, 5, 0)))
+
+
 def _rows(df):
     return sorted(tuple(r) for r in df.select(*COMBINED_COLUMNS).collect())
 
