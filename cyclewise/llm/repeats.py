@@ -31,6 +31,7 @@ from cyclewise.llm.words import gather
 PIECE = 32  # bytes that form the first buckets
 BLOCK = 8  # positions of the smaller ranges
 BUFFER = 2**16  # bytes handled at once, so that all arrays stay in the processor's cache
+LISTED = 4096  # about how many places of one text a list holds
 ODD = np.uint64(0x9E3779B97F4A7C15)
 # A range's first position, its distance to the common piece, and its size share one number.
 BITS = 12
@@ -181,11 +182,22 @@ def _smaller(batches: Iterator[pa.RecordBatch], length: int, block: int) -> Iter
 
 
 def _crowded(ranges: DataFrame) -> DataFrame:
-    """Ranges whose bucket has other members; ``mixed`` tells whether their texts differ."""
+    """Ranges whose bucket has other members; ``n`` counts them all, and ``mixed`` tells whether their
+    texts differ."""
     buckets = ranges.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")
     )
-    return ranges.join(buckets.where("n > 1").drop("n"), "bucket")
+    return ranges.join(buckets.where("n > 1"), "bucket")
+
+
+def _listed(ranges: DataFrame) -> DataFrame:
+    """The members (key, place) of each text in lists, one unless its bucket ``n`` is large.
+
+    A passage may recur in any number of documents. Its members are dealt over several lists and so over
+    several tasks, and whatever is joined to a text meets a row for each list, not for each member.
+    """
+    part = F.pmod(F.xxhash64("key", "place"), F.ceil(F.col("n") / LISTED))
+    return ranges.groupBy("bucket", "whole", part.alias("part")).agg(F.collect_list(F.struct("key", "place")).alias("members"))
 
 
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
@@ -198,11 +210,13 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     crowded = materialise(_crowded(ranges), "ranges")
     settled = crowded.where("not mixed").select("key", "place")
 
-    mixed = crowded.where("mixed")
-    variants = mixed.groupBy("bucket", "whole").agg(
-        F.count(F.lit(1)).alias("n"), F.first("key").alias("key"), F.first("place").alias("place")
+    lists = materialise(_listed(crowded.where("mixed")), "lists")
+    one = F.col("members")[0]
+    variants = lists.groupBy("bucket", "whole").agg(
+        F.sum(F.size("members")).alias("n"), F.first(one["key"]).alias("key"), F.first(one["place"]).alias("place")
     )
-    shared = mixed.join(variants.where("n > 1").select("bucket", "whole"), ["bucket", "whole"], "left_semi").select("key", "place")
+    repeated = variants.where("n > 1").select("bucket", "whole")
+    shared = lists.join(repeated, ["bucket", "whole"], "left_semi").select(F.inline("members"))
 
     # One member stands for all ranges with the same text; shared ones are there to be compared with.
     members = variants.groupBy("key").agg(F.collect_list(F.struct("place", (F.col("n") > 1).alias("shared"))).alias("ranges"))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from cyclewise.llm import repeats
 from cyclewise.llm.credentials import find_credentials, written_spans
 from cyclewise.llm.jobs import pseudonym_key
 from cyclewise.llm.packing import document_pieces, pack_pieces
@@ -132,6 +133,21 @@ def test_repeated_passages_equal_brute_force(spark, empty):
     assert remove_repeats(empty).count() == 0
 
 
+def test_a_passage_in_very_many_texts_is_dealt_over_several_lists(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "LISTED", 5)
+    # Made-up members: one text occurs 200 times, another once in the same bucket, a third twice in its own.
+    rows = [(k, 7, 1, 1, 201) for k in range(200)] + [(200, 7, 1, 2, 201), (201, 7, 2, 3, 2), (202, 7, 2, 3, 2)]
+    lists = repeats._listed(spark.createDataFrame(rows, "key long, place long, bucket long, whole long, n long")).collect()
+    members = {w: [[m.key for m in r.members] for r in lists if r.whole == w] for w in (1, 2, 3)}
+    assert len(members[1]) > 20 and max(map(len, members[1])) < 20
+    assert sorted(sum(members[1], [])) == list(range(200)) and members[2] == [[200]] and sorted(members[3][0]) == [201, 202]
+
+    texts = [f"{k} " * (k % 7) + LONG[:400] + f" {k}" * 40 for k in range(60)] + [LONG[50:400] + "!" + LONG[700:900]]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = remove_repeats(table).orderBy("doc_id").collect()
+    assert [(bytes(r.kept), r.n_spans) for r in kept] == list(_without_repeats(texts))
+
+
 def test_pseudonyms_keep_format_and_links(spark, docs, empty):
     # Made-up personal data.
     texts = ["a card 4111 1111 1111 1111 b", "4111111111111111", "+1 (212) 555-0147", "212-555-0147", "on 1987-05-23", "x 2023-02-30", "jo.doe7@mail.example.com", '{"born":"1987-05-23T00:00:00"}']
